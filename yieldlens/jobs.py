@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import energy, periods, readings as rd, reports, rollup, series
+from yieldlens.operators import energy, health, ingest, periods, readings as rd, reports, rollup, series
 from yieldlens.schemas import READING_COLUMNS
 from yieldlens.sources.tables import read_table
 
@@ -187,3 +187,77 @@ def month_series(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
 
 def fleet_month_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.fleet_month_series(_stored(spark, tables_dir), _requests(spark, tables_dir))
+
+
+# Ingest -------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "payload_lines", ("line", "received_at", "source_file"))
+
+
+def parse_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.parse_payloads(_lines(spark, tables_dir)).select(
+        "line", "received_at", "source_file", "valid_json", "success_raw", "exception", "code", "result")
+
+
+def classify_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.classify_payloads(_lines(spark, tables_dir))
+
+
+def project_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.project_samples(_lines(spark, tables_dir))
+
+
+def quarantined_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ingest.quarantined_payloads(_lines(spark, tables_dir))
+
+
+def append_new_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The readings an ingest run would append (the run itself is plans.ingest)."""
+    return ingest.append_new_samples(_lines(spark, tables_dir),
+                                     read_table(spark, tables_dir, "readings", ("inverter_sn", "sn", "upload_time")))
+
+
+def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    existing = read_table(spark, tables_dir, "readings", ("inverter_sn", "sn", "upload_time"))
+    return ingest.outcome_counts(ingest.line_outcomes(_lines(spark, tables_dir), existing))
+
+
+# Data health --------------------------------------------------------------------------
+
+def conflicting_sample_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.conflicting_sample_keys(read_table(spark, tables_dir, "readings", READING_COLUMNS))
+
+
+def silent_devices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, days: int = 7) -> DataFrame:
+    return health.silent_devices(read_table(spark, tables_dir, "devices"), _readings(spark, tables_dir),
+                                 as_of, days)
+
+
+def missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.missing_days(_readings(spark, tables_dir))
+
+
+def counter_reset_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.counter_reset_days(_readings(spark, tables_dir))
+
+
+def late_samples_beyond_lookback(spark: SparkSession, tables_dir: str, days: int = LOOKBACK_DAYS) -> DataFrame:
+    return health.late_samples_beyond_lookback(_readings(spark, tables_dir), days)
+
+
+def registry_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.registry_mismatches(read_table(spark, tables_dir, "devices"), _readings(spark, tables_dir))
+
+
+def null_energy_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.null_energy_days(_readings(spark, tables_dir))
+
+
+def reading_cadence_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.reading_cadence_by_month(
+        _readings(spark, tables_dir, (*ROLLUP_INPUT, "utc_time")))
+
+
+def rollup_drift(spark: SparkSession, tables_dir: str, last_day: dt.date = OVERLAY_AS_OF) -> DataFrame:
+    return health.rollup_drift(_daily(spark, tables_dir), _stored(spark, tables_dir), last_day)
