@@ -12,7 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import energy, health, ingest, periods, readings as rd, reports, rollup, series
+from yieldlens.operators import (attempts, energy, health, ingest, periods, readings as rd, reports,
+                                 rollup, series, sketches)
 from yieldlens.schemas import READING_COLUMNS
 from yieldlens.sources.tables import read_table
 
@@ -261,3 +262,37 @@ def reading_cadence_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rollup_drift(spark: SparkSession, tables_dir: str, last_day: dt.date = OVERLAY_AS_OF) -> DataFrame:
     return health.rollup_drift(_daily(spark, tables_dir), _stored(spark, tables_dir), last_day)
+
+
+# Sign-in attempts -----------------------------------------------------------------------
+
+def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "login_attempts", ("attempt_id", "client", "ts", "ok"))
+
+
+def trailing_failures(spark: SparkSession, tables_dir: str, window_seconds: int = 900,
+                      limit: int = 5) -> DataFrame:
+    return attempts.trailing_failures(_attempts(spark, tables_dir), window_seconds, limit)
+
+
+def throttle_decisions(spark: SparkSession, tables_dir: str, window_seconds: int = 900,
+                       limit: int = 5) -> DataFrame:
+    return attempts.throttle_decisions(_attempts(spark, tables_dir), window_seconds, limit)
+
+
+def blocked_clients_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.blocked_clients_summary(throttle_decisions(spark, tables_dir))
+
+
+def approx_top_failing_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return attempts.top_failing_clients(_attempts(spark, tables_dir))
+
+
+# Sketches -----------------------------------------------------------------------------
+
+def approx_active_devices_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_active_devices_by_day(_readings(spark, tables_dir, ("inverter_sn", "upload_time")))
+
+
+def approx_daily_energy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_energy_quantiles(_daily(spark, tables_dir))

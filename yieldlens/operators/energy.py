@@ -30,9 +30,13 @@ def device_grid(devices: DataFrame, periods: DataFrame) -> DataFrame:
 
     The report surface returns one row per device and period, silent devices included,
     so this product is the output itself.  ``periods`` is a validated, bounded table
-    (at most 1,212 month periods), hence broadcast.
+    (at most 1,212 month periods, or their 37,000-odd calendar days), so it is gathered
+    once by a scalar subquery into one array and expanded beside each device row: no
+    join and no shuffle of the device side.
     """
-    return devices.crossJoin(F.broadcast(periods))
+    fields = periods.columns
+    bundle = periods.agg(F.collect_list(F.struct(*fields))).scalar()
+    return devices.select(*devices.columns, F.inline(bundle))
 
 
 def with_year_month(df: DataFrame, day: str = "day") -> DataFrame:
