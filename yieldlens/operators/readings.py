@@ -31,8 +31,9 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
     """One row per reading key: the row received first.
 
     Ties on ``received_at`` go to the smallest ``yield_today_kwh``, then the smallest
-    ``ac_power_w``, NULLs last.  Output: the key, ``day`` and the requested ``columns``
-    of the winning row.
+    ``ac_power_w``, NULLs last (any further requested column breaks remaining ties the
+    same way).  Output: the key, ``day`` and the requested ``columns`` of the winning
+    row.
 
     The input is clustered on ``(inverter_sn, day, sn)`` before the key aggregate.  That
     one shuffle serves both this dedup and any later per-device-day aggregate, whose
@@ -48,7 +49,7 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
         F.col("yield_today_kwh").alias("yield_today_kwh"),
         F.col("ac_power_w").isNull().alias("_p_null"),
         F.col("ac_power_w").alias("ac_power_w"),
-        *[F.col(c).alias(c) for c in extra],
+        *[x for c in extra for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c))],
     )
     first = (df.repartition("inverter_sn", "day", "sn")
                .groupBy("inverter_sn", "day", "sn", "upload_time")
