@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import (attempts, energy, health, ingest, periods, readings as rd, reports,
-                                 rollup, series, sketches)
+from yieldlens.operators import (attempts, energy, export, health, ingest, merge, periods, readings as rd,
+                                 reports, rollup, series, sketches)
 from yieldlens.schemas import READING_COLUMNS
 from yieldlens.sources.tables import read_table
 
@@ -296,3 +296,28 @@ def approx_active_devices_by_day(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_daily_energy_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_daily_energy_quantiles(_daily(spark, tables_dir))
+
+
+# Daily table merge and export ------------------------------------------------------
+
+def upsert_daily(spark: SparkSession, tables_dir: str, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """The stored daily table merged with a full-history rollup, with each row's action."""
+    return merge.upsert_daily(_stored(spark, tables_dir), _daily(spark, tables_dir), run_ts)
+
+
+def rollup_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                   days: int = LOOKBACK_DAYS, run_ts: dt.datetime = RUN_TS) -> DataFrame:
+    """Action counts a nightly refresh would produce (the refresh itself is
+    plans.daily_table.refresh_daily, which returns the same counts)."""
+    fresh = rollup.daily_rollup(rd.recent_samples(_readings(spark, tables_dir), as_of, days))
+    return merge.rollup_changes(merge.upsert_daily(_stored(spark, tables_dir), fresh, run_ts))
+
+
+def export_month_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Nested month reports; plans write them with export.write_month_reports."""
+    r = _readings(spark, tables_dir)
+    daily = rollup.daily_rollup(r)
+    requests = _requests(spark, tables_dir)
+    stored = _stored(spark, tables_dir)
+    return export.month_reports(series.month_series(stored, r, daily, requests, as_of),
+                                reports.month_summary(r, daily, requests, as_of), as_of)

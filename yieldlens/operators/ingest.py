@@ -33,9 +33,10 @@ OBJECT_TEXT_PATTERN = r"(?s)^\s*\{.*\}\s*$"
 def _fence(df: DataFrame) -> DataFrame:
     """Pass rows through a one-element generator.
 
-    The optimizer neither inlines projections into nor pushes filters below a
-    generator, so expensive parse expressions are computed once, in a method small
-    enough for whole-stage code generation, before later stages use their results.
+    The optimizer neither inlines projections into, pushes filters below, nor infers
+    constraints through a generator, so expensive parse expressions are computed once,
+    in a method small enough for whole-stage code generation, and later joins plan
+    against plain columns instead of the whole typing expression tree.
     """
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
@@ -147,8 +148,8 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         *[F.try_element_at(F.col("result"), F.lit(member)).alias(f"_t_{col}")
           for member, col in PAYLOAD_MEMBERS.items()])
     cols, reason = _typed_columns()
-    return with_text.select(*base, *cols,
-                            F.when(F.col("status") == "ok", reason).alias("reject_reason"))
+    return _fence(with_text.select(*base, *cols,
+                                   F.when(F.col("status") == "ok", reason).alias("reject_reason")))
 
 
 def project_samples(lines: DataFrame) -> DataFrame:
