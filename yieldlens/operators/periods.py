@@ -72,7 +72,7 @@ def month_spans(periods: DataFrame, as_of: dt.date) -> DataFrame:
         start.alias("this_start"),
         F.when(current, F.date_add(asof, 1)).otherwise(F.add_months(start, 1)).alias("this_end"),
         last_start.alias("last_start"),
-        F.when(current, day_after_year_earlier(asof)).otherwise(start).alias("last_end"),
+        F.when(current, day_after_year_earlier(asof)).otherwise(F.add_months(start, -11)).alias("last_end"),
     )
 
 

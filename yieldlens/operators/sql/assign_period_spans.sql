@@ -26,7 +26,8 @@ spans AS (
     FROM months
     UNION ALL
     SELECT 'month', year, month, 'last_year', CAST(make_date(year, month, 1) - INTERVAL 12 MONTH AS DATE),
-           CASE WHEN year = 2026 AND month = 12 THEN DATE '2026-01-01' ELSE make_date(year, month, 1) END
+           CASE WHEN year = 2026 AND month = 12 THEN DATE '2026-01-01'
+                ELSE CAST(make_date(year, month, 1) - INTERVAL 11 MONTH AS DATE) END
     FROM months
     UNION ALL
     SELECT 'year', year, CAST(NULL AS INTEGER), 'this', make_date(year, 1, 1),

@@ -31,7 +31,7 @@ years AS (SELECT DISTINCT year FROM checked WHERE reject_reason IS NULL AND kind
                 ELSE CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS DATE) END AS this_end,
            CAST(make_date(year, month, 1) - INTERVAL 12 MONTH AS DATE) AS last_start,
            CASE WHEN year = 2026 AND month = 12 THEN CAST(DATE '2026-12-31' - INTERVAL 12 MONTH + INTERVAL 1 DAY AS DATE)
-                ELSE make_date(year, month, 1) END AS last_end
+                ELSE CAST(make_date(year, month, 1) - INTERVAL 11 MONTH AS DATE) END AS last_end
     FROM months
 ),
 devs AS (SELECT DISTINCT inverter_sn FROM daily)

@@ -25,7 +25,7 @@ sp AS (
            make_date(year, month, 1) AS ts, CASE WHEN year = 2026 AND month = 12 THEN DATE '2027-01-01'
                 ELSE CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS DATE) END AS te,
            CAST(make_date(year, month, 1) - INTERVAL 12 MONTH AS DATE) AS ls,
-           CASE WHEN year = 2026 AND month = 12 THEN DATE '2026-01-01' ELSE make_date(year, month, 1) END AS le
+           CASE WHEN year = 2026 AND month = 12 THEN DATE '2026-01-01' ELSE CAST(make_date(year, month, 1) - INTERVAL 11 MONTH AS DATE) END AS le
     FROM months
 ),
 agg AS (
