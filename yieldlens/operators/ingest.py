@@ -65,8 +65,8 @@ def parse_payloads(lines: DataFrame) -> DataFrame:
     """
     base = ["line", "received_at", "source_file"]
     staged = _fence(lines.select(*base, F.try_parse_json("line").alias("_v")))
-    valid = (F.col("_v").isNotNull() & F.col("line").rlike(OBJECT_TEXT_PATTERN)
-             & _type_of(F.col("_v")).startswith("OBJECT"))
+    # Text that starts with "{" and parses is a JSON object.
+    valid = F.col("_v").isNotNull() & F.col("line").rlike(OBJECT_TEXT_PATTERN)
     staged = staged.select(*base, F.coalesce(valid, F.lit(False)).alias("valid_json"),
                            F.when(valid, F.col("_v")).alias("_v"))
     staged = staged.select(
@@ -75,32 +75,27 @@ def parse_payloads(lines: DataFrame) -> DataFrame:
         F.variant_get(F.col("_v"), "$.code", "variant").alias("_code"),
         F.variant_get(F.col("_v"), "$.result", "variant").alias("_result"),
         F.try_variant_get(F.col("_v"), "$.exception", "string").alias("exception"))
-    staged = staged.select(
-        *base, "valid_json", "exception", "_success", "_code", "_result",
-        _type_of(F.col("_result")).alias("_result_type"),
-        _type_of(F.col("_success")).alias("_success_type"),
-        _type_of(F.col("_code")).alias("_code_type"))
     return _fence(staged.select(
         *base, "valid_json",
         F.to_json(F.col("_success")).alias("success_raw"),
         "exception",
-        F.when(F.col("_code_type").isin(*INTEGER_TYPES),
+        F.when(_type_of(F.col("_code")).isin(*INTEGER_TYPES),
                F.try_variant_get(F.col("_code"), "$", "bigint")).alias("code"),
-        F.when(F.col("_result_type").startswith("OBJECT"),
-               F.col("_result").try_cast("map<string,string>")).alias("result"),
-        "_result_type", "_success_type",
+        F.col("_result").try_cast("map<string,string>").alias("result"),
+        F.col("_result").isNotNull().alias("_result_present"),
+        F.is_variant_null(F.col("_result")).alias("_result_null"),
+        _type_of(F.col("_success")).alias("_success_type"),
         F.try_variant_get(F.col("_success"), "$", "double").alias("_success_num"),
     ))
 
 
 def _status(parsed: DataFrame) -> Column:
-    rtype = F.col("_result_type")
     falsy = (F.col("success_raw").isNull()
              | F.col("success_raw").isin("null", "false", '""', "[]", "{}")
              | (_is_numeric(F.col("_success_type")) & (F.col("_success_num") == 0)))
-    no_result = rtype.isNull() | (rtype == "VOID") | (F.size(F.col("result")) == 0)
-    return (F.when(~F.col("valid_json") | (rtype.isNotNull() & (rtype != "VOID") & ~rtype.startswith("OBJECT")),
-                   F.lit("malformed"))
+    present = F.col("_result_present") & ~F.col("_result_null")
+    no_result = ~present | (F.size(F.col("result")) == 0)
+    return (F.when(~F.col("valid_json") | (present & F.col("result").isNull()), F.lit("malformed"))
             .when(falsy, F.lit("api_error"))
             .when(no_result, F.lit("empty"))
             .otherwise(F.lit("ok")))
@@ -173,17 +168,30 @@ def _stored_keys(existing: DataFrame) -> DataFrame:
     return existing.select(*READING_KEY)
 
 
+def _accepted() -> Column:
+    return (F.col("status") == "ok") & F.col("reject_reason").isNull()
+
+
+def rank_lines(typed: DataFrame) -> DataFrame:
+    """Number accepted lines per reading key in arrival order (received_at, then line
+    text, then source file) in one window over all lines.
+
+    Lines that are not accepted get a salt from their own content, so they spread
+    over many window partitions instead of piling into the NULL-key group.
+    """
+    salt = F.when(_accepted(), F.lit(0)).otherwise(F.xxhash64("line", "received_at", "source_file"))
+    w = Window.partitionBy(*READING_KEY, "_salt").orderBy("received_at", "line", "source_file")
+    return typed.withColumn("_salt", salt).withColumn("_arrival", F.row_number().over(w))
+
+
 def rank_accepted(typed: DataFrame) -> DataFrame:
-    """Accepted lines numbered per reading key in arrival order (received_at, then line
-    text, then source file)."""
-    accepted = typed.where((F.col("status") == "ok") & F.col("reject_reason").isNull())
-    w = Window.partitionBy(*READING_KEY).orderBy("received_at", "line", "source_file")
-    return accepted.withColumn("_arrival", F.row_number().over(w))
+    """Accepted lines numbered per reading key in arrival order."""
+    return rank_lines(typed.where(_accepted()))
 
 
 def new_readings(ranked: DataFrame, existing: DataFrame) -> DataFrame:
     """The first accepted line of every key not yet stored, as reading rows."""
-    firsts = ranked.where(F.col("_arrival") == 1)
+    firsts = ranked.where(_accepted() & (F.col("_arrival") == 1))
     return firsts.join(_stored_keys(existing), list(READING_KEY), "left_anti").select(*READING_COLUMNS)
 
 
@@ -193,21 +201,21 @@ def append_new_samples(lines: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def line_outcomes(lines: DataFrame, existing: DataFrame) -> DataFrame:
-    """Every line with its ingest outcome: saved, duplicate, empty, failed or rejected."""
-    typed = typed_lines(lines)
-    ranked = rank_accepted(typed)
+    """Every line with its ingest outcome: saved, duplicate, empty, failed or rejected.
+
+    Lines are typed and ranked once; the saved keys derive from the same ranked rows,
+    so the join back reuses that shuffle instead of typing the lines again.
+    """
+    ranked = rank_lines(typed_lines(lines))
     saved_keys = (new_readings(ranked, existing).select(*READING_KEY)
                   .withColumn("_new", F.lit(True)))
-    accepted = ranked.join(saved_keys, list(READING_KEY), "left").select(
-        "line", "received_at", "source_file",
-        F.when((F.col("_arrival") == 1) & F.col("_new"), F.lit("saved"))
-        .otherwise(F.lit("duplicate")).alias("outcome"))
-    others = typed.where(~((F.col("status") == "ok") & F.col("reject_reason").isNull())).select(
-        "line", "received_at", "source_file",
-        F.when(F.col("status").isin("malformed", "api_error"), F.lit("failed"))
-        .when(F.col("status") == "empty", F.lit("empty"))
-        .otherwise(F.lit("rejected")).alias("outcome"))
-    return accepted.unionByName(others)
+    outcome = (F.when(F.col("status").isin("malformed", "api_error"), F.lit("failed"))
+               .when(F.col("status") == "empty", F.lit("empty"))
+               .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
+               .when((F.col("_arrival") == 1) & F.col("_new"), F.lit("saved"))
+               .otherwise(F.lit("duplicate")))
+    return (ranked.join(saved_keys, list(READING_KEY), "left")
+            .select("line", "received_at", "source_file", outcome.alias("outcome")))
 
 
 def outcome_counts(outcomes: DataFrame) -> DataFrame:
