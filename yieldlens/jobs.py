@@ -93,11 +93,13 @@ def assign_period_spans(spark: SparkSession, tables_dir: str, as_of: dt.date = A
 # Energy ---------------------------------------------------------------------------------
 
 def period_energy(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return energy.period_energy(_daily(spark, tables_dir), _requests(spark, tables_dir), as_of)
+    r = _readings(spark, tables_dir)
+    return energy.period_energy(rollup.device_list(r), rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
 
 
 def best_day_energy(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return energy.best_day_energy(_daily(spark, tables_dir), _requests(spark, tables_dir), as_of)
+    r = _readings(spark, tables_dir)
+    return energy.best_day_energy(rollup.device_list(r), rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
 
 
 def monthly_energy_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,7 +164,8 @@ def month_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF)
 
 
 def year_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return reports.year_summary(_daily(spark, tables_dir), _requests(spark, tables_dir), as_of)
+    r = _readings(spark, tables_dir)
+    return reports.year_summary(r, rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
 
 
 # Stored series ------------------------------------------------------------------------

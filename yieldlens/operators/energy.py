@@ -43,8 +43,8 @@ def with_year_month(df: DataFrame, day: str = "day") -> DataFrame:
     return df.withColumn("year", F.year(day)).withColumn("month", F.month(day))
 
 
-def period_energy(daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
-    """Energy per inverter, valid month period and side (this / last_year).
+def period_energy(devices: DataFrame, daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Energy per inverter (every one of ``devices``), valid month period and side.
 
     Device-days are tagged by a broadcast equi-join on ``day`` with the span-day table,
     then summed; devices without data in a span get 0.0 and 0 days.
@@ -54,21 +54,21 @@ def period_energy(daily: DataFrame, requests: DataFrame, as_of: dt.date) -> Data
     sums = (tagged.groupBy("inverter_sn", "year", "month", "side")
             .agg(F.sum("energy_kwh").alias("_kwh"), F.count("energy_kwh").alias("_days")))
     sides = spans.select("year", "month", F.explode(F.array(*[F.lit(s) for s in SIDES])).alias("side"))
-    grid = device_grid(daily.select("inverter_sn").distinct(), sides)
+    grid = device_grid(devices, sides)
     return (grid.join(sums, ["inverter_sn", "year", "month", "side"], "left")
             .select("inverter_sn", "year", "month", "side",
                     F.coalesce(F.col("_kwh"), F.lit(0)).cast("double").alias("energy_kwh"),
                     F.coalesce(F.col("_days"), F.lit(0)).cast("bigint").alias("days")))
 
 
-def best_day_energy(daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+def best_day_energy(devices: DataFrame, daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
     """Largest daily energy in each requested month's current span, per inverter."""
     spans = month_spans(month_periods(requests), as_of)
     this_days = span_days(spans, ["year", "month"]).where(F.col("side") == "this").drop("side")
     best = (daily.join(F.broadcast(this_days), "day")
             .groupBy("inverter_sn", "year", "month")
             .agg(F.max("energy_kwh").cast("double").alias("best_day_kwh")))
-    grid = device_grid(daily.select("inverter_sn").distinct(), spans.select("year", "month"))
+    grid = device_grid(devices, spans.select("year", "month"))
     return grid.join(best, ["inverter_sn", "year", "month"], "left")
 
 

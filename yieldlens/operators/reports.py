@@ -19,35 +19,35 @@ from yieldlens.functions.numeric import delta_pct
 from yieldlens.operators.energy import device_grid
 from yieldlens.operators.periods import (month_periods, month_spans, span_days, year_periods,
                                          year_spans)
-from yieldlens.operators.rollup import latest_reading
+from yieldlens.operators.rollup import device_list, latest_reading
 
 
-def live_figures(readings: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per inverter: newest power (double) and the energy of ``as_of`` (0.0 if none)."""
-    power = latest_reading(readings).select(
+def current_power(readings: DataFrame) -> DataFrame:
+    """Per inverter: power of the newest reading, as double."""
+    return latest_reading(readings).select(
         "inverter_sn", F.col("ac_power_w").cast("double").alias("current_power_w"))
-    today = (daily.groupBy("inverter_sn")
-             .agg(F.max(F.when(F.col("day") == F.lit(as_of), F.col("energy_kwh")))
-                  .alias("_today")))
-    return today.join(power, "inverter_sn", "left").select(
-        "inverter_sn", "current_power_w",
-        F.coalesce(F.col("_today").cast("double"), F.lit(0.0)).alias("today_kwh"))
 
 
 def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
     """Per inverter as of a date: current power, today's energy, month to date
-    against the same span a year earlier, and the percent change."""
+    against the same span a year earlier, and the percent change.
+
+    Today's energy and both month-to-date sums come from one conditional aggregate
+    over the device-days; only the newest-reading lookup reads the readings again.
+    """
     first = as_of.replace(day=1)
     this_span = (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of))
     last_start = F.add_months(F.lit(first), -12)
     last_span = (F.col("day") >= last_start) & (F.col("day") < day_after_year_earlier(F.lit(as_of)))
     mtd = (daily.groupBy("inverter_sn")
            .agg(F.sum(F.when(this_span, F.col("energy_kwh"))).alias("_this"),
-                F.sum(F.when(last_span, F.col("energy_kwh"))).alias("_last")))
+                F.sum(F.when(last_span, F.col("energy_kwh"))).alias("_last"),
+                F.max(F.when(F.col("day") == F.lit(as_of), F.col("energy_kwh"))).alias("_today")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
-    return (mtd.join(live_figures(readings, daily, as_of), "inverter_sn", "left")
-            .select("inverter_sn", "current_power_w", "today_kwh",
+    return (mtd.join(current_power(readings), "inverter_sn", "left")
+            .select("inverter_sn", "current_power_w",
+                    F.coalesce(F.col("_today").cast("double"), F.lit(0.0)).alias("today_kwh"),
                     this.alias("month_to_date_kwh"), last.alias("month_to_date_last_year_kwh"),
                     delta_pct(this, last).alias("delta_pct")))
 
@@ -65,42 +65,51 @@ def worst_yoy_devices(headline: DataFrame, k: int = 10) -> DataFrame:
                       "month_to_date_kwh", "month_to_date_last_year_kwh")
 
 
-def _span_sums(daily: DataFrame, spans: DataFrame, id_cols: list[str]) -> DataFrame:
+def _span_sums(daily: DataFrame, spans: DataFrame, id_cols: list[str], as_of: dt.date) -> DataFrame:
+    """Per inverter and period: both span sums, the best day and as_of's energy, from
+    one broadcast join of device-days with the bounded span-day table."""
     tagged = daily.join(F.broadcast(span_days(spans, id_cols)), "day")
+    this_side = F.col("side") == "this"
     return (tagged.groupBy("inverter_sn", *id_cols)
-            .agg(F.sum(F.when(F.col("side") == "this", F.col("energy_kwh"))).alias("_this"),
+            .agg(F.sum(F.when(this_side, F.col("energy_kwh"))).alias("_this"),
                  F.sum(F.when(F.col("side") == "last_year", F.col("energy_kwh"))).alias("_last"),
-                 F.max(F.when(F.col("side") == "this", F.col("energy_kwh"))).alias("_best")))
+                 F.max(F.when(this_side, F.col("energy_kwh"))).alias("_best"),
+                 F.max(F.when(this_side & (F.col("day") == F.lit(as_of)), F.col("energy_kwh")))
+                 .alias("_today")))
 
 
 def month_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame,
                   as_of: dt.date) -> DataFrame:
     """Per inverter and valid requested month: totals against last year, delta, best
-    day, and the live power and today figures for the current month only."""
+    day, and the live power and today figures for the current month only.
+
+    Rows: every inverter in the readings times every period.  as_of lies in the
+    current month's span, so its energy comes from the same span aggregate.
+    """
     spans = month_spans(month_periods(requests), as_of)
-    sums = _span_sums(daily, spans, ["year", "month"])
-    grid = device_grid(daily.select("inverter_sn").distinct(),
+    sums = _span_sums(daily, spans, ["year", "month"], as_of)
+    grid = device_grid(device_list(readings),
                        spans.select("year", "month", F.col("is_current").alias("is_current_month")))
-    live = live_figures(readings, daily, as_of)
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
     current = F.col("is_current_month")
     return (grid.join(sums, ["inverter_sn", "year", "month"], "left")
-            .join(live, "inverter_sn", "left")
+            .join(current_power(readings), "inverter_sn", "left")
             .select("inverter_sn", "year", "month", "is_current_month",
                     this.alias("total_kwh"), last.alias("total_last_year_kwh"),
                     delta_pct(this, last).alias("delta_pct"),
                     F.col("_best").cast("double").alias("best_day_kwh"),
                     F.when(current, F.col("current_power_w")).alias("current_power_w"),
-                    F.when(current, F.col("today_kwh")).alias("today_kwh")))
+                    F.when(current, F.coalesce(F.col("_today").cast("double"), F.lit(0.0)))
+                    .alias("today_kwh")))
 
 
-def year_summary(daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+def year_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
     """Per inverter and valid requested year: year to date (current year) or whole
     year against the same span of the prior year."""
     spans = year_spans(year_periods(requests), as_of)
-    sums = _span_sums(daily, spans, ["year"])
-    grid = device_grid(daily.select("inverter_sn").distinct(),
+    sums = _span_sums(daily, spans, ["year"], as_of)
+    grid = device_grid(device_list(readings),
                        spans.select("year", F.col("is_current").alias("is_current_year")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")

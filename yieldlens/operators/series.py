@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from yieldlens.functions.dates import first_of_month, prior_year_same_day
 from yieldlens.operators.energy import device_grid
 from yieldlens.operators.periods import month_periods
+from yieldlens.operators.rollup import device_list
 
 
 def scan_daily_span(daily_table: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -73,7 +74,7 @@ def overlay_live_day(stored: DataFrame, readings_devices: DataFrame, daily_live:
                      as_of: dt.date) -> DataFrame:
     """For ``as_of``: stored energy, live energy, and the value shown (live wins,
     even when lower)."""
-    devices = stored.select("inverter_sn").unionByName(readings_devices.select("inverter_sn")).distinct()
+    devices = stored.select("inverter_sn").unionByName(device_list(readings_devices)).distinct()
     stored_today = stored.where(F.col("day") == F.lit(as_of)).select(
         "inverter_sn", F.col("energy_kwh").alias("stored_kwh"))
     return (devices.join(stored_today, "inverter_sn", "left")
@@ -88,7 +89,7 @@ def month_series(stored: DataFrame, readings_devices: DataFrame, daily_live: Dat
     energy and the same day a year earlier; ``as_of`` shows the live value when the
     readings have one.  The series is not cut at ``as_of``."""
     days = period_days(month_periods(requests))
-    devices = stored.select("inverter_sn").unionByName(readings_devices.select("inverter_sn")).distinct()
+    devices = stored.select("inverter_sn").unionByName(device_list(readings_devices)).distinct()
     grid = device_grid(devices, days)
     this = _stored_on(stored, days, "date").select(
         "inverter_sn", F.col("day").alias("date"), F.col("energy_kwh").alias("_stored"))
