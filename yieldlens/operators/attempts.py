@@ -8,12 +8,18 @@ success clears it.  Rows repeating an ``attempt_id`` are one attempt.
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Functions here run on Python workers; ship them by value so executors need not
+# import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 MICROS = 1_000_000
 
 

@@ -12,12 +12,18 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every yieldlens job relies on: UTC session time (local wall-clock columns are
-# timestamp_ntz and never shift), adaptive execution for partition coalescing and skew.
+# timestamp_ntz and never shift), adaptive execution that sizes shuffle partitions from
+# runtime statistics (about 128 MB each) and splits skewed join partitions, and the
+# RocksDB state store so streaming state (deduplication keys, per-client windows) lives
+# on local disk instead of executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.ui.enabled": "false",

@@ -9,10 +9,12 @@ readings; older days are dropped as soon as a newer day appears.
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -20,6 +22,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yieldlens.sources.tables import exists
 
+# Functions here run on Python workers; ship them by value so executors need not
+# import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = ("inverter_sn string, latest_upload_time timestamp_ntz, current_power_w decimal(10,2), "
                  "latest_day date, latest_day_energy_kwh decimal(10,2)")
 STATE_SCHEMA = "latest_upload_time timestamp_ntz, latest_sn string, power string, latest_day date, day_keys string"

@@ -14,9 +14,11 @@ available files ends as soon as they are processed.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yieldlens.operators.attempts import MICROS
 
+# Functions here run on Python workers; ship them by value so executors need not
+# import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECISION_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean, "
                    "recent_failures bigint, decision string")
 FAILURES_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean, "
