@@ -1,5 +1,3 @@
-import datetime as dt
-import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st

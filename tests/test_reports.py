@@ -1,6 +1,5 @@
 import datetime as dt
 
-import pytest
 
 from tests import rows
 from yieldlens.operators import reports, rollup, series

@@ -12,6 +12,7 @@ run can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,8 @@ from yieldlens.operators.rollup import daily_rollup
 from yieldlens.schemas import DAILY_SCHEMA
 from yieldlens.sources.tables import exists
 
+log = logging.getLogger(__name__)
+
 
 def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored daily table, or an empty one when it does not exist yet."""
@@ -52,6 +55,7 @@ def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame, p
     merged = merged.checkpoint(eager=True)
     changes = rollup_changes(merged).checkpoint(eager=True)
     write_daily_months(merged, path)
+    log.info("daily table %s: %s", path, {r["action"]: r["rows"] for r in changes.collect()})
     return changes
 
 

@@ -9,13 +9,18 @@ rerun or a replay of the same lines finds every key stored and appends nothing.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from yieldlens.operators.ingest import (line_outcomes, outcomes_by_file, quarantined_payloads,
-                                        append_new_samples)
+from yieldlens.operators.ingest import (OUTCOMES, append_new_samples, line_outcomes, outcomes_by_file,
+                                        quarantined_payloads)
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_KEY
 
+log = logging.getLogger(__name__)
+
 
 def run_ingest(spark: SparkSession, lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
     """Ingest ``lines`` into the readings history at ``readings_path``; returns the
@@ -26,4 +31,6 @@ def run_ingest(spark: SparkSession, lines: DataFrame, readings_path: str, quaran
     new_rows = append_new_samples(lines, existing).checkpoint(eager=True)
     quarantined_payloads(lines).write.mode("append").parquet(quarantine_path)
     append_history(new_rows, readings_path)
+    totals = by_file.agg(*[F.sum(o).alias(o) for o in ("lines", *OUTCOMES)]).first().asDict()
+    log.info("ingest run: %s", totals)
     return by_file
