@@ -70,3 +70,40 @@ def test_exported_reports_keep_null_members(spark, scratch_dir):
     assert record["summary"] == {"is_current_month": True, "total_kwh": 0.0, "total_last_year_kwh": 0.0,
                                  "delta_pct": None, "best_day_kwh": None, "current_power_w": None,
                                  "today_kwh": 0.0}
+
+
+def test_refresh_equals_backfill_inside_the_lookback(spark, data_root, scratch_dir):
+    import os
+    from pyspark.sql import functions as F
+    from yieldlens.plans import daily_table
+    from yieldlens.schemas import READING_COLUMNS
+    tables = os.path.join(data_root, "sf0.001")
+    readings = spark.read.parquet(f"{tables}/readings.parquet").select(*READING_COLUMNS)
+    stored = spark.read.parquet(f"{tables}/daily_yield.parquet")
+    run = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    as_of, days = dt.date(2026, 12, 31), 35
+    paths = {}
+    for kind in ("refresh", "backfill"):
+        paths[kind] = f"{scratch_dir}/{kind}"
+        daily_table.import_daily_table(stored, paths[kind])
+    daily_table.refresh_daily(spark, readings, paths["refresh"], as_of, run, days)
+    daily_table.backfill_daily(spark, readings, paths["backfill"], run)
+    window = F.col("day") >= F.lit(as_of - dt.timedelta(days=days))
+    cols = ["inverter_sn", "day", "energy_kwh", "peak_acpower", "samples", "updated_at"]
+    a = spark.read.parquet(paths["refresh"]).where(window).select(*cols)
+    b = spark.read.parquet(paths["backfill"]).where(window).select(*cols)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    outside = spark.read.parquet(paths["refresh"]).where(~window).select(*cols)
+    assert outside.exceptAll(stored.where(~window).select(*cols)).count() == 0
+
+
+def test_fresh_past_month_series_sums_to_its_total(spark):
+    r = rows.readings(spark, [(f"2026-03-{d:02d} 12:00:00", 1, d / 4) for d in range(1, 32, 2)]
+                      + [("2025-03-05 12:00:00", 1, 7)])
+    daily = rollup.daily_rollup(r)
+    stored = daily.withColumn("updated_at", daily["day"].cast("timestamp"))
+    req = rows.requests(spark, [("month", 2026, 3)])
+    as_of = dt.date(2026, 6, 10)
+    total = sum(x["kwh_this"] or 0.0 for x in series.month_series(stored, r, daily, req, as_of).collect())
+    summary = reports.month_summary(r, daily, req, as_of).first()
+    assert abs(total - summary["total_kwh"]) < 1e-9 and summary["total_last_year_kwh"] == 7.0
