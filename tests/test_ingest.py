@@ -85,3 +85,16 @@ def test_outcomes_always_list_all_five(spark):
     counts = {r["outcome"]: r["lines"] for r in
               ingest.outcome_counts(ingest.line_outcomes(lines_df(spark, [envelope(GOOD)]), existing)).collect()}
     assert counts == {"saved": 1, "duplicate": 0, "empty": 0, "failed": 0, "rejected": 0}
+
+
+def test_landed_text_files_carry_arrival_time_and_path(spark, scratch_dir):
+    import os
+    from yieldlens.sources.payload_files import read_landed_text
+    folder = os.path.join(scratch_dir, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "polls-01.jsonl"), "w") as fh:
+        fh.write(envelope(GOOD) + "\n" + "not json\n")
+    lines = read_landed_text(spark, folder)
+    got = ingest.classify_payloads(lines).collect()
+    assert sorted(r["status"] for r in got) == ["malformed", "ok"]
+    assert all(r["received_at"] is not None and r["source_file"].endswith("polls-01.jsonl") for r in got)
