@@ -22,15 +22,29 @@ from yieldlens.schemas import READING_KEY
 log = logging.getLogger(__name__)
 
 
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Append the lines that cannot become readings, with their reason, to the
+    quarantine table at ``path``."""
+    quarantined_payloads(lines).write.mode("append").parquet(path)
+
+
+def append_readings(spark: SparkSession, lines: DataFrame, readings_path: str) -> DataFrame:
+    """Append the first accepted reading of every new key to the readings history;
+    returns the appended rows (materialized before the write)."""
+    existing = spark.read.parquet(readings_path).select(*READING_KEY)
+    new_rows = append_new_samples(lines, existing).checkpoint(eager=True)
+    append_history(new_rows, readings_path)
+    return new_rows
+
+
 def run_ingest(spark: SparkSession, lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
     """Ingest ``lines`` into the readings history at ``readings_path``; returns the
     per-file outcome counts."""
     existing = spark.read.parquet(readings_path).select(*READING_KEY)
     lines = lines.checkpoint(eager=True)
     by_file = outcomes_by_file(line_outcomes(lines, existing)).checkpoint(eager=True)
-    new_rows = append_new_samples(lines, existing).checkpoint(eager=True)
-    quarantined_payloads(lines).write.mode("append").parquet(quarantine_path)
-    append_history(new_rows, readings_path)
+    write_quarantine(lines, quarantine_path)
+    append_readings(spark, lines, readings_path)
     totals = by_file.agg(*[F.sum(o).alias(o) for o in ("lines", *OUTCOMES)]).first().asDict()
     log.info("ingest run: %s", totals)
     return by_file
