@@ -50,7 +50,16 @@ def normalized(rows) -> list[tuple]:
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    return df.columns, [tuple(r) for r in df.collect()]
+    """Rows as tuples; instants (TimestampType, collected as naive local times) are
+    made time-zone aware so they compare as instants."""
+    from pyspark.sql.types import TimestampType
+
+    instant = [isinstance(f.dataType, TimestampType) for f in df.schema.fields]
+    out = []
+    for r in df.collect():
+        out.append(tuple(v.astimezone() if flag and isinstance(v, dt.datetime) and v.tzinfo is None else v
+                         for v, flag in zip(r, instant)))
+    return df.columns, out
 
 
 def diff(spark_df, sql: str, tables_dir: str, limit: int = 5) -> list[str]:

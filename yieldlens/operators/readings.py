@@ -60,6 +60,11 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
                         *[F.col(f"_first.{c}").alias(c) for c in keep])
 
 
+def _midnight(day: dt.date) -> Column:
+    """Local midnight of ``day`` as a timestamp_ntz literal (no time zone involved)."""
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
+
+
 def recent_samples(readings: DataFrame, as_of: dt.date, days: int = 35) -> DataFrame:
     """Readings from midnight of ``as_of - days`` on, with no upper bound.
 
@@ -73,8 +78,7 @@ def recent_samples(readings: DataFrame, as_of: dt.date, days: int = 35) -> DataF
         if "month_start" in readings.columns:
             out = out.where(F.col("month_start") >= F.lit(start.replace(day=1)))
         return out.select(*READING_COLUMNS)
-    return readings.where(F.col("upload_time") >= F.lit(dt.datetime.combine(start, dt.time()))
-                          .cast("timestamp_ntz"))
+    return readings.where(F.col("upload_time") >= _midnight(start))
 
 
 def scan_samples_span(readings: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -86,8 +90,6 @@ def scan_samples_span(readings: DataFrame, start: dt.date, end: dt.date) -> Data
             df = df.where((F.col("month_start") >= F.lit(start.replace(day=1)))
                           & (F.col("month_start") < F.lit(end)))
     else:
-        lo = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
-        hi = F.lit(dt.datetime.combine(end, dt.time())).cast("timestamp_ntz")
-        df = df.where((F.col("upload_time") >= lo) & (F.col("upload_time") < hi))
+        df = df.where((F.col("upload_time") >= _midnight(start)) & (F.col("upload_time") < _midnight(end)))
     return df.select("inverter_sn", "sn", "upload_time", local_day().alias("day"),
                      "ac_power_w", "yield_today_kwh")
