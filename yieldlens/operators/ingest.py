@@ -41,6 +41,16 @@ def _fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
+def _spread(lines: DataFrame) -> DataFrame:
+    """Spread a batch of lines over the session's cores when its input has fewer
+    splits (a few large landed files); JSON parsing is CPU-bound.  Inputs already split
+    at least that widely, as landed folders on a cluster are, pass through unshuffled."""
+    if lines.isStreaming:
+        return lines
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+
+
 def _type_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -64,7 +74,7 @@ def parse_payloads(lines: DataFrame) -> DataFrame:
     line rather than once per output column.
     """
     base = ["line", "received_at", "source_file"]
-    staged = _fence(lines.select(*base, F.try_parse_json("line").alias("_v")))
+    staged = _fence(_spread(lines).select(*base, F.try_parse_json("line").alias("_v")))
     # Text that starts with "{" and parses is a JSON object.
     valid = F.col("_v").isNotNull() & F.col("line").rlike(OBJECT_TEXT_PATTERN)
     staged = staged.select(*base, F.coalesce(valid, F.lit(False)).alias("valid_json"),
