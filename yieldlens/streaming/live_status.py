@@ -73,15 +73,30 @@ def live_status_stream(readings: DataFrame) -> DataFrame:
         _status_fold(), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
+STATUS_BUCKETS = 64
+
+
+def _bucket() -> F.Column:
+    return F.pmod(F.xxhash64("inverter_sn"), F.lit(STATUS_BUCKETS)).cast("int")
+
+
 def replace_status(updates: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write the live status table with this micro-batch's updated inverters."""
+    """Merge one micro-batch of updated inverters into the live status table.
+
+    The table is partitioned into hash buckets of inverter_sn; only the buckets holding
+    updated inverters are read, merged and overwritten, so a batch rewrites a fraction
+    of the fleet's rows, not all of them.
+    """
     spark = updates.sparkSession
-    fresh = updates.checkpoint(eager=True)
+    fresh = updates.withColumn("bucket", _bucket()).checkpoint(eager=True)
     table = fresh
     if exists(spark, f"{table_path}/_SUCCESS"):
-        kept = spark.read.parquet(table_path).join(fresh.select("inverter_sn"), "inverter_sn", "left_anti")
+        touched = fresh.select("bucket").distinct()
+        current = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
+        kept = current.join(fresh.select("inverter_sn"), "inverter_sn", "left_anti")
         table = kept.unionByName(fresh).checkpoint(eager=True)
-    table.write.mode("overwrite").parquet(table_path)
+    (table.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
 
 
 def start_live_status_stream(readings: DataFrame, table_path: str, checkpoint: str,
@@ -94,4 +109,6 @@ def start_live_status_stream(readings: DataFrame, table_path: str, checkpoint: s
 
 
 def read_status(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path)
+    """The live status table, one row per inverter."""
+    return spark.read.parquet(table_path).select(
+        "inverter_sn", "latest_upload_time", "current_power_w", "latest_day", "latest_day_energy_kwh")
