@@ -1,4 +1,7 @@
-"""Builders for small hand-made tables used by the tests."""
+"""Builders for small hand-made tables used by the tests.
+
+Serials, times, values and clients built here are made up for the tests.
+"""
 
 from __future__ import annotations
 
