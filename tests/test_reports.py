@@ -102,3 +102,17 @@ def test_invalid_requests_are_rejected_before_any_date(spark):
 def test_empty_readings_give_no_device_rows(spark):
     r = rows.readings(spark, [])
     assert reports.headline_summary(r, rollup.daily_rollup(r), dt.date(2026, 6, 10)).count() == 0
+
+
+def test_without_keys_empty_input_still_gives_one_row(spark):
+    r = rows.readings(spark, [])
+    out = reports.headline_summary(r, rollup.daily_rollup(r, keys=()), dt.date(2026, 6, 10), keys=()).collect()
+    assert len(out) == 1
+    assert (out[0]["current_power_w"], out[0]["today_kwh"], out[0]["month_to_date_kwh"], out[0]["delta_pct"]) == \
+        (None, 0.0, 0.0, None)
+
+
+def test_without_keys_matches_the_single_device_view(spark):
+    r = rows.readings(spark, [("2026-06-10 16:00:00", 800, 10), ("2025-06-05 16:00:00", 800, 8)])
+    s = reports.headline_summary(r, rollup.daily_rollup(r, keys=()), dt.date(2026, 6, 10), keys=()).first()
+    assert (s["current_power_w"], s["today_kwh"], s["delta_pct"]) == (800.0, 10.0, 25.0)

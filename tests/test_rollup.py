@@ -108,3 +108,11 @@ def test_upsert_labels_every_action_and_counts_affected_rows(spark):
     assert actions == {1: "unchanged", 2: "updated", 3: "retained", 4: "inserted"}
     counts = {r["action"]: (r["rows"], r["affected"]) for r in rollup_changes(merged).collect()}
     assert counts == {"inserted": (1, 1), "updated": (1, 2), "unchanged": (1, 0), "retained": (1, 0)}
+
+
+def test_without_keys_the_day_is_the_largest_device(spark):
+    r = rows.readings(spark, [("2025-06-01 12:00:00", 1, 10, "A"), ("2025-06-01 12:00:00", 1, 7, "B")])
+    out = rollup.daily_rollup(r, keys=()).collect()
+    assert [(x["day"], x["energy_kwh"], x["samples"]) for x in out] == [(dt.date(2025, 6, 1), Decimal("10.00"), 2)]
+    assert rollup.latest_reading(r, keys=()).count() == 1
+    assert rollup.day_energy(r, dt.date(2025, 6, 1), keys=()).first()["energy_kwh"] == Decimal("10.00")

@@ -19,34 +19,37 @@ from yieldlens.functions.numeric import delta_pct
 from yieldlens.operators.energy import device_grid
 from yieldlens.operators.periods import (month_periods, month_spans, span_days, year_periods,
                                          year_spans)
-from yieldlens.operators.rollup import device_list, latest_reading
+from yieldlens.operators.rollup import DEVICE, attach, device_list, latest_reading
 
 
-def current_power(readings: DataFrame) -> DataFrame:
-    """Per inverter: power of the newest reading, as double."""
-    return latest_reading(readings).select(
-        "inverter_sn", F.col("ac_power_w").cast("double").alias("current_power_w"))
+def current_power(readings: DataFrame, keys: tuple[str, ...] = DEVICE) -> DataFrame:
+    """Per inverter (``keys``): power of the newest reading, as double."""
+    return latest_reading(readings, keys).select(
+        *keys, F.col("ac_power_w").cast("double").alias("current_power_w"))
 
 
-def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per inverter as of a date: current power, today's energy, month to date
-    against the same span a year earlier, and the percent change.
+def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
+                     keys: tuple[str, ...] = DEVICE) -> DataFrame:
+    """Per inverter (``keys``) as of a date: current power, today's energy, month to
+    date against the same span a year earlier, and the percent change.
 
     Today's energy and both month-to-date sums come from one conditional aggregate
     over the device-days; only the newest-reading lookup reads the readings again.
+    With ``keys=()`` (``daily`` rolled up with the same keys) the result is one row,
+    even for empty input.
     """
     first = as_of.replace(day=1)
     this_span = (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of))
     last_start = F.add_months(F.lit(first), -12)
     last_span = (F.col("day") >= last_start) & (F.col("day") < day_after_year_earlier(F.lit(as_of)))
-    mtd = (daily.groupBy("inverter_sn")
+    mtd = (daily.groupBy(*keys)
            .agg(F.sum(F.when(this_span, F.col("energy_kwh"))).alias("_this"),
                 F.sum(F.when(last_span, F.col("energy_kwh"))).alias("_last"),
                 F.max(F.when(F.col("day") == F.lit(as_of), F.col("energy_kwh"))).alias("_today")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
-    return (mtd.join(current_power(readings), "inverter_sn", "left")
-            .select("inverter_sn", "current_power_w",
+    return (attach(mtd, current_power(readings, keys), keys)
+            .select(*keys, "current_power_w",
                     F.coalesce(F.col("_today").cast("double"), F.lit(0.0)).alias("today_kwh"),
                     this.alias("month_to_date_kwh"), last.alias("month_to_date_last_year_kwh"),
                     delta_pct(this, last).alias("delta_pct")))
