@@ -153,6 +153,10 @@ def headline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_O
     return reports.headline_summary(r, rollup.daily_rollup(r), as_of)
 
 
+def fleet_headline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    return reports.fleet_headline_summary(headline_summary(spark, tables_dir, as_of))
+
+
 def worst_yoy_devices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                       k: int = 10) -> DataFrame:
     return reports.worst_yoy_devices(headline_summary(spark, tables_dir, as_of), k)

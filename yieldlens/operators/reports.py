@@ -55,6 +55,22 @@ def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
                     delta_pct(this, last).alias("delta_pct")))
 
 
+def fleet_headline_summary(headline: DataFrame) -> DataFrame:
+    """The headline card for the whole fleet: each inverter's own figures summed (a
+    fleet's energy is never one maximum across inverters), with the percent change of
+    the summed month-to-date figures.  One row, also for an empty fleet."""
+    this = F.coalesce(F.sum("month_to_date_kwh"), F.lit(0.0))
+    last = F.coalesce(F.sum("month_to_date_last_year_kwh"), F.lit(0.0))
+    totals = headline.agg(
+        F.count(F.lit(1)).alias("devices"),
+        F.count("current_power_w").alias("devices_with_power"),
+        F.sum("current_power_w").alias("current_power_w"),
+        F.coalesce(F.sum("today_kwh"), F.lit(0.0)).alias("today_kwh"),
+        this.alias("month_to_date_kwh"), last.alias("month_to_date_last_year_kwh"))
+    return totals.select("*", delta_pct(F.col("month_to_date_kwh"), F.col("month_to_date_last_year_kwh"))
+                         .alias("delta_pct"))
+
+
 def worst_yoy_devices(headline: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` inverters whose month-to-date energy fell most against last year.
 
