@@ -271,6 +271,11 @@ def rollup_drift(spark: SparkSession, tables_dir: str, last_day: dt.date = OVERL
     return health.rollup_drift(_daily(spark, tables_dir), _stored(spark, tables_dir), last_day)
 
 
+def stale_rollup_days(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
+                      days: int = LOOKBACK_DAYS) -> DataFrame:
+    return health.stale_rollup_days(_daily(spark, tables_dir), _stored(spark, tables_dir), as_of, days)
+
+
 # Sign-in attempts -----------------------------------------------------------------------
 
 def _attempts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -182,3 +182,20 @@ def rollup_drift(fresh: DataFrame, stored: DataFrame, last_day: dt.date) -> Data
     return both.withColumn("kind", kind).where(F.col("kind").isNotNull()).select(
         "inverter_sn", "day", "kind", "stored_energy_kwh", "fresh_energy_kwh",
         "stored_samples", "fresh_samples")
+
+
+def stale_rollup_days(fresh: DataFrame, stored: DataFrame, as_of: dt.date, days: int = 35) -> DataFrame:
+    """Stored device-days before the nightly window (older than ``as_of - days``) whose
+    stored energy is below what the readings now give, or NULL where readings give a
+    value: the nightly refresh never revisits them, only a backfill corrects them."""
+    start = F.lit(as_of - dt.timedelta(days=days))
+    s = stored.where(F.col("day") < start).select(
+        "inverter_sn", "day", F.col("energy_kwh").alias("stored_energy_kwh"))
+    f = fresh.where((F.col("day") < start) & F.col("energy_kwh").isNotNull()).select(
+        "inverter_sn", "day", F.col("energy_kwh").alias("fresh_energy_kwh"))
+    both = s.join(f, ["inverter_sn", "day"])
+    stale = both.where(F.col("stored_energy_kwh").isNull()
+                       | (F.col("stored_energy_kwh") < F.col("fresh_energy_kwh")))
+    return stale.select("inverter_sn", "day", "stored_energy_kwh", "fresh_energy_kwh",
+                        (F.col("fresh_energy_kwh") - F.coalesce(F.col("stored_energy_kwh"), F.lit(0)))
+                        .cast("decimal(11,2)").alias("missing_kwh"))
