@@ -87,10 +87,10 @@ def counter_reset_days(readings: DataFrame) -> DataFrame:
     window ever spans more than one slice of one device-day, or one device-day's
     slice summaries.
     """
-    rows = (dedup_readings(readings, ("yield_today_kwh",))
-            .where(F.col("yield_today_kwh").isNotNull())
-            .withColumn("_slice", F.floor((F.hour("upload_time") * 60 + F.minute("upload_time"))
-                                          / SLICE_MINUTES).cast("int")))
+    sliced = readings.withColumn(
+        "_slice", F.floor((F.hour("upload_time") * 60 + F.minute("upload_time")) / SLICE_MINUTES).cast("int"))
+    rows = (dedup_readings(with_day(sliced), ("yield_today_kwh",), cluster=("inverter_sn", "day", "_slice"))
+            .where(F.col("yield_today_kwh").isNotNull()))
     in_slice = Window.partitionBy("inverter_sn", "day", "_slice").orderBy("upload_time", "sn")
     flagged = rows.withColumn("_drop", (F.col("yield_today_kwh")
                                         < F.lag("yield_today_kwh").over(in_slice)).cast("int"))

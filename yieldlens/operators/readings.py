@@ -27,7 +27,8 @@ def with_day(readings: DataFrame) -> DataFrame:
     return readings.withColumn("day", local_day())
 
 
-def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = ()) -> DataFrame:
+def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (),
+                   cluster: tuple[str, ...] = ("inverter_sn", "day", "sn")) -> DataFrame:
     """One row per reading key: the row received first.
 
     Ties on ``received_at`` go to the smallest ``yield_today_kwh``, then the smallest
@@ -35,10 +36,14 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
     same way).  Output: the key, ``day`` and the requested ``columns`` of the winning
     row.
 
-    The input is clustered on ``(inverter_sn, day, sn)`` before the key aggregate.  That
-    one shuffle serves both this dedup and any later per-device-day aggregate, whose
-    partial aggregation then runs on co-located rows; a single logger's day is bounded
-    by its polling rate, so no partition can grow with the fleet's hottest inverter.
+    The input is clustered on ``cluster`` (by default ``(inverter_sn, day, sn)``) before
+    the key aggregate.  That one shuffle serves both this dedup and any later
+    per-device-day aggregate, whose partial aggregation then runs on co-located rows; a
+    single logger's day is bounded by its polling rate, so no partition can grow with
+    the fleet's hottest inverter.  A caller may cluster on other columns it has already
+    derived from the reading key (all copies of a key then still meet), so that a
+    following window or aggregate on those columns needs no second shuffle; such columns
+    are kept in the output.
     """
     extra = [c for c in columns if c not in (*READING_KEY, "day", "received_at",
                                              "yield_today_kwh", "ac_power_w")]
@@ -51,12 +56,13 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
         F.col("ac_power_w").alias("ac_power_w"),
         *[x for c in extra for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c))],
     )
-    first = (df.repartition("inverter_sn", "day", "sn")
-               .groupBy("inverter_sn", "day", "sn", "upload_time")
+    derived = [c for c in cluster if c not in (*READING_KEY, "day")]
+    first = (df.repartition(*cluster)
+               .groupBy("inverter_sn", "day", *derived, "sn", "upload_time")
                .agg(F.min(order).alias("_first")))
     wanted = ["received_at", "yield_today_kwh", "ac_power_w", *extra]
     keep = [c for c in wanted if c in columns]
-    return first.select("inverter_sn", "sn", "upload_time", "day",
+    return first.select("inverter_sn", "sn", "upload_time", "day", *derived,
                         *[F.col(f"_first.{c}").alias(c) for c in keep])
 
 
