@@ -87,19 +87,26 @@ def year_spans(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) ->
 
 
 def assign_period_spans(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return periods.assign_period_spans(_daily(spark, tables_dir), _requests(spark, tables_dir), as_of)
+    requests = _requests(spark, tables_dir)
+    daily = rollup.daily_rollup(periods.readings_in_all_spans(_readings(spark, tables_dir), requests, as_of))
+    return periods.assign_period_spans(daily, requests, as_of)
 
 
 # Energy ---------------------------------------------------------------------------------
 
+def _span_rollup(readings: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily rollup of only the days of the requested month spans."""
+    return rollup.daily_rollup(periods.readings_in_month_spans(readings, requests, as_of))
+
+
 def period_energy(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    r = _readings(spark, tables_dir)
-    return energy.period_energy(rollup.device_list(r), rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    return energy.period_energy(rollup.device_list(r), _span_rollup(r, requests, as_of), requests, as_of)
 
 
 def best_day_energy(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    r = _readings(spark, tables_dir)
-    return energy.best_day_energy(rollup.device_list(r), rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    return energy.best_day_energy(rollup.device_list(r), _span_rollup(r, requests, as_of), requests, as_of)
 
 
 def monthly_energy_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +138,8 @@ def fleet_monthly_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fleet_period_energy(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    return energy.fleet_period_energy(_daily(spark, tables_dir), _requests(spark, tables_dir), as_of)
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    return energy.fleet_period_energy(_span_rollup(r, requests, as_of), requests, as_of)
 
 
 def device_day_yoy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +158,7 @@ def best_day_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def headline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     r = _readings(spark, tables_dir)
-    return reports.headline_summary(r, rollup.daily_rollup(r), as_of)
+    return reports.headline_summary(r, rollup.daily_rollup(reports.headline_days(r, as_of)), as_of)
 
 
 def fleet_headline_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -163,13 +171,14 @@ def worst_yoy_devices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
 
 
 def month_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    r = _readings(spark, tables_dir)
-    return reports.month_summary(r, rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    return reports.month_summary(r, _span_rollup(r, requests, as_of), requests, as_of)
 
 
 def year_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    r = _readings(spark, tables_dir)
-    return reports.year_summary(r, rollup.daily_rollup(r), _requests(spark, tables_dir), as_of)
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    daily = rollup.daily_rollup(periods.readings_in_year_spans(r, requests, as_of))
+    return reports.year_summary(r, daily, requests, as_of)
 
 
 # Stored series ------------------------------------------------------------------------
@@ -182,14 +191,19 @@ def align_prior_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.align_prior_year(_stored(spark, tables_dir))
 
 
+def _live_rollup(readings: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily rollup of the readings of ``as_of`` alone (its live figures)."""
+    return rollup.daily_rollup(rd.readings_between(readings, (as_of, as_of)))
+
+
 def overlay_live_day(spark: SparkSession, tables_dir: str, as_of: dt.date = OVERLAY_AS_OF) -> DataFrame:
     r = _readings(spark, tables_dir)
-    return series.overlay_live_day(_stored(spark, tables_dir), r, rollup.daily_rollup(r), as_of)
+    return series.overlay_live_day(_stored(spark, tables_dir), r, _live_rollup(r, as_of), as_of)
 
 
 def month_series(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     r = _readings(spark, tables_dir)
-    return series.month_series(_stored(spark, tables_dir), r, rollup.daily_rollup(r),
+    return series.month_series(_stored(spark, tables_dir), r, _live_rollup(r, as_of),
                                _requests(spark, tables_dir), as_of)
 
 
@@ -328,8 +342,8 @@ def rollup_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
 def export_month_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Nested month reports; plans write them with export.write_month_reports."""
     r = _readings(spark, tables_dir)
-    daily = rollup.daily_rollup(r)
     requests = _requests(spark, tables_dir)
     stored = _stored(spark, tables_dir)
-    return export.month_reports(series.month_series(stored, r, daily, requests, as_of),
-                                reports.month_summary(r, daily, requests, as_of), as_of)
+    return export.month_reports(series.month_series(stored, r, _live_rollup(r, as_of), requests, as_of),
+                                reports.month_summary(r, _span_rollup(r, requests, as_of), requests, as_of),
+                                as_of)

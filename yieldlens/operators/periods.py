@@ -124,3 +124,30 @@ def assign_period_spans(day_energies: DataFrame, requests: DataFrame, as_of: dt.
     days = all_span_days(requests, as_of)
     return (day_energies.join(F.broadcast(days), "day")
             .select("inverter_sn", "day", "period_kind", "year", "month", "side", "energy_kwh"))
+
+
+def readings_on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
+    """Readings whose local day is in ``days`` (a bounded table of dates).
+
+    A broadcast left-semi join filters rows map-side, so a rollup of the result
+    shuffles only the requested days instead of all history.  The reading key includes
+    the time, so every copy of a key shares its day and deduplication stays exact.
+    """
+    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
+    with_day = readings if "day" in readings.columns else readings.withColumn("day", F.to_date("upload_time"))
+    return with_day.join(F.broadcast(wanted), "day", "left_semi")
+
+
+def readings_in_month_spans(readings: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Readings on the days of any valid month request's spans (both sides)."""
+    return readings_on_days(readings, span_days(month_spans(month_periods(requests), as_of), ["year", "month"]))
+
+
+def readings_in_year_spans(readings: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Readings on the days of any valid year request's spans (both sides)."""
+    return readings_on_days(readings, span_days(year_spans(year_periods(requests), as_of), ["year"]))
+
+
+def readings_in_all_spans(readings: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+    """Readings on the days of any valid month or year request's spans."""
+    return readings_on_days(readings, all_span_days(requests, as_of))

@@ -99,3 +99,23 @@ def scan_samples_span(readings: DataFrame, start: dt.date, end: dt.date) -> Data
         df = df.where((F.col("upload_time") >= _midnight(start)) & (F.col("upload_time") < _midnight(end)))
     return df.select("inverter_sn", "sn", "upload_time", local_day().alias("day"),
                      "ac_power_w", "yield_today_kwh")
+
+
+def readings_between(readings: DataFrame, *ranges: tuple[dt.date, dt.date]) -> DataFrame:
+    """Readings whose local day lies in any of the closed ``(first, last)`` ranges.
+
+    The ranges are static, so the filter reaches the scan: on ``upload_time`` for a
+    plain readings table, on the stored ``day`` and ``month_start`` partitions for the
+    history table.
+    """
+    cond = F.lit(False)
+    for first, last in ranges:
+        if "day" in readings.columns:
+            part = F.col("day").between(F.lit(first), F.lit(last))
+            if "month_start" in readings.columns:
+                part = part & F.col("month_start").between(F.lit(first.replace(day=1)), F.lit(last))
+        else:
+            part = ((F.col("upload_time") >= _midnight(first))
+                    & (F.col("upload_time") < _midnight(last + dt.timedelta(days=1))))
+        cond = cond | part
+    return readings.where(cond)

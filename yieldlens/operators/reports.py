@@ -9,6 +9,7 @@ reduced by conditional aggregation, instead of one query per span.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +20,7 @@ from yieldlens.functions.numeric import delta_pct
 from yieldlens.operators.energy import device_grid
 from yieldlens.operators.periods import (month_periods, month_spans, span_days, year_periods,
                                          year_spans)
+from yieldlens.operators.readings import readings_between
 from yieldlens.operators.rollup import DEVICE, attach, device_list, latest_reading
 
 
@@ -28,6 +30,16 @@ def current_power(readings: DataFrame, keys: tuple[str, ...] = DEVICE) -> DataFr
         *keys, F.col("ac_power_w").cast("double").alias("current_power_w"))
 
 
+def headline_days(readings: DataFrame, as_of: dt.date) -> DataFrame:
+    """The readings a headline needs: this month through ``as_of`` and the same month a
+    year earlier (a static range filter on each side)."""
+    first = as_of.replace(day=1)
+    prior_first = dt.date(first.year - 1, first.month, 1)
+    prior_last = dt.date(prior_first.year, prior_first.month,
+                         calendar.monthrange(prior_first.year, prior_first.month)[1])
+    return readings_between(readings, (first, as_of), (prior_first, prior_last))
+
+
 def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
                      keys: tuple[str, ...] = DEVICE) -> DataFrame:
     """Per inverter (``keys``) as of a date: current power, today's energy, month to
@@ -35,8 +47,10 @@ def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
 
     Today's energy and both month-to-date sums come from one conditional aggregate
     over the device-days; only the newest-reading lookup reads the readings again.
-    With ``keys=()`` (``daily`` rolled up with the same keys) the result is one row,
-    even for empty input.
+    ``daily`` needs only the days of the two month-to-date spans (see
+    ``headline_days``); every inverter of ``readings`` gets a row.  With ``keys=()``
+    (``daily`` rolled up with the same keys) the result is one row, even for empty
+    input.
     """
     first = as_of.replace(day=1)
     this_span = (F.col("day") >= F.lit(first)) & (F.col("day") <= F.lit(as_of))
@@ -48,7 +62,8 @@ def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
                 F.max(F.when(F.col("day") == F.lit(as_of), F.col("energy_kwh"))).alias("_today")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
-    return (attach(mtd, current_power(readings, keys), keys)
+    rows = attach(attach(device_list(readings, keys=keys), mtd, keys), current_power(readings, keys), keys)
+    return (rows
             .select(*keys, "current_power_w",
                     F.coalesce(F.col("_today").cast("double"), F.lit(0.0)).alias("today_kwh"),
                     this.alias("month_to_date_kwh"), last.alias("month_to_date_last_year_kwh"),
