@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yieldlens.operators.readings import dedup_readings, local_day
+from yieldlens.operators.readings import dedup_readings, readings_between
 
 DAILY_ROLLUP_COLUMNS = ("inverter_sn", "day", "energy_kwh", "peak_acpower", "samples")
 
@@ -64,7 +64,7 @@ def day_energy(readings: DataFrame, day: dt.date, keys: tuple[str, ...] = DEVICE
     Only that day's readings are deduplicated and aggregated; every inverter found in
     the readings gets a row.
     """
-    on_day = readings.where(local_day() == F.lit(day))
+    on_day = readings_between(readings, (day, day))
     energy = (dedup_readings(on_day, ("yield_today_kwh",))
               .groupBy(*keys).agg(F.max("yield_today_kwh").alias("energy_kwh")))
     return attach(device_list(readings, keys=keys), energy, keys)
