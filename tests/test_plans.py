@@ -46,3 +46,9 @@ def test_history_scans_prune_months(spark, data_root, scratch_dir):
         assert "PartitionFilters: [isnotnull(month_start" in plan and "PushedFilters" in plan
     assert span.count() == readings.where("upload_time >= '2026-06-01' and upload_time < '2026-07-01'").count()
     assert recent.count() == readings.where("upload_time >= '2026-11-26'").count()
+
+
+def test_span_reports_filter_days_before_the_dedup_shuffle(spark, data_root):
+    plan = _plan(jobs.month_summary(spark, os.path.join(data_root, "sf0.001")))
+    dedup_shuffle = plan.index("REPARTITION_BY_COL")
+    assert "LeftSemi" in plan[dedup_shuffle:]
