@@ -174,7 +174,18 @@ def quarantined_payloads(lines: DataFrame) -> DataFrame:
             .select("line", "received_at", "source_file", reason.alias("reason")))
 
 
-def _stored_keys(existing: DataFrame) -> DataFrame:
+def stored_keys(existing: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Keys of the stored readings that candidate rows could collide with.
+
+    On the month-partitioned history table (``day`` and ``month_start`` stored) only the
+    candidates' months and days are read: a broadcast semi-join on the partition column
+    lets Spark prune every other month, so an ingest run or micro-batch does not scan
+    the whole history.  Other tables are compared key for key.
+    """
+    if {"day", "month_start"} <= set(existing.columns):
+        days = (candidates.select(F.to_date("upload_time").alias("day")).distinct()
+                .withColumn("month_start", F.trunc("day", "month")))
+        existing = existing.join(F.broadcast(days), ["month_start", "day"], "left_semi")
     return existing.select(*READING_KEY)
 
 
@@ -202,7 +213,7 @@ def rank_accepted(typed: DataFrame) -> DataFrame:
 def new_readings(ranked: DataFrame, existing: DataFrame) -> DataFrame:
     """The first accepted line of every key not yet stored, as reading rows."""
     firsts = ranked.where(_accepted() & (F.col("_arrival") == 1))
-    return firsts.join(_stored_keys(existing), list(READING_KEY), "left_anti").select(*READING_COLUMNS)
+    return firsts.join(stored_keys(existing, firsts), list(READING_KEY), "left_anti").select(*READING_COLUMNS)
 
 
 def append_new_samples(lines: DataFrame, existing: DataFrame) -> DataFrame:

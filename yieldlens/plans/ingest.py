@@ -31,7 +31,7 @@ def write_quarantine(lines: DataFrame, path: str) -> None:
 def append_readings(spark: SparkSession, lines: DataFrame, readings_path: str) -> DataFrame:
     """Append the first accepted reading of every new key to the readings history;
     returns the appended rows (materialized before the write)."""
-    existing = spark.read.parquet(readings_path).select(*READING_KEY)
+    existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
     new_rows = append_new_samples(lines, existing).checkpoint(eager=True)
     append_history(new_rows, readings_path)
     return new_rows
@@ -40,7 +40,7 @@ def append_readings(spark: SparkSession, lines: DataFrame, readings_path: str) -
 def run_ingest(spark: SparkSession, lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
     """Ingest ``lines`` into the readings history at ``readings_path``; returns the
     per-file outcome counts."""
-    existing = spark.read.parquet(readings_path).select(*READING_KEY)
+    existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
     lines = lines.checkpoint(eager=True)
     by_file = outcomes_by_file(line_outcomes(lines, existing)).checkpoint(eager=True)
     write_quarantine(lines, quarantine_path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldlens.operators.ingest import OUTCOMES, line_outcomes, new_readings, quarantined_payloads, \
-    rank_accepted, typed_lines
+    rank_accepted, stored_keys, typed_lines
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import exists
@@ -31,14 +31,15 @@ def ingest_batch(batch: DataFrame, batch_id: int, readings_path: str, log_path:
     log = _batch_dir(f"{log_path}/new_readings", batch_id)
     if not exists(spark, f"{log}/_SUCCESS"):
         lines = batch.checkpoint(eager=True)
-        existing = spark.read.parquet(readings_path).select(*READING_KEY)
+        existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
         (line_outcomes(lines, existing).groupBy("outcome").count()
          .write.mode("overwrite").parquet(_batch_dir(f"{log_path}/outcomes", batch_id)))
         (quarantined_payloads(lines).write.mode("overwrite")
          .parquet(_batch_dir(f"{log_path}/quarantine", batch_id)))
         new_readings(rank_accepted(typed_lines(lines)), existing).write.mode("overwrite").parquet(log)
-    pending = spark.read.parquet(log).join(
-        spark.read.parquet(readings_path).select(*READING_KEY), list(READING_KEY), "left_anti")
+    logged = spark.read.parquet(log)
+    stored = stored_keys(spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start"), logged)
+    pending = logged.join(stored, list(READING_KEY), "left_anti")
     append_history(pending.select(*READING_COLUMNS).checkpoint(eager=True), readings_path)
 
 
