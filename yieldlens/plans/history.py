@@ -24,11 +24,13 @@ def with_partition_columns(readings: DataFrame) -> DataFrame:
 def write_history(readings: DataFrame, path: str) -> None:
     """Write (or rewrite) the months present in ``readings`` into the history table.
 
-    Dynamic partition overwrite replaces only the months being written.  Rows are
-    clustered by month and sorted by day and inverter within each file.
+    Dynamic partition overwrite replaces only the months being written.  Rows are range
+    partitioned on (month, day, inverter, logger): sampled boundaries give every task a
+    similar share however busy a day or an inverter is, and each task's contiguous range
+    covers one or two months, so each month folder holds a few large, day-sorted files.
     """
     rows = with_partition_columns(readings)
-    (rows.repartition("month_start", "day")
+    (rows.repartitionByRange("month_start", "day", "inverter_sn", "sn")
      .sortWithinPartitions("month_start", "day", "inverter_sn")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month_start").parquet(path))
