@@ -62,7 +62,9 @@ def headline_summary(readings: DataFrame, daily: DataFrame, as_of: dt.date,
                 F.max(F.when(F.col("day") == F.lit(as_of), F.col("energy_kwh"))).alias("_today")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
-    rows = attach(attach(device_list(readings, keys=keys), mtd, keys), current_power(readings, keys), keys)
+    # The newest-reading aggregate has exactly one row per inverter in the readings, so it
+    # doubles as the device list.
+    rows = attach(current_power(readings, keys), mtd, keys)
     return (rows
             .select(*keys, "current_power_w",
                     F.coalesce(F.col("_today").cast("double"), F.lit(0.0)).alias("today_kwh"),
@@ -122,13 +124,13 @@ def month_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame,
     """
     spans = month_spans(month_periods(requests), as_of)
     sums = _span_sums(daily, spans, ["year", "month"], as_of)
-    grid = device_grid(device_list(readings),
+    # One row per inverter in the readings, already carrying its current power.
+    grid = device_grid(current_power(readings),
                        spans.select("year", "month", F.col("is_current").alias("is_current_month")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
     current = F.col("is_current_month")
     return (grid.join(sums, ["inverter_sn", "year", "month"], "left")
-            .join(current_power(readings), "inverter_sn", "left")
             .select("inverter_sn", "year", "month", "is_current_month",
                     this.alias("total_kwh"), last.alias("total_last_year_kwh"),
                     delta_pct(this, last).alias("delta_pct"),
