@@ -42,13 +42,17 @@ def _fence(df: DataFrame) -> DataFrame:
 
 
 def _spread(lines: DataFrame) -> DataFrame:
-    """Spread a batch of lines over the session's cores when its input has fewer
-    splits (a few large landed files); JSON parsing is CPU-bound.  Inputs already split
-    at least that widely, as landed folders on a cluster are, pass through unshuffled."""
+    """Spread a batch of lines over the cluster when its input has fewer splits than
+    the session has cores (a few large landed files); JSON parsing is CPU-bound.  The
+    spread hashes the line itself, so adaptive execution sizes the partitions by data
+    volume and a small micro-batch does not fan out into thousands of tiny tasks.
+    Inputs already split at least that widely pass through unshuffled."""
     if lines.isStreaming:
         return lines
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    return lines.repartition(cores) if lines.rdd.getNumPartitions() < cores else lines
+    if lines.rdd.getNumPartitions() >= cores:
+        return lines
+    return lines.repartition(F.xxhash64("line", "received_at", "source_file"))
 
 
 def _type_of(v: Column) -> Column:
