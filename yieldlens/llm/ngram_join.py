@@ -41,6 +41,7 @@ FREQUENCY_BUCKETS = 1 << 18
 CELLS = 32
 STAR_ROUNDS = 1
 REMEMBERED = 1 << 20
+BROADCAST_IDS = 1 << 21
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -96,38 +97,38 @@ def _profiles(width: int, percent: int, frequencies):
     def run(batches):
         known, counts = set(), frequencies.value
         for batch in batches:
-            sizes, classes, prefixes = [], [], []
+            sizes, classes, prefixes, cells = [], [], [], []
             for own in shingle_sets(batch.column(1), width):
                 sizes.append(own.size)
                 if not own.size:
                     classes.append(None)
                     prefixes.append(None)
+                    cells.append(None)
                     continue
                 key = class_key(own)
                 classes.append(key)
                 if key in known:
                     prefixes.append(None)
+                    cells.append(None)
                     continue
                 if len(known) >= REMEMBERED:
                     known.clear()
                 known.add(key)
                 rarest = np.lexsort((own, counts[_bucket(own, counts.size)]))
+                cells.append(_cell_counts(own))
                 prefixes.append(own[rarest[:own.size - -(-own.size * percent // 100) + 1]].view(np.int64))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
-                                   pa.array(prefixes, pa.list_(pa.int64()))], ["id", "n", "class", "prefix"])
+                                   pa.array(prefixes, pa.list_(pa.int64())), pa.array(cells, pa.binary())],
+                                  ["id", "n", "class", "prefix", "cells"])
     return run
 
 
 def _class_sets(width: int):
     def run(batches):
         for batch in batches:
-            classes, cells, members = [], [], []
-            for own in shingle_sets(batch.column(0), width):
-                classes.append(class_key(own))
-                cells.append(_cell_counts(own))
-                members.append(own.tobytes())
-            yield pa.record_batch([pa.array(classes, pa.int64()), pa.array(cells, pa.binary()),
-                                   pa.array(members, pa.binary())], ["class", "cells", "members"])
+            sets = list(shingle_sets(batch.column(0), width))
+            yield pa.record_batch([pa.array(map(class_key, sets), pa.int64()),
+                                   pa.array([own.tobytes() for own in sets], pa.binary())], ["class", "members"])
     return run
 
 
@@ -176,16 +177,29 @@ def _pair(x: str, y: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
 
-def _check_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    cells, members = sets.select("class", "cells"), sets.select("class", "members")
+def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """Both sides' value from a table keyed by class."""
+    for side in ("a", "b"):
+        pairs = pairs.join(table.select(F.col("class").alias(side), F.col(value).alias(f"{value}_{side}")), side)
+    return pairs
 
-    def beside(frame: DataFrame, table: DataFrame, value: str) -> DataFrame:
-        for side in ("a", "b"):
-            frame = frame.join(table.select(F.col("class").alias(side), F.col(value).alias(f"{value}_{side}")), side)
-        return frame
 
-    near = beside(pairs, cells, "cells").mapInArrow(_close_cells(percent), "a long, b long")
-    return beside(near, members, "members").mapInArrow(_verified(percent), "a long, b long, linked boolean").checkpoint()
+def _check_pairs(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
+    """Judge candidate pairs: first by their cells, then by the full sets.
+
+    Only the texts of pairs that pass the cells are read again.  Their ids are broadcast if
+    they are few enough, so that the texts stay where they are; else the texts are shuffled.
+    """
+    cells = profiles.select("class", "cells").where("cells is not null").dropDuplicates(["class"])
+    near = _beside(pairs, cells, "cells").mapInArrow(_close_cells(percent), "a long, b long").checkpoint()
+    classes = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    ids = (profiles.select("class", "id").join(classes, "class", "left_semi")
+           .groupBy("class").agg(F.min("id").alias("id")).select("id").distinct().checkpoint())
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
+    members = texts.join(ids, "id", "left_semi").select("text").mapInArrow(_class_sets(width), "class long, members binary")
+    return (_beside(near, members, "members").mapInArrow(_verified(percent), "a long, b long, linked boolean")
+            .checkpoint())
 
 
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -241,7 +255,7 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
     spark = documents.sparkSession
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(texts.select("text"), width))
     profiles = stored(texts.mapInArrow(_profiles(width, percent, frequencies),
-                                       "id long, n long, class long, prefix array<long>"), "profiles")
+                                       "id long, n long, class long, prefix array<long>, cells binary"), "profiles")
 
     postings = (profiles.where("prefix is not null")
                 .select("class", "n", F.posexplode("prefix").alias("place", "shingle")))
@@ -249,12 +263,6 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
               .where("low != high").select("shingle"))
     lists = postings.join(shared, "shingle").distinct().checkpoint()
 
-    firsts = (profiles.select("class", "id").join(lists.select("class").distinct(), "class", "left_semi")
-              .groupBy("class").agg(F.min("id").alias("id")))
-    sets = stored(texts.join(firsts.select("id"), "id", "left_semi").select("text")
-                  .mapInArrow(_class_sets(width), "class long, cells binary, members binary")
-                  .dropDuplicates(["class"]), "shingle_sets")
-
     checked, roots = None, None
     for turn in range(STAR_ROUNDS + 1):
         entries = _rooted(lists, roots)
@@ -262,7 +270,7 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
                  else _remaining_pairs(entries, percent))
         if checked is not None:
             pairs = pairs.join(checked, ["a", "b"], "left_anti")
-        found = _check_pairs(pairs, sets, percent)
+        found = _check_pairs(pairs, texts, profiles, width, percent)
         checked = found if checked is None else checked.unionByName(found)
         links = checked.where("linked")
         roots = partial_roots(links).checkpoint() if turn < STAR_ROUNDS else component_roots(links)
