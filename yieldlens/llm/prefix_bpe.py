@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 import sys
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ REMEMBERED = 400_000
 
 
 class Remembered(dict):
-    """Results of a function by argument; starts afresh when it holds too many."""
+    """Results of a function by argument; when there are too many, the older half stays.
+
+    Arguments met early are the frequent ones.
+    """
 
     def __init__(self, compute, most: int = REMEMBERED):
         super().__init__()
@@ -38,7 +42,9 @@ class Remembered(dict):
 
     def __missing__(self, key):
         if len(self) >= self.most:
+            early = list(islice(self.items(), self.most // 2))
             self.clear()
+            self.update(early)
         value = self[key] = self.compute(key)
         return value
 

@@ -10,6 +10,7 @@ without the rest of the shard.
 from __future__ import annotations
 
 import sys
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ SHARD_IDS = 1 << 20
 LEAST_COUNT = 8
 LEAST_GAIN = 0.01
 SLOTS = 1 << 16
-REMEMBERED = 500_000
+REMEMBERED = 1_000_000
 
 
 def _frequent_pairs(sequence: np.ndarray, least_count: int) -> np.ndarray:
@@ -125,7 +126,9 @@ class WordEncoder:
         new = [w for w in set(words) if w not in self.known]
         if new:
             if len(self.known) + len(new) > REMEMBERED:
-                self.known, new = {}, list(set(words))
+                # Words met early are the frequent ones.
+                self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+                new = [w for w in set(words) if w not in self.known]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
         return b"".join(map(self.known.__getitem__, words))
