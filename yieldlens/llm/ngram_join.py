@@ -41,7 +41,7 @@ FREQUENCY_BUCKETS = 1 << 18
 CELLS = 32
 STAR_ROUNDS = 1
 REMEMBERED = 1 << 20
-BROADCAST_IDS = 1 << 21
+BROADCAST_ROWS = 1 << 21
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -184,22 +184,29 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
+def _few(frame: DataFrame) -> DataFrame:
+    """Have a checkpointed table of ids broadcast if it is small; else joins shuffle both sides."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+def _classes(pairs: DataFrame) -> DataFrame:
+    return _few(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().checkpoint())
+
+
 def _check_pairs(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
     """Judge candidate pairs: first by their cells, then by the full sets.
 
-    Only the texts of pairs that pass the cells are read again.  Their ids are broadcast if
-    they are few enough, so that the texts stay where they are; else the texts are shuffled.
+    Only the texts of pairs that pass the cells are read again.
     """
-    cells = profiles.select("class", "cells").where("cells is not null").dropDuplicates(["class"])
+    pairs = pairs.checkpoint()
+    cells = (profiles.where("cells is not null").join(_classes(pairs), "class", "left_semi")
+             .select("class", "cells").dropDuplicates(["class"]))
     near = _beside(pairs, cells, "cells").mapInArrow(_close_cells(percent), "a long, b long").checkpoint()
-    classes = near.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-    ids = (profiles.select("class", "id").join(classes, "class", "left_semi")
-           .groupBy("class").agg(F.min("id").alias("id")).select("id").distinct().checkpoint())
-    if ids.count() <= BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ids = _few(profiles.select("class", "id").join(_classes(near), "class", "left_semi")
+               .groupBy("class").agg(F.min("id").alias("id")).select("id").distinct().checkpoint())
     members = texts.join(ids, "id", "left_semi").select("text").mapInArrow(_class_sets(width), "class long, members binary")
-    return (_beside(near, members, "members").mapInArrow(_verified(percent), "a long, b long, linked boolean")
-            .checkpoint())
+    return (_beside(_few(near), members, "members")
+            .mapInArrow(_verified(percent), "a long, b long, linked boolean").checkpoint())
 
 
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
