@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 import sys
+from functools import cached_property
 from itertools import islice
 
 import numpy as np
@@ -27,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How texts are split before encoding; fixed by the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 class Remembered(dict):
@@ -65,8 +66,6 @@ class PrefixEncoder:
             self.tokens = [b""] * (max(self.ranks.values(), default=0) + 1)
             for token, rank in self.ranks.items():
                 self.tokens[rank] = token
-            # Every ending of a token, with its own rank if it is a token itself.
-            self.endings = {token[i:]: self.ranks.get(token[i:]) for token in self.ranks for i in range(len(token))}
             self.split = regex.compile(PATTERN)
             self.touching_spaces = re.compile(r"\s\s")
             self.goes_with = Remembered(lambda pair: self.merge(b"".join(self.tokens[t] for t in pair)) == [*pair])
@@ -75,6 +74,11 @@ class PrefixEncoder:
             self._ready = True
         return self
 
+    @cached_property
+    def endings(self) -> dict[bytes, int | None]:
+        """Every ending of a token, with its own rank if it is a token itself."""
+        return {token[i:]: self.ranks.get(token[i:]) for token in self.ranks for i in range(len(token))}
+
     def merge(self, piece: bytes) -> list[int]:
         """Plain BPE, for one or two tokens: join the pair of least rank until none is left."""
         parts = [piece[i:i + 1] for i in range(len(piece))]
@@ -108,12 +112,13 @@ class PrefixEncoder:
             end -= len(self.tokens[last[end - 1]])
         return out[::-1]
 
-    def _encode_piece(self, piece: bytes) -> list[int]:
+    def _encode_piece(self, piece: bytes) -> bytes:
         token = self.ranks.get(piece)
-        return [token] if token is not None else self.walk_back(self.last_tokens(piece))
+        ids = [token] if token is not None else self.walk_back(self.last_tokens(piece))
+        return np.array(ids, "<u4").tobytes()
 
     def _encode_stretch(self, text: str) -> bytes:
-        return np.array([t for piece in self.split.findall(text) for t in self.pieces[piece]], "<u4").tobytes()
+        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers.
