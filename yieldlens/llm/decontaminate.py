@@ -79,6 +79,8 @@ class ItemSearch:
 
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """Item id, start, end and edits of the best match of each item that the text holds."""
+        if not self.items:
+            return []
         text, best, tried = folded(text), {}, {}
         for at, places in self.automaton.iter(text):
             for i, piece_end in places:
