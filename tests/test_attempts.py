@@ -38,9 +38,9 @@ def test_limit_reached_blocks_the_next_attempt(spark):
         ["failed", "failed", "failed", "blocked"]
 
 
-def test_block_lifts_after_the_window(spark):
-    assert _decisions(spark, [(1000, False), (1000, False), (1000, False), (1000 + 16 * 60, True)], limit=2) == \
-        ["failed", "failed", "blocked", "ok"]
+def test_block_lifts_when_the_window_has_passed(spark):
+    log = [(40, False), (250, False), (700, False), (939, True), (940, True), (1150, False)]
+    assert _decisions(spark, log, limit=2) == ["failed", "failed", "blocked", "blocked", "ok", "failed"]
 
 
 def test_success_clears_history(spark):

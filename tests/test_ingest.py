@@ -98,3 +98,15 @@ def test_landed_text_files_carry_arrival_time_and_path(spark, scratch_dir):
     got = ingest.classify_payloads(lines).collect()
     assert sorted(r["status"] for r in got) == ["malformed", "ok"]
     assert all(r["received_at"] is not None and r["source_file"].endswith("polls-01.jsonl") for r in got)
+
+
+def test_a_line_is_exactly_one_object(spark):
+    """The lines are damaged on purpose."""
+    good = '{"success": true, "code": 0, "result": {"sn": "L"}}'
+    lines = {good: "ok", f" {good} ": "ok", f"{good} {good}": "malformed", f"{good},{good}": "malformed", f"{good}}}": "malformed",
+             f"{good} left }}": "malformed", f"{good}] x [{good}": "malformed",
+             '{"success": false, "success": true, "result": {"sn": "L"}}': "ok",
+             '{"success": [], "result": {"sn": "L"}}': "ok", '{"success": {}, "result": {"sn": "L"}}': "ok",
+             '{"success": "", "result": {"sn": "L"}}': "api_error"}
+    frame = spark.createDataFrame([(line, None, "f") for line in lines], "line string, received_at timestamp, source_file string")
+    assert {r["line"]: r["status"] for r in ingest.classify_payloads(frame).collect()} == lines

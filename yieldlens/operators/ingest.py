@@ -41,18 +41,27 @@ def _fence(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
 
 
-def _spread(lines: DataFrame) -> DataFrame:
-    """Spread a batch of lines over the cluster when its input has fewer splits than
-    the session has cores (a few large landed files); JSON parsing is CPU-bound.  The
-    spread hashes the line itself, so adaptive execution sizes the partitions by data
-    volume and a small micro-batch does not fan out into thousands of tiny tasks.
-    Inputs already split at least that widely pass through unshuffled."""
-    if lines.isStreaming:
-        return lines
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
-        return lines
-    return lines.repartition(F.xxhash64("line", "received_at", "source_file"))
+def _parsed_lines(lines: DataFrame) -> DataFrame:
+    """Add ``_list``, the line parsed as a list, and ``_closes``, whether it ends that list itself.
+
+    The parser stops after the first value and ignores what follows, so the line is parsed
+    as the only element of an array: anything behind it then breaks the array or becomes a
+    second element.  Only a line that closes that array itself passes both; such a line is
+    parsed once more, as a member of an object, which it cannot close as well.  Of members
+    with the same name the last one counts.
+    """
+    conf = lines.sparkSession.conf
+    repeated, before = "spark.sql.variant.allowDuplicateKeys", conf.get("spark.sql.variant.allowDuplicateKeys")
+    conf.set(repeated, "true")  # read when an expression is resolved, so set only meanwhile
+    try:
+        parsed = lines.select("*", F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]"))).alias("_list"),
+                              F.when(F.col("line").rlike(r"\}\s*\]"),
+                                     F.try_parse_json(F.concat(F.lit('{"line":'), "line", F.lit("}"))).isNull())
+                              .otherwise(False).alias("_closes"))
+        parsed.schema
+    finally:
+        conf.set(repeated, before)
+    return parsed
 
 
 def _type_of(v: Column) -> Column:
@@ -78,9 +87,11 @@ def parse_payloads(lines: DataFrame) -> DataFrame:
     line rather than once per output column.
     """
     base = ["line", "received_at", "source_file"]
-    staged = _fence(_spread(lines).select(*base, F.try_parse_json("line").alias("_v")))
+    staged = _fence(_parsed_lines(lines.select(*base)))
+    staged = staged.select(*base, F.variant_get("_list", "$[0]", "variant").alias("_v"),
+                           (F.variant_get("_list", "$[1]", "variant").isNotNull() | F.col("_closes")).alias("_more"))
     # Text that starts with "{" and parses is a JSON object.
-    valid = F.col("_v").isNotNull() & F.col("line").rlike(OBJECT_TEXT_PATTERN)
+    valid = F.col("_v").isNotNull() & ~F.col("_more") & F.col("line").rlike(OBJECT_TEXT_PATTERN)
     staged = staged.select(*base, F.coalesce(valid, F.lit(False)).alias("valid_json"),
                            F.when(valid, F.col("_v")).alias("_v"))
     staged = staged.select(
@@ -105,7 +116,7 @@ def parse_payloads(lines: DataFrame) -> DataFrame:
 
 def _status(parsed: DataFrame) -> Column:
     falsy = (F.col("success_raw").isNull()
-             | F.col("success_raw").isin("null", "false", '""', "[]", "{}")
+             | F.col("success_raw").isin("null", "false", '""')
              | (_is_numeric(F.col("_success_type")) & (F.col("_success_num") == 0)))
     present = F.col("_result_present") & ~F.col("_result_null")
     no_result = ~present | (F.size(F.col("result")) == 0)

@@ -34,9 +34,14 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_daily_months(rows: DataFrame, path: str) -> None:
-    """Overwrite the months present in ``rows``; other months stay untouched."""
+    """Overwrite the months present in ``rows``; other months stay untouched.
+
+    Rows are dealt out by ranges of day and inverter, so a large month is written by many
+    tasks.
+    """
     out = rows.select(*MERGED_COLUMNS, F.trunc("day", "month").alias("month_start"))
-    (out.repartition("month_start").sortWithinPartitions("day", "inverter_sn")
+    (out.repartitionByRange("month_start", "day", "inverter_sn")
+     .sortWithinPartitions("month_start", "day", "inverter_sn")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month_start").parquet(path))
 
@@ -48,10 +53,8 @@ def import_daily_table(stored: DataFrame, path: str) -> None:
 
 
 def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame, path: str,
-                     run_ts: dt.datetime, months: DataFrame | None) -> DataFrame:
+                     run_ts: dt.datetime) -> DataFrame:
     merged = upsert_daily(stored, fresh, run_ts).withColumn("month_start", F.trunc("day", "month"))
-    if months is not None:
-        merged = merged.join(F.broadcast(months), "month_start", "left_semi")
     merged = merged.checkpoint(eager=True)
     changes = rollup_changes(merged).checkpoint(eager=True)
     write_daily_months(merged, path)
@@ -71,13 +74,11 @@ def refresh_daily(spark: SparkSession, readings: DataFrame, path: str, as_of: dt
     first_month = start.replace(day=1)
     fresh = daily_rollup(recent_samples(readings, as_of, days))
     stored = read_daily_table(spark, path).where(F.col("month_start") >= F.lit(first_month))
-    months = (fresh.select(F.trunc("day", "month").alias("month_start"))
-              .unionByName(stored.select("month_start")).distinct())
-    return _merge_and_write(spark, stored.drop("month_start"), fresh, path, run_ts, months)
+    return _merge_and_write(spark, stored.drop("month_start"), fresh, path, run_ts)
 
 
 def backfill_daily(spark: SparkSession, readings: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
     """Recompute every day from all readings and merge into the table at ``path``,
     creating it when missing; nothing stored is deleted.  Returns change counts."""
     stored = read_daily_table(spark, path).drop("month_start")
-    return _merge_and_write(spark, stored, daily_rollup(readings), path, run_ts, None)
+    return _merge_and_write(spark, stored, daily_rollup(readings), path, run_ts)

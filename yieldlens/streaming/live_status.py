@@ -1,9 +1,9 @@
 """Live per-inverter status kept current from a stream of readings.
 
-State per inverter: its newest reading (time, logger, power), its newest local day and
-the first-received counter of every reading key seen on that day, so a re-sent key can
-never override the first value.  State is bounded by one day of one inverter's
-readings; older days are dropped as soon as a newer day appears.
+State per inverter: its newest local day and, for every reading of that day, the row
+received first, so a row received later never overrides it, in whatever order rows arrive.
+State is bounded by one day of one inverter's readings; older days are dropped as soon as
+a newer day appears.
 """
 
 from __future__ import annotations
@@ -28,38 +28,41 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = ("inverter_sn string, latest_upload_time timestamp_ntz, current_power_w decimal(10,2), "
                  "latest_day date, latest_day_energy_kwh decimal(10,2)")
-STATE_SCHEMA = "latest_upload_time timestamp_ntz, latest_sn string, power string, latest_day date, day_keys string"
+STATE_SCHEMA = "latest_day date, day_keys string"
 
 
 def _status_fold():
     """The per-inverter state function, built as a closure so it is shipped to
     Python workers by value."""
-    def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        """Fold one inverter's new readings (in arrival order) into its status."""
+    def _update(key_of: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        """Fold one inverter's new readings into its status.
+
+        Of the rows of one reading, the first by time of receipt counts, then the smaller
+        counter and power.  That choice does not depend on how rows are dealt into batches.
+        """
+        day, readings = None, {}
         if state.exists:
-            newest, newest_sn, power, day, keys = state.get
-            newest, day = pd.Timestamp(newest), pd.Timestamp(day).date()
-            day_counters = json.loads(keys)
-        else:
-            newest, newest_sn, power, day, day_counters = None, None, None, None, {}
+            day, keys = state.get
+            day = pd.Timestamp(day).date()
+            readings = {tuple(k): (rx, yn, Decimal(y), pn, Decimal(p)) for k, (rx, yn, y, pn, p) in json.loads(keys)}
         for pdf in batches:
-            pdf = pdf.sort_values(["_rx", "_y_null", "yield_today_kwh", "_p_null", "ac_power_w"], kind="stable")
-            for up, sn, p, y in zip(pdf["upload_time"], pdf["sn"], pdf["ac_power_w"], pdf["yield_today_kwh"]):
+            columns = (pdf[c] for c in ("upload_time", "sn", "_rx", "_y_null", "yield_today_kwh", "_p_null", "ac_power_w"))
+            for up, sn, rx, no_counter, counter, no_power, power in zip(*columns):
                 up = pd.Timestamp(up)
-                reading_key = f"{sn}|{up.isoformat()}"
                 if day is None or up.date() > day:
-                    day, day_counters = up.date(), {}
-                if up.date() == day and reading_key not in day_counters:
-                    day_counters[reading_key] = None if y is None or pd.isna(y) else str(y)
-                # Strictly newer only: a re-sent newest reading keeps its first value.
-                if newest is None or (up, sn) > (newest, newest_sn):
-                    newest, newest_sn, power = up, sn, (None if p is None or pd.isna(p) else str(p))
-        state.update((newest.to_pydatetime(), newest_sn, power, day, json.dumps(day_counters)))
-        counters = [Decimal(v) for v in day_counters.values() if v is not None]
+                    day, readings = up.date(), {}
+                if up.date() == day:
+                    row = (int(rx), bool(no_counter), Decimal(0) if no_counter else counter,
+                           bool(no_power), Decimal(0) if no_power else power)
+                    key = (up.isoformat(timespec="microseconds"), sn)
+                    readings[key] = min(row, readings.get(key, row))
+        state.update((day, json.dumps([[k, (rx, yn, str(y), pn, str(p))] for k, (rx, yn, y, pn, p) in readings.items()])))
+        newest = max(readings)
+        _, _, _, no_power, power = readings[newest]
         yield pd.DataFrame({
-            "inverter_sn": [key[0]], "latest_upload_time": [newest],
-            "current_power_w": [None if power is None else Decimal(power)],
-            "latest_day": [day], "latest_day_energy_kwh": [max(counters) if counters else None]})
+            "inverter_sn": [key_of[0]], "latest_upload_time": [pd.Timestamp(newest[0])],
+            "current_power_w": [None if no_power else power], "latest_day": [day],
+            "latest_day_energy_kwh": [max((y for _, none, y, _, _ in readings.values() if not none), default=None)]})
     return _update
 
 
