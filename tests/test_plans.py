@@ -3,11 +3,13 @@
 import datetime as dt
 import inspect
 import os
+import re
+import tempfile
 
 import pytest
 
 from yieldlens import jobs
-from yieldlens.plans import history
+from yieldlens.plans import daily_table, history
 from yieldlens.operators.readings import recent_samples, scan_samples_span
 from yieldlens.schemas import READING_COLUMNS
 
@@ -52,3 +54,26 @@ def test_span_reports_filter_days_before_the_dedup_shuffle(spark, data_root):
     plan = _plan(jobs.month_summary(spark, os.path.join(data_root, "sf0.001")))
     dedup_shuffle = plan.index("REPARTITION_BY_COL")
     assert "LeftSemi" in plan[dedup_shuffle:]
+
+
+@pytest.fixture(scope="module")
+def partitioned_tables(spark, data_root):
+    """The tables with readings and daily figures in the month-partitioned layout."""
+    source, target = os.path.join(data_root, "sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    history.write_history(spark.read.parquet(f"{source}/readings.parquet"), f"{target}/readings.parquet")
+    daily_table.import_daily_table(spark.read.parquet(f"{source}/daily_yield.parquet"), f"{target}/daily_yield.parquet")
+    for name in ("report_requests", "payload_lines"):
+        spark.read.parquet(f"{source}/{name}.parquet").write.parquet(f"{target}/{name}.parquet")
+    return target
+
+
+@pytest.mark.parametrize("name", [
+    "day_energy", "recent_samples", "scan_samples_span", "scan_daily_span", "assign_period_spans", "period_energy",
+    "best_day_energy", "headline_summary", "month_summary", "year_summary", "fill_month_days", "overlay_live_day",
+    "month_series", "fleet_month_series", "rollup_changes", "append_new_samples"])
+def test_date_bounded_jobs_skip_months(spark, data_root, partitioned_tables, name):
+    pruned = getattr(jobs, name)(spark, partitioned_tables)
+    assert re.search(r"PartitionFilters: \[[^\n]*month_start[^\n]*PushedFilters", _plan(pruned))
+    plain = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
+    assert pruned.columns == plain.columns
+    assert pruned.exceptAll(plain).isEmpty() and plain.exceptAll(pruned).isEmpty()

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators import (attempts, energy, export, health, ingest, merge, periods, readings as rd,
                                  reports, rollup, series, sketches)
-from yieldlens.schemas import READING_COLUMNS
+from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import read_table
 
 # Usual parameters: the reporting date, the rollup's lookback and the nightly run time.
@@ -27,8 +27,16 @@ ROLLUP_INPUT = ("inverter_sn", "sn", "upload_time", "ac_power_w", "yield_today_k
 DAILY_STORED = ("inverter_sn", "day", "energy_kwh", "peak_acpower", "samples", "updated_at")
 
 
+def _with_layout(spark: SparkSession, tables_dir: str, name: str, columns) -> DataFrame:
+    """``columns`` of a table and, where it stores them, the day and month that let date filters
+    skip partitions and row groups."""
+    table = read_table(spark, tables_dir, name)
+    layout = [c for c in ("day", "month_start") if c in table.columns and c not in columns]
+    return table.select(*columns, *layout)
+
+
 def _readings(spark: SparkSession, tables_dir: str, columns=ROLLUP_INPUT) -> DataFrame:
-    return read_table(spark, tables_dir, "readings", columns)
+    return _with_layout(spark, tables_dir, "readings", columns)
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,7 +44,7 @@ def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "daily_yield", DAILY_STORED)
+    return _with_layout(spark, tables_dir, "daily_yield", DAILY_STORED)
 
 
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +67,7 @@ def latest_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recent_samples(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
                    days: int = LOOKBACK_DAYS) -> DataFrame:
-    return rd.recent_samples(read_table(spark, tables_dir, "readings", READING_COLUMNS), as_of, days)
+    return rd.recent_samples(_readings(spark, tables_dir, READING_COLUMNS), as_of, days)
 
 
 def scan_samples_span(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2026, 6, 1),
@@ -237,11 +245,11 @@ def quarantined_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def append_new_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The readings an ingest run would append (the run itself is plans.ingest)."""
     return ingest.append_new_samples(_lines(spark, tables_dir),
-                                     read_table(spark, tables_dir, "readings", ("inverter_sn", "sn", "upload_time")))
+                                     _readings(spark, tables_dir, READING_KEY))
 
 
 def ingest_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    existing = read_table(spark, tables_dir, "readings", ("inverter_sn", "sn", "upload_time"))
+    existing = _readings(spark, tables_dir, READING_KEY)
     return ingest.outcome_counts(ingest.line_outcomes(_lines(spark, tables_dir), existing))
 
 

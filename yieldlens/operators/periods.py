@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yieldlens.functions.dates import day_after_year_earlier, first_of_month
+from yieldlens.operators.readings import with_day
 
 MIN_YEAR, MAX_YEAR = 2000, 2100
 
@@ -126,6 +127,19 @@ def assign_period_spans(day_energies: DataFrame, requests: DataFrame, as_of: dt.
             .select("inverter_sn", "day", "period_kind", "year", "month", "side", "energy_kwh"))
 
 
+def rows_on_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of a table with a ``day`` that is in ``days``.
+
+    On a month-partitioned table the join also matches the partition column, so Spark reads
+    only the months that hold a wanted day.
+    """
+    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
+    keys = ["day"]
+    if "month_start" in table.columns:
+        wanted, keys = wanted.withColumn("month_start", F.trunc("day", "month")), ["month_start", "day"]
+    return table.join(F.broadcast(wanted), keys, "left_semi")
+
+
 def readings_on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     """Readings whose local day is in ``days`` (a bounded table of dates).
 
@@ -133,9 +147,7 @@ def readings_on_days(readings: DataFrame, days: DataFrame) -> DataFrame:
     shuffles only the requested days instead of all history.  The reading key includes
     the time, so every copy of a key shares its day and deduplication stays exact.
     """
-    wanted = days.select("day").where(F.col("day").isNotNull()).distinct()
-    with_day = readings if "day" in readings.columns else readings.withColumn("day", F.to_date("upload_time"))
-    return with_day.join(F.broadcast(wanted), "day", "left_semi")
+    return rows_on_days(with_day(readings), days)
 
 
 def readings_in_month_spans(readings: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:

@@ -83,7 +83,7 @@ def recent_samples(readings: DataFrame, as_of: dt.date, days: int = 35) -> DataF
         out = readings.where(F.col("day") >= F.lit(start))
         if "month_start" in readings.columns:
             out = out.where(F.col("month_start") >= F.lit(start.replace(day=1)))
-        return out.select(*READING_COLUMNS)
+        return out.select(*[c for c in READING_COLUMNS if c in readings.columns])
     return readings.where(F.col("upload_time") >= _midnight(start))
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from yieldlens.functions.dates import first_of_month, prior_year_same_day
 from yieldlens.operators.energy import device_grid
-from yieldlens.operators.periods import month_periods
+from yieldlens.operators.periods import month_periods, rows_on_days
+from yieldlens.operators.readings import readings_between
 from yieldlens.operators.rollup import device_list
 
 
@@ -40,8 +41,7 @@ def period_days(periods: DataFrame) -> DataFrame:
 
 def _stored_on(stored: DataFrame, dates: DataFrame, date_col: str) -> DataFrame:
     """Stored energies restricted to the dates a series needs (broadcast semi join)."""
-    wanted = dates.select(F.col(date_col).alias("day")).where(F.col("day").isNotNull()).distinct()
-    return stored.join(F.broadcast(wanted), "day", "left_semi")
+    return rows_on_days(stored, dates.select(F.col(date_col).alias("day")))
 
 
 def fill_month_days(stored: DataFrame, requests: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def overlay_live_day(stored: DataFrame, readings_devices: DataFrame, daily_live:
     """For ``as_of``: stored energy, live energy, and the value shown (live wins,
     even when lower)."""
     devices = stored.select("inverter_sn").unionByName(device_list(readings_devices)).distinct()
-    stored_today = stored.where(F.col("day") == F.lit(as_of)).select(
+    stored_today = readings_between(stored, (as_of, as_of)).select(
         "inverter_sn", F.col("energy_kwh").alias("stored_kwh"))
     return (devices.join(stored_today, "inverter_sn", "left")
             .join(live_day_energy(daily_live, as_of), "inverter_sn", "left")
