@@ -77,7 +77,7 @@ def test_first_write_wins_and_rerun_appends_nothing(spark, scratch_dir):
         .first()["ac_power_w"] == 1500
     again = run_ingest(spark, lines, path, f"{scratch_dir}/quarantine").collect()
     assert sum(r["saved"] for r in again) == 0 and spark.read.parquet(path).count() == 2
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").where("reason = 'malformed'").count() == 2
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").where("reason = 'malformed'").count() == 1
 
 
 def test_outcomes_always_list_all_five(spark):

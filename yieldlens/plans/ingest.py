@@ -18,14 +18,20 @@ from yieldlens.operators.ingest import (OUTCOMES, append_new_samples, line_outco
                                         quarantined_payloads)
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_KEY
+from yieldlens.sources.tables import exists
 
 log = logging.getLogger(__name__)
 
 
 def write_quarantine(lines: DataFrame, path: str) -> None:
     """Append the lines that cannot become readings, with their reason, to the
-    quarantine table at ``path``."""
-    quarantined_payloads(lines).write.mode("append").parquet(path)
+    quarantine table at ``path``.  Lines already there are not added again."""
+    bad = quarantined_payloads(lines)
+    if exists(lines.sparkSession, path):
+        known = lines.sparkSession.read.parquet(path)
+        same = [bad[c].eqNullSafe(known[c]) for c in ("line", "received_at", "source_file")]
+        bad = bad.join(known, same, "left_anti")
+    bad.write.mode("append").parquet(path)
 
 
 def append_readings(spark: SparkSession, lines: DataFrame, readings_path: str) -> DataFrame:

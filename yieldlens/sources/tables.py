@@ -7,8 +7,6 @@ select only the columns a job needs so the scan's ReadSchema stays narrow.
 
 from __future__ import annotations
 
-
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -31,11 +29,13 @@ def read_parquet(spark: SparkSession, path: str,
     return df.select(*columns) if columns else df
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that file system takes it."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a table exists at ``path`` (any Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
-
-
