@@ -3,16 +3,20 @@
 The table is Parquet partitioned by ``month_start`` (first day of the row's month).
 Parquet has no MERGE, and a dynamic overwrite with only the fresh rows would delete the
 rest of every touched month, so each run reads the stored rows of the months it will
-rewrite, merges, materializes the result under the checkpoint folder (cutting lineage
-to the table being replaced), counts the actions, and only then overwrites exactly
-those months.  A rerun recomputes the same merge, so it is idempotent, and a failed
-run can simply be run again.
+rewrite, merges, saves the result as a snapshot beside the table, counts the actions,
+and only then overwrites exactly those months.
+
+An overwrite removes a month's folder before the new one takes its place.  A run that
+stops in between leaves its snapshot, and the next run first writes that snapshot's
+months again, so no stored day is lost.  A rerun recomputes the same merge, so it is
+idempotent.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +25,7 @@ from yieldlens.operators.merge import MERGED_COLUMNS, rollup_changes, upsert_dai
 from yieldlens.operators.readings import recent_samples
 from yieldlens.operators.rollup import daily_rollup
 from yieldlens.schemas import DAILY_SCHEMA
-from yieldlens.sources.tables import exists
+from yieldlens.sources.tables import exists, hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +37,48 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], DAILY_SCHEMA).withColumn("month_start", F.trunc("day", "month"))
 
 
-def write_daily_months(rows: DataFrame, path: str) -> None:
-    """Overwrite the months present in ``rows``; other months stay untouched.
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def save_snapshot(rows: DataFrame, path: str) -> str:
+    """Save the rows that are to replace months of the table at ``path``; returns where."""
+    snapshot = f"{_snapshots(path)}/{uuid.uuid4().hex}"
+    rows.write.parquet(snapshot)
+    return snapshot
+
+
+def replace_months(spark: SparkSession, snapshot: str, path: str) -> None:
+    """Overwrite the months of a snapshot made in this run, then remove the snapshot."""
+    _overwrite_months(spark.read.parquet(snapshot), path)
+    fs, jpath = hadoop_path(spark, snapshot)
+    fs.delete(jpath, True)
+
 
-    Rows are dealt out by ranges of day and inverter, so a large month is written by many
-    tasks.
+def finish_interrupted_write(spark: SparkSession, path: str) -> None:
+    """Write the months of complete snapshots that earlier runs left behind, oldest first.
+
+    Such a snapshot stays where it is, marked as replayed.
     """
+    fs, folder = hadoop_path(spark, _snapshots(path))
+    if not fs.exists(folder):
+        return
+    for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
+        snapshot = status.getPath().toString()
+        if exists(spark, f"{snapshot}/_SUCCESS") and not exists(spark, f"{snapshot}/_REPLAYED"):
+            log.warning("daily table %s: finishing an interrupted write", path)
+            _overwrite_months(spark.read.parquet(snapshot), path)
+            fs.createNewFile(hadoop_path(spark, f"{snapshot}/_REPLAYED")[1])
+
+
+def write_daily_months(rows: DataFrame, path: str) -> None:
+    """Overwrite the months present in ``rows``; other months stay untouched."""
+    replace_months(rows.sparkSession, save_snapshot(rows, path), path)
+
+
+def _overwrite_months(rows: DataFrame, path: str) -> None:
+    """Rows are dealt out by ranges of day and inverter, so a large month is written by many
+    tasks."""
     out = rows.select(*MERGED_COLUMNS, F.trunc("day", "month").alias("month_start"))
     (out.repartitionByRange("month_start", "day", "inverter_sn")
      .sortWithinPartitions("month_start", "day", "inverter_sn")
@@ -54,10 +94,9 @@ def import_daily_table(stored: DataFrame, path: str) -> None:
 
 def _merge_and_write(spark: SparkSession, stored: DataFrame, fresh: DataFrame, path: str,
                      run_ts: dt.datetime) -> DataFrame:
-    merged = upsert_daily(stored, fresh, run_ts).withColumn("month_start", F.trunc("day", "month"))
-    merged = merged.checkpoint(eager=True)
-    changes = rollup_changes(merged).checkpoint(eager=True)
-    write_daily_months(merged, path)
+    snapshot = save_snapshot(upsert_daily(stored, fresh, run_ts), path)
+    changes = rollup_changes(spark.read.parquet(snapshot)).checkpoint(eager=True)
+    replace_months(spark, snapshot, path)
     log.info("daily table %s: %s", path, {r["action"]: r["rows"] for r in changes.collect()})
     return changes
 
@@ -70,6 +109,7 @@ def refresh_daily(spark: SparkSession, readings: DataFrame, path: str, as_of: dt
     Only the months the lookback window reaches are read and rewritten.  A reading
     dated before the window never changes a stored day, however late it arrived.
     """
+    finish_interrupted_write(spark, path)
     start = as_of - dt.timedelta(days=days)
     first_month = start.replace(day=1)
     fresh = daily_rollup(recent_samples(readings, as_of, days))
@@ -80,5 +120,6 @@ def refresh_daily(spark: SparkSession, readings: DataFrame, path: str, as_of: dt
 def backfill_daily(spark: SparkSession, readings: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
     """Recompute every day from all readings and merge into the table at ``path``,
     creating it when missing; nothing stored is deleted.  Returns change counts."""
+    finish_interrupted_write(spark, path)
     stored = read_daily_table(spark, path).drop("month_start")
     return _merge_and_write(spark, stored, daily_rollup(readings), path, run_ts)

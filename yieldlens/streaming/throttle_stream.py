@@ -4,17 +4,18 @@ Both keep per-client state of recent failure times and decide a client's attempt
 (ts, attempt_id) order within a micro-batch; across batches attempts are assumed to
 arrive in order per client.  Clients are independent: one client's skewed clock or
 late attempt affects only that client, which is why neither stream uses a global
-event-time watermark on ``ts``.  Repeated attempt rows (copies of one logged attempt)
-are dropped against a watermark on *arrival* time (the micro-batch time), and a
-client's state expires once that watermark passes one window after the client's last
-arrival; the state then holds only failures that have already expired, so dropping it
-changes no decision.  The arrival watermark advances only with data, so a run over
-available files ends as soon as they are processed.
+event-time watermark on ``ts``.  Time is instead the log's own: when the file holding an
+attempt was written.  It does not depend on when the stream runs, so a backlog after a long
+stop is decided as it would have been without the stop.  Repeated attempt rows (copies of one
+logged attempt) are dropped when they land within ``repeat_horizon`` of the first, and a
+client's state expires once nothing has landed for it for that horizon and one window.  An
+attempt that lands later than that after its client's last one finds no earlier failures.
 """
 
 from __future__ import annotations
 
 import sys
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,11 +38,14 @@ FAILURES_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean,
 STATE_SCHEMA = "failures array<bigint>"
 
 
-def arrivals(attempts: DataFrame, repeat_horizon: str = "1 hour") -> DataFrame:
-    """Attempts with repeated rows dropped (within ``repeat_horizon`` of arrival) and
-    the attempt time in microseconds."""
-    return (attempts.select("attempt_id", "client", "ts", "ok")
-            .withColumn("_arrival", F.current_timestamp())
+REPEAT_HORIZON = "7 days"
+
+
+def arrivals(attempts: DataFrame, repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
+    """Attempts of a stream of files, with repeated rows dropped (landed within
+    ``repeat_horizon``) and the attempt time in microseconds."""
+    return (attempts.select("attempt_id", "client", "ts", "ok",
+                            F.col("_metadata.file_modification_time").alias("_arrival"))
             .withWatermark("_arrival", repeat_horizon)
             .dropDuplicatesWithinWatermark(["attempt_id"])
             .withColumn("_t", F.unix_micros("ts")))
@@ -108,8 +112,7 @@ def _trailing(window_seconds: int, limit: int):
         failures.sort()
         counts = []
         for t in pdf["_t"]:
-            lo = t - window_us
-            counts.append(sum(1 for f in failures if lo < f <= t))
+            counts.append(bisect_right(failures, t) - bisect_right(failures, t - window_us))
         newest = int(pdf["_t"].max())
         state.update(([f for f in failures if f > newest - window_us],))
         _expire_after(state, pdf, window_seconds)
@@ -121,7 +124,7 @@ def _trailing(window_seconds: int, limit: int):
 
 
 def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5,
-                    repeat_horizon: str = "1 hour") -> DataFrame:
+                    repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
     """Limiter decisions (blocked, failed, ok) for a stream of sign-in attempts."""
     return arrivals(attempts, repeat_horizon).groupBy("client").applyInPandasWithState(
         _limiter(window_seconds, limit), DECISION_SCHEMA, STATE_SCHEMA, "append",
@@ -129,7 +132,7 @@ def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int =
 
 
 def trailing_failures_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5,
-                             repeat_horizon: str = "1 hour") -> DataFrame:
+                             repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
     """Each attempt's failures in the client's trailing window and the limit flag."""
     return arrivals(attempts, repeat_horizon).groupBy("client").applyInPandasWithState(
         _trailing(window_seconds, limit), FAILURES_SCHEMA, STATE_SCHEMA, "append",
