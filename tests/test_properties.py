@@ -59,7 +59,7 @@ def test_exported_reports_keep_null_members(spark, scratch_dir):
     daily = rollup.daily_rollup(r)
     req = rows.requests(spark, [("month", 2026, 6)])
     as_of = dt.date(2026, 6, 10)
-    out = export.month_reports(series.month_series(stored, r, daily, req, as_of),
+    out = export.month_reports(series.month_days(stored, r, daily, req, as_of),
                                reports.month_summary(r, daily, req, as_of), as_of)
     export.write_month_reports(out, f"{scratch_dir}/reports")
     lines = spark.read.text(f"{scratch_dir}/reports").collect()

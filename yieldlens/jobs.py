@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from yieldlens.operators import (attempts, energy, export, health, ingest, merge, periods, readings as rd,
-                                 reports, rollup, series, sketches)
+                                 reports, rollup, series, sketches, trends)
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import read_table
 
@@ -189,6 +189,46 @@ def year_summary(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -
     return reports.year_summary(r, daily, requests, as_of)
 
 
+def installation_month_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The month report with all inverters taken as one installation; every requested month
+    has a row, also before the first reading."""
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    live = rollup.daily_rollup(rd.readings_between(r, (as_of, as_of)), ())
+    daily = rollup.daily_rollup(periods.readings_in_month_spans(r, requests, as_of), ())
+    return export.month_reports(series.month_days(_stored(spark, tables_dir), r, live, requests, as_of, ()),
+                                reports.month_summary(r, daily, requests, as_of, ()), as_of, ())
+
+
+def installation_year_reports(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """The year report with all inverters taken as one installation."""
+    r, requests = _readings(spark, tables_dir), _requests(spark, tables_dir)
+    daily = rollup.daily_rollup(periods.readings_in_year_spans(r, requests, as_of), ())
+    return reports.year_summary(r, daily, requests, as_of, ())
+
+
+# Trends -------------------------------------------------------------------------------
+
+COUNTERS = (*ROLLUP_INPUT, "yield_total_kwh")
+
+
+def peer_performance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.peer_performance_by_month(
+        _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
+
+
+def lifetime_energy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.lifetime_energy_trend(_daily(spark, tables_dir))
+
+
+def self_consumption_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.self_consumption_by_month(
+        _readings(spark, tables_dir, (*COUNTERS, "feedin_energy", "consume_energy")))
+
+
+def outage_energy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.outage_energy(_readings(spark, tables_dir, COUNTERS))
+
+
 # Stored series ------------------------------------------------------------------------
 
 def fill_month_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,6 +392,6 @@ def export_month_reports(spark: SparkSession, tables_dir: str, as_of: dt.date =
     r = _readings(spark, tables_dir)
     requests = _requests(spark, tables_dir)
     stored = _stored(spark, tables_dir)
-    return export.month_reports(series.month_series(stored, r, _live_rollup(r, as_of), requests, as_of),
+    return export.month_reports(series.month_days(stored, r, _live_rollup(r, as_of), requests, as_of),
                                 reports.month_summary(r, _span_rollup(r, requests, as_of), requests, as_of),
                                 as_of)

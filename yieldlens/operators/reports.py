@@ -101,12 +101,13 @@ def worst_yoy_devices(headline: DataFrame, k: int = 10) -> DataFrame:
                       "month_to_date_kwh", "month_to_date_last_year_kwh")
 
 
-def _span_sums(daily: DataFrame, spans: DataFrame, id_cols: list[str], as_of: dt.date) -> DataFrame:
-    """Per inverter and period: both span sums, the best day and as_of's energy, from
+def _span_sums(daily: DataFrame, spans: DataFrame, id_cols: list[str], as_of: dt.date,
+               keys: tuple[str, ...]) -> DataFrame:
+    """Per inverter (``keys``) and period: both span sums, the best day and as_of's energy, from
     one broadcast join of device-days with the bounded span-day table."""
     tagged = daily.join(F.broadcast(span_days(spans, id_cols)), "day")
     this_side = F.col("side") == "this"
-    return (tagged.groupBy("inverter_sn", *id_cols)
+    return (tagged.groupBy(*keys, *id_cols)
             .agg(F.sum(F.when(this_side, F.col("energy_kwh"))).alias("_this"),
                  F.sum(F.when(F.col("side") == "last_year", F.col("energy_kwh"))).alias("_last"),
                  F.max(F.when(this_side, F.col("energy_kwh"))).alias("_best"),
@@ -115,23 +116,25 @@ def _span_sums(daily: DataFrame, spans: DataFrame, id_cols: list[str], as_of: dt
 
 
 def month_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame,
-                  as_of: dt.date) -> DataFrame:
+                  as_of: dt.date, keys: tuple[str, ...] = DEVICE) -> DataFrame:
     """Per inverter and valid requested month: totals against last year, delta, best
     day, and the live power and today figures for the current month only.
 
     Rows: every inverter in the readings times every period.  as_of lies in the
-    current month's span, so its energy comes from the same span aggregate.
+    current month's span, so its energy comes from the same span aggregate.  With
+    ``keys=()`` (``daily`` rolled up with the same keys) there is one row per period, even
+    without readings.
     """
     spans = month_spans(month_periods(requests), as_of)
-    sums = _span_sums(daily, spans, ["year", "month"], as_of)
+    sums = _span_sums(daily, spans, ["year", "month"], as_of, keys)
     # One row per inverter in the readings, already carrying its current power.
-    grid = device_grid(current_power(readings),
+    grid = device_grid(current_power(readings, keys),
                        spans.select("year", "month", F.col("is_current").alias("is_current_month")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
     current = F.col("is_current_month")
-    return (grid.join(sums, ["inverter_sn", "year", "month"], "left")
-            .select("inverter_sn", "year", "month", "is_current_month",
+    return (grid.join(sums, [*keys, "year", "month"], "left")
+            .select(*keys, "year", "month", "is_current_month",
                     this.alias("total_kwh"), last.alias("total_last_year_kwh"),
                     delta_pct(this, last).alias("delta_pct"),
                     F.col("_best").cast("double").alias("best_day_kwh"),
@@ -140,15 +143,16 @@ def month_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame,
                     .alias("today_kwh")))
 
 
-def year_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame, as_of: dt.date) -> DataFrame:
+def year_summary(readings: DataFrame, daily: DataFrame, requests: DataFrame, as_of: dt.date,
+                 keys: tuple[str, ...] = DEVICE) -> DataFrame:
     """Per inverter and valid requested year: year to date (current year) or whole
-    year against the same span of the prior year."""
+    year against the same span of the prior year.  ``keys`` as in ``month_summary``."""
     spans = year_spans(year_periods(requests), as_of)
-    sums = _span_sums(daily, spans, ["year"], as_of)
-    grid = device_grid(device_list(readings),
+    sums = _span_sums(daily, spans, ["year"], as_of, keys)
+    grid = device_grid(device_list(readings, keys=keys),
                        spans.select("year", F.col("is_current").alias("is_current_year")))
     this = F.coalesce(F.col("_this"), F.lit(0)).cast("double")
     last = F.coalesce(F.col("_last"), F.lit(0)).cast("double")
-    return (grid.join(sums, ["inverter_sn", "year"], "left")
-            .select("inverter_sn", "year", "is_current_year", this.alias("ytd_kwh"),
+    return (grid.join(sums, [*keys, "year"], "left")
+            .select(*keys, "year", "is_current_year", this.alias("ytd_kwh"),
                     last.alias("ytd_last_year_kwh"), delta_pct(this, last).alias("delta_pct")))

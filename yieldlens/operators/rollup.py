@@ -73,13 +73,14 @@ def day_energy(readings: DataFrame, day: dt.date, keys: tuple[str, ...] = DEVICE
 def newest_reading_struct() -> F.Column:
     """Ordering struct whose maximum is a device's newest reading.
 
-    Largest ``(upload_time, sn)`` first; among rows repeating that key, the row received
+    Largest ``(upload_time, sn)`` first, then the inverter's serial; among rows repeating that key, the row received
     first (smallest ``received_at``, then smallest counter and power, NULLs last).  The
     last field carries the power of the chosen row.
     """
     return F.struct(
         F.col("upload_time").alias("upload_time"),
         F.col("sn").alias("sn"),
+        F.col("inverter_sn").alias("inverter_sn"),
         (-F.unix_micros("received_at")).alias("neg_received"),
         F.col("yield_today_kwh").isNotNull().alias("y_present"),
         (-F.col("yield_today_kwh")).alias("neg_y"),
