@@ -182,7 +182,11 @@ def project_samples(lines: DataFrame) -> DataFrame:
 
 def quarantined_payloads(lines: DataFrame) -> DataFrame:
     """Lines that cannot become readings: malformed, or ok but rejected by typing."""
-    typed = typed_lines(lines)
+    return quarantined(typed_lines(lines))
+
+
+def quarantined(typed: DataFrame) -> DataFrame:
+    """``quarantined_payloads`` of lines that are typed already."""
     reason = F.when(F.col("status") == "malformed", F.lit("malformed")).otherwise(F.col("reject_reason"))
     return (typed.where((F.col("status") == "malformed")
                         | ((F.col("status") == "ok") & F.col("reject_reason").isNotNull()))
@@ -208,6 +212,10 @@ def _accepted() -> Column:
     return (F.col("status") == "ok") & F.col("reject_reason").isNull()
 
 
+def _key_salt() -> Column:
+    return F.xxhash64(*READING_KEY)
+
+
 def rank_lines(typed: DataFrame) -> DataFrame:
     """Number accepted lines per reading key in arrival order (received_at, then line
     text, then source file) in one window over all lines.
@@ -215,7 +223,7 @@ def rank_lines(typed: DataFrame) -> DataFrame:
     Lines that are not accepted get a salt from their own content, so they spread
     over many window partitions instead of piling into the NULL-key group.
     """
-    salt = F.when(_accepted(), F.lit(0)).otherwise(F.xxhash64("line", "received_at", "source_file"))
+    salt = F.when(_accepted(), _key_salt()).otherwise(F.xxhash64("line", "received_at", "source_file"))
     w = Window.partitionBy(*READING_KEY, "_salt").orderBy("received_at", "line", "source_file")
     return typed.withColumn("_salt", salt).withColumn("_arrival", F.row_number().over(w))
 
@@ -237,20 +245,25 @@ def append_new_samples(lines: DataFrame, existing: DataFrame) -> DataFrame:
 
 
 def line_outcomes(lines: DataFrame, existing: DataFrame) -> DataFrame:
-    """Every line with its ingest outcome: saved, duplicate, empty, failed or rejected.
+    """Every line with its ingest outcome: saved, duplicate, empty, failed or rejected."""
+    return typed_outcomes(typed_lines(lines), existing)
+
+
+def typed_outcomes(typed: DataFrame, existing: DataFrame) -> DataFrame:
+    """``line_outcomes`` of lines that are typed already.
 
-    Lines are typed and ranked once; the saved keys derive from the same ranked rows,
-    so the join back reuses that shuffle instead of typing the lines again.
+    Stored keys carry the same salt as accepted lines.  The join then works on the ranked
+    rows where they are, and lines without a key stay spread over all partitions.
     """
-    ranked = rank_lines(typed_lines(lines))
-    saved_keys = (new_readings(ranked, existing).select(*READING_KEY)
-                  .withColumn("_new", F.lit(True)))
+    ranked = rank_lines(typed)
+    stored = (stored_keys(existing, typed.where(_accepted())).select(*READING_KEY, _key_salt().alias("_salt"))
+              .distinct().withColumn("_stored", F.lit(True)))
     outcome = (F.when(F.col("status").isin("malformed", "api_error"), F.lit("failed"))
                .when(F.col("status") == "empty", F.lit("empty"))
                .when(F.col("reject_reason").isNotNull(), F.lit("rejected"))
-               .when((F.col("_arrival") == 1) & F.col("_new"), F.lit("saved"))
+               .when((F.col("_arrival") == 1) & F.col("_stored").isNull(), F.lit("saved"))
                .otherwise(F.lit("duplicate")))
-    return (ranked.join(saved_keys, list(READING_KEY), "left")
+    return (ranked.join(stored, [*READING_KEY, "_salt"], "left")
             .select("line", "received_at", "source_file", outcome.alias("outcome")))
 
 

@@ -16,16 +16,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yieldlens.operators.merge import MERGED_COLUMNS, rollup_changes, upsert_daily
-from yieldlens.operators.readings import recent_samples
+from yieldlens.operators.periods import rows_on_days
+from yieldlens.operators.readings import recent_samples, with_day
 from yieldlens.operators.rollup import daily_rollup
+from yieldlens.plans.journal import drop_entry, mark_applied, open_entries, save_entry
 from yieldlens.schemas import DAILY_SCHEMA
-from yieldlens.sources.tables import exists, hadoop_path
+from yieldlens.sources.tables import exists
 
 log = logging.getLogger(__name__)
 
@@ -37,38 +38,26 @@ def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame([], DAILY_SCHEMA).withColumn("month_start", F.trunc("day", "month"))
 
 
-def _snapshots(path: str) -> str:
-    return f"{path.rstrip('/')}_snapshots"
+SNAPSHOTS = "snapshots"
 
 
 def save_snapshot(rows: DataFrame, path: str) -> str:
     """Save the rows that are to replace months of the table at ``path``; returns where."""
-    snapshot = f"{_snapshots(path)}/{uuid.uuid4().hex}"
-    rows.write.parquet(snapshot)
-    return snapshot
+    return save_entry(rows, path, SNAPSHOTS)
 
 
 def replace_months(spark: SparkSession, snapshot: str, path: str) -> None:
     """Overwrite the months of a snapshot made in this run, then remove the snapshot."""
     _overwrite_months(spark.read.parquet(snapshot), path)
-    fs, jpath = hadoop_path(spark, snapshot)
-    fs.delete(jpath, True)
+    drop_entry(spark, snapshot)
 
 
 def finish_interrupted_write(spark: SparkSession, path: str) -> None:
-    """Write the months of complete snapshots that earlier runs left behind, oldest first.
-
-    Such a snapshot stays where it is, marked as replayed.
-    """
-    fs, folder = hadoop_path(spark, _snapshots(path))
-    if not fs.exists(folder):
-        return
-    for status in sorted(fs.listStatus(folder), key=lambda s: s.getModificationTime()):
-        snapshot = status.getPath().toString()
-        if exists(spark, f"{snapshot}/_SUCCESS") and not exists(spark, f"{snapshot}/_REPLAYED"):
-            log.warning("daily table %s: finishing an interrupted write", path)
-            _overwrite_months(spark.read.parquet(snapshot), path)
-            fs.createNewFile(hadoop_path(spark, f"{snapshot}/_REPLAYED")[1])
+    """Write the months of complete snapshots that earlier runs left behind, oldest first."""
+    for snapshot in open_entries(spark, path, SNAPSHOTS):
+        log.warning("daily table %s: finishing an interrupted write", path)
+        _overwrite_months(spark.read.parquet(snapshot), path)
+        mark_applied(spark, snapshot)
 
 
 def write_daily_months(rows: DataFrame, path: str) -> None:
@@ -123,3 +112,20 @@ def backfill_daily(spark: SparkSession, readings: DataFrame, path: str, run_ts:
     finish_interrupted_write(spark, path)
     stored = read_daily_table(spark, path).drop("month_start")
     return _merge_and_write(spark, stored, daily_rollup(readings), path, run_ts)
+
+
+def merge_days(spark: SparkSession, readings: DataFrame, touched: DataFrame, path: str, run_ts: dt.datetime) -> DataFrame:
+    """Recompute single inverter-days from readings and merge them into the table at ``path``.
+
+    ``touched`` names them by ``inverter_sn`` and ``day``.  Only their months are read and
+    written.  Returns the merged rows of these days, each with its action.
+    """
+    finish_interrupted_write(spark, path)
+    touched = touched.select("inverter_sn", "day").distinct().checkpoint()
+    months = F.broadcast(touched.select(F.trunc("day", "month").alias("month_start")).distinct())
+    fresh = daily_rollup(rows_on_days(with_day(readings), touched).join(touched, ["inverter_sn", "day"], "left_semi"))
+    stored = read_daily_table(spark, path).join(months, "month_start", "left_semi").drop("month_start")
+    snapshot = save_snapshot(upsert_daily(stored, fresh, run_ts), path)
+    merged = spark.read.parquet(snapshot).join(touched, ["inverter_sn", "day"], "left_semi").checkpoint()
+    replace_months(spark, snapshot, path)
+    return merged

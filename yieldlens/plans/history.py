@@ -8,10 +8,14 @@ so report scans filter on ``day``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.operators.readings import local_day
+from yieldlens.operators.readings import dedup_readings, local_day
+from yieldlens.plans.journal import drop_entry, mark_applied, open_entries, save_entry
 from yieldlens.schemas import READING_COLUMNS
 
 
@@ -40,3 +44,27 @@ def append_history(readings: DataFrame, path: str) -> None:
     """Append new readings to the history table, in its partitioned layout."""
     (with_partition_columns(readings).write.mode("append")
      .partitionBy("month_start").parquet(path))
+
+
+def compact_history(spark: SparkSession, path: str, months: list[dt.date] | None = None) -> None:
+    """Rewrite months of the history (all by default) into few files, one row per reading.
+
+    Many small appends leave many small files.  Of rows that repeat a reading's key, the one
+    received first stays, whole.  ``months`` are first days of months; others stay untouched.
+
+    The new rows are saved beside the table before any month is replaced.  What a stopped run
+    left there is merged with the table's rows first, so readings appended since are kept too.
+    Run it while nothing appends to the same months.
+    """
+    left = open_entries(spark, path, "compaction")
+    table = spark.read.parquet(path)
+    saved = [spark.read.parquet(entry) for entry in left]
+    if months is not None:
+        unfinished = {r["month_start"] for rows in saved for r in rows.select("month_start").distinct().collect()}
+        table = table.where(F.col("month_start").isin(sorted({*months, *unfinished})))
+    rows = reduce(DataFrame.unionByName, saved, table.select(*READING_COLUMNS, "day", "month_start"))
+    entry = save_entry(with_partition_columns(dedup_readings(rows, READING_COLUMNS)), path, "compaction")
+    write_history(spark.read.parquet(entry), path)
+    drop_entry(spark, entry)
+    for entry in left:
+        mark_applied(spark, entry)

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldlens.operators.ingest import OUTCOMES, line_outcomes, new_readings, quarantined_payloads, \
-    rank_accepted, stored_keys, typed_lines
+from yieldlens.operators.ingest import (OUTCOMES, new_readings, quarantined, rank_accepted, stored_keys, typed_lines,
+                                        typed_outcomes)
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import exists
@@ -30,13 +30,13 @@ def ingest_batch(batch: DataFrame, batch_id: int, readings_path: str, log_path:
     spark = batch.sparkSession
     log = _batch_dir(f"{log_path}/new_readings", batch_id)
     if not exists(spark, f"{log}/_SUCCESS"):
-        lines = batch.checkpoint(eager=True)
+        typed = typed_lines(batch).checkpoint(eager=True)
         existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
-        (line_outcomes(lines, existing).groupBy("outcome").count()
+        (typed_outcomes(typed, existing).groupBy("outcome").count()
          .write.mode("overwrite").parquet(_batch_dir(f"{log_path}/outcomes", batch_id)))
-        (quarantined_payloads(lines).write.mode("overwrite")
+        (quarantined(typed).write.mode("overwrite")
          .parquet(_batch_dir(f"{log_path}/quarantine", batch_id)))
-        new_readings(rank_accepted(typed_lines(lines)), existing).write.mode("overwrite").parquet(log)
+        new_readings(rank_accepted(typed), existing).write.mode("overwrite").parquet(log)
     logged = spark.read.parquet(log)
     stored = stored_keys(spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start"), logged)
     pending = logged.join(stored, list(READING_KEY), "left_anti")
