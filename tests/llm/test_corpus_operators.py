@@ -283,3 +283,15 @@ def test_language_of_held_out_pages(spark, data_root):
     assert language_id.identify_languages(odd, model).count() == 3
     nothing = language_id.train_letter_model(rows.limit(0))
     assert language_id.identify_languages(odd, nothing).where("lang is null").count() == 3
+
+
+def test_parities_never_overstate_how_far_two_sets_are_apart():
+    rng = np.random.default_rng(5)
+    for size in (1, 3, 40, 700, 5000):
+        pool = np.unique(rng.integers(0, 1 << 63, 2 * size, dtype=np.uint64))
+        for kept in (size, size - size // 10, size // 2):
+            one, other = np.sort(pool[:size]), np.sort(np.r_[pool[:kept], pool[size:size + size // 5]])
+            if other.size:
+                total, apart = ngram_join.least_difference(ngram_join._parities(one), ngram_join._parities(other))
+                true = np.setxor1d(one, other).size
+                assert total == one.size + other.size and 0.6 * true <= apart <= true

@@ -29,15 +29,6 @@ def _settled(edges: DataFrame) -> DataFrame:
     return edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
-def partial_roots(links: DataFrame) -> DataFrame:
-    """``node`` and a smaller node ``root`` connected with it, after one step of rewiring.
-
-    Nodes with equal roots are connected, but connected nodes may still have different
-    roots.
-    """
-    return _settled(_small_star(_large_star(links.select("a", "b"))))
-
-
 def component_roots(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is connected with, for every linked node.
 

@@ -8,7 +8,8 @@ share a prefix shingle short.  Candidates must also pass three cheap bounds:
 
 * length: the smaller set has at least 0.8 times the size of the larger;
 * position: what can still follow the shared shingle suffices for the overlap;
-* suffix: counts of shingles per hash cell bound the symmetric difference from below.
+* suffix: hash cells that hold an odd number of shingles in one set and an even number in
+  the other bound the symmetric difference from below.
 
 Survivors are verified on the full sets, once per pair.  Shingles are compared by 64-bit
 hashes.
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
 
-from yieldlens.llm.components import component_roots, partial_roots
+from yieldlens.llm.components import component_roots
 from yieldlens.llm.shared_tables import stored
 from yieldlens.llm.text_arrays import FOLDED_CODES, IS_SPACE, mixed, span_hashes, spans_between, text_slices, windows
 
@@ -38,7 +39,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WIDTH = 5
 PERCENT = 80
 FREQUENCY_BUCKETS = 1 << 18
-CELLS = 32
 STAR_ROUNDS = 1
 REMEMBERED = 1 << 20
 BROADCAST_ROWS = 1 << 21
@@ -88,9 +88,27 @@ def class_key(own: np.ndarray) -> int:
     return int(mixed(np.add.reduce(mixed(own), keepdims=True) + np.uint64(own.size))[0].view(np.int64))
 
 
-def _cell_counts(own: np.ndarray) -> bytes:
-    cells = np.bincount((own >> np.uint64(40)).astype(np.int64) % CELLS, minlength=CELLS)
-    return cells.astype(np.int32).tobytes()
+def _parities(own: np.ndarray) -> bytes:
+    """The size of a set, then a bit per hash cell: whether it holds an odd number of shingles.
+
+    There are at least two cells for each shingle, and always a power of two of them.
+    """
+    cells = max(64, 1 << (2 * own.size - 1).bit_length())
+    odd = np.bincount(((own >> np.uint64(20)) & np.uint64(cells - 1)).astype(np.int64), minlength=cells) & 1
+    return np.int64(own.size).tobytes() + np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, other: bytes) -> tuple[int, int]:
+    """The sizes of two sets added up, and a number their symmetric difference cannot be below.
+
+    Each cell whose parity differs holds a shingle that only one set has.  The longer row of
+    bits is folded to the length of the shorter.
+    """
+    size = int(np.frombuffer(one, np.int64, 1)[0] + np.frombuffer(other, np.int64, 1)[0])
+    x, y = sorted((np.frombuffer(v, np.uint8, offset=8) for v in (one, other)), key=len)
+    while y.size > x.size:
+        y = y[:y.size // 2] ^ y[y.size // 2:]
+    return size, int(np.bitwise_count(x ^ y).sum())
 
 
 def _profiles(width: int, percent: int, frequencies):
@@ -115,7 +133,7 @@ def _profiles(width: int, percent: int, frequencies):
                     known.clear()
                 known.add(key)
                 rarest = np.lexsort((own, counts[_bucket(own, counts.size)]))
-                cells.append(_cell_counts(own))
+                cells.append(_parities(own))
                 prefixes.append(own[rarest[:own.size - -(-own.size * percent // 100) + 1]].view(np.int64))
             yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(classes, pa.int64()),
                                    pa.array(prefixes, pa.list_(pa.int64())), pa.array(cells, pa.binary())],
@@ -147,16 +165,14 @@ def _verified(percent: int):
 
 
 def _close_cells(percent: int):
-    """Keep the pairs whose counts per cell allow the similarity (the suffix filter)."""
+    """Keep the pairs whose parities per cell allow the similarity (the suffix filter)."""
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, CELLS).astype(np.int64)
-                    for c in ("cells_a", "cells_b"))
-            apart = np.abs(x - y).sum(axis=1)
-            near = (100 + percent) * apart <= (100 - percent) * (x.sum(axis=1) + y.sum(axis=1))
-            yield batch.select(["a", "b"]).filter(pa.array(near))
+            near = []
+            for one, other in zip(batch.column("cells_a"), batch.column("cells_b")):
+                size, apart = least_difference(one.as_py(), other.as_py())
+                near.append((100 + percent) * apart <= (100 - percent) * size)
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
     return run
 
 
@@ -280,7 +296,7 @@ def near_copy_components(documents: DataFrame, id_column: str = "doc_id", text_c
         found = _check_pairs(pairs, texts, profiles, width, percent)
         checked = found if checked is None else checked.unionByName(found)
         links = checked.where("linked")
-        roots = partial_roots(links).checkpoint() if turn < STAR_ROUNDS else component_roots(links)
+        roots = component_roots(links)
 
     rooted = _rooted(profiles.select("id", "n", "class"), roots)
     least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
