@@ -223,6 +223,18 @@ def test_masking_replaces_only_the_findings(spark):
         "mail [EMAIL] or [IP] now", "iban [IBAN].", "ssn [SSN]", "order 078-05-1120", None]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
+                "DE89 3704 0044 0532 0130 00", "PL61 1090 1014 0000 0712 1981 2874"]
+    texts = [f"{before}{account}{after}" for account in accounts
+             for before in ("to ", "é AT12 ") for after in (" BIC CAIX", " EUR 500", " 500", ".", f" {accounts[0]}")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in pii.find_personal_data(frame).collect():
+        found = [texts[row.doc_id][f.start:f.end] for f in row.findings if f.kind == "iban"]
+        assert found == [accounts[row.doc_id // 10]] + accounts[:1] * (row.doc_id % 5 == 4)
+    assert not any(a[:10] in r.text for r in pii.redact(frame).collect() for a in accounts)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def record(name, kind, day, digest, headers, url="http://www.a.org/x/?b=1&a=2#top"):
         return name, kind, url, day, digest, headers

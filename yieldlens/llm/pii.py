@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, functions as F
 
 class Kind(NamedTuple):
     """A kind of personal data: its pattern, a check in SQL on a match ``m``, the score of a
-    confirmed match, and words nearby that make it likelier."""
+    confirmed match, and words nearby that make it likelier.
+
+    With a ``step``, the match is the pattern's first group, and the pattern itself takes only
+    so many characters: a match that fails its check hides none that starts inside it."""
 
     pattern: str
     check: str
     score: float
     context: str
+    step: int = 0
 
 
 DIGITS = "regexp_replace(m, '[^0-9]', '')"
@@ -30,6 +34,18 @@ ACCOUNT = "replace(m, ' ', '')"
 MOD_97 = (f"aggregate(split(substr({ACCOUNT}, 5) || substr({ACCOUNT}, 1, 4), ''), 0L, (r, c) -> "
           "if(c = '', r, if(c between '0' and '9', r * 10 + int(c), r * 100 + ascii(c) - 55) % 97)) = 1")
 
+# How many characters an account number has in each country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNTS = "|".join(
+    rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{length // 4 - 1}}}"
+    + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "") for length, codes in ACCOUNT_LENGTHS.items())
+
 # The patterns are written so that the matcher never tries a run of characters twice: a
 # repetition keeps what it took, and a match starts where a run or the last match ends.
 # Kinds are in the order in which results list them; those after ``phone`` count only with a
@@ -43,8 +59,8 @@ KINDS = {
     "card": Kind(r"[0-9](?:[\x20-]?[0-9])++", f"length({DIGITS}) between 16 and 19 and {LUHN}",
                  0.8, "card|visa|credit|karte|carte|tarjeta"),
     "phone": Kind(r"\+[0-9][\x20().0-9-]+[0-9]", f"length({DIGITS}) between 8 and 15", 0.7, "phone|call|tel|mobile|fax"),
-    "iban": Kind(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:\x20?[A-Z0-9]{1,3})?+\b",
-                 f"length({ACCOUNT}) between 15 and 34 and {MOD_97}", 0.9, "iban|bank|account|konto"),
+    "iban": Kind(rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{ACCOUNTS})\b))[A-Z0-9]{{4}}", MOD_97, 0.9,
+                 "iban|bank|account|konto", step=4),
     "ssn": Kind(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
                 "not m rlike '^(000|666|9)|-00-|-0000$'", 0.3, "ssn|social security"),
 }
@@ -59,7 +75,8 @@ NO_SPANS = "cast(array() as array<struct<kind: string, start: bigint, end: bigin
 
 def _places(name: str) -> str:
     """Where the matches of a kind start, from the stretches before them."""
-    lengths = f"zip_with(slice(_{name}_gaps, 1, size(_{name})), _{name}, (g, m) -> struct(length(g) as g, length(m) as m))"
+    taken = KINDS[name].step or "length(m)"
+    lengths = f"zip_with(slice(_{name}_gaps, 1, size(_{name})), _{name}, (g, m) -> struct(length(g) as g, {taken} as m))"
     return (f"aggregate({lengths}, struct(0 as at, cast(array() as array<int>) as starts), "
             "(a, x) -> struct(a.at + x.g + x.m as at, concat(a.starts, array(a.at + x.g)) as starts), a -> a.starts)")
 
@@ -81,7 +98,7 @@ def _spans(name: str) -> str:
 
 def _with_findings(rows: DataFrame) -> DataFrame:
     """Add ``findings`` to rows with a column ``text``."""
-    rows = rows.withColumns({f"_{name}": F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))
+    rows = rows.withColumns({f"_{name}": F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(int(kind.step > 0)))
                              for name, kind in KINDS.items()})
     rows = rows.withColumns({f"_{name}_gaps": F.when(F.size(f"_{name}") > 0, F.split("text", kind.pattern, -1))
                              for name, kind in KINDS.items()})
