@@ -191,6 +191,13 @@ def test_secrets_under_layers_map_back(documents):
     assert secret_scan.find_secrets(documents).count() == documents.count()
 
 
+def test_secrets_with_only_a_part_escaped():
+    for text, secret in (('{"password": "\\u0068\\u0075nter2secret"}', 'password": "\\u0068\\u0075nter2secret'),
+                         ("a token = %61%62cdefgh12 b", "token = %61%62cdefgh12"),
+                         ("caf%E9 %74oken : abcdefgh%252541 b", "%74oken : abcdefgh%252541")):
+        assert [text[start:end] for start, _, end, plain in secret_scan.scan(text) if not plain] == [secret]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) * (1 + i % 2) - 9 * (int(c) * (1 + i % 2) > 9) for i, c in enumerate(digits[::-1])) % 10 == 0
 

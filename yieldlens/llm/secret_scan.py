@@ -1,8 +1,9 @@
 """Find credentials in texts, also under layers of encoding.
 
-Every text is searched as it stands.  Stretches that look encoded (URL escapes, Unicode
-escapes, base64, and compressed data inside base64) are decoded and put on a worklist; each
-decoded layer is searched and unwrapped in turn, until no new layer appears.  Layers already
+Every text is searched as it stands.  Then its URL escapes, its Unicode escapes and each
+stretch of base64, with compressed data inside, are decoded; each decoded layer is searched
+and unwrapped in turn, until no new layer appears.  Escapes are decoded in their whole text,
+as a credential's name and its value need not be written the same way.  Layers already
 seen are skipped, so data that decodes to itself ends.  Findings are given as positions in
 the original text.
 """
@@ -16,6 +17,7 @@ import sys
 import zlib
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, functions as F
@@ -28,9 +30,9 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-WORD = re.compile(r"[^\s<>]+")
-URL_ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
-UNICODE_ESCAPES = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
+# An escape whose own sign is escaped, however often, is decoded in one step.
+URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
+UNICODE_ESCAPE = re.compile(r"\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 MAX_INFLATED = 1 << 26
 
@@ -39,8 +41,8 @@ class Layer(NamedTuple):
     """A decoded text; ``starts`` and ``ends`` give each character's place in the original."""
 
     text: str
-    starts: list[int] | range
-    ends: list[int] | range
+    starts: np.ndarray
+    ends: np.ndarray
 
 
 def matches(text: str) -> list[tuple[int, int, int]]:
@@ -51,41 +53,19 @@ def matches(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
 
 
-def _unescaped(layer: Layer, start: int, end: int, escapes: re.Pattern, width: int, decode) -> Layer | None:
-    """Decode the escapes of one stretch; ``width`` is how many characters make a unit."""
-    text, starts, ends, at = [], [], [], start
-    for m in escapes.finditer(layer.text, start, end):
-        decoded = decode(m.group())
-        if decoded is None:
-            continue
-        text.append(layer.text[at:m.start()])
-        starts += layer.starts[at:m.start()]
-        ends += layer.ends[at:m.start()]
-        place = m.start()
-        for character, units in decoded:
-            text.append(character)
-            starts.append(layer.starts[place])
-            place += units * width
-            ends.append(layer.ends[place - 1])
-        at = m.end()
-    if at == start:
-        return None
-    return Layer("".join(text) + layer.text[at:end], [*starts, *layer.starts[at:end]], [*ends, *layer.ends[at:end]])
-
+def _unescaped(layer: Layer, escape: re.Pattern) -> Layer | None:
+    """A layer with each escape replaced by the byte or UTF-16 unit that it stands for.
 
-def _url_characters(escapes: str) -> list[tuple[str, int]] | None:
-    try:
-        return [(c, len(c.encode())) for c in bytes.fromhex(escapes.replace("%", "")).decode()]
-    except UnicodeDecodeError:
-        return None
-
-
-def _unicode_characters(escapes: str) -> list[tuple[str, int]] | None:
-    try:
-        text = bytes.fromhex(escapes.replace("\\u", "")).decode("utf-16-be")
-    except UnicodeDecodeError:
+    Credentials are ASCII, so characters of several units need not be put together.
+    """
+    kept = np.ones(len(layer.text), bool)
+    for m in escape.finditer(layer.text):
+        kept[m.start() + 1:m.end()] = False
+    if kept.all():
         return None
-    return [(c, 2 if ord(c) > 0xFFFF else 1) for c in text]
+    at = np.flatnonzero(kept)
+    return Layer(escape.sub(lambda m: chr(int(m[1], 16)), layer.text),
+                 layer.starts[at], layer.ends[np.append(at[1:], kept.size) - 1])
 
 
 def _inflated(data: bytes) -> bytes | None:
@@ -120,23 +100,19 @@ def _unpacked(layer: Layer, start: int, end: int) -> Layer | None:
     if not text or not all(c.isprintable() or c in "\t\r\n" for c in text[:64]):
         return None
     if packed:
-        return Layer(text, [layer.starts[start]] * len(text), [layer.ends[end - 1]] * len(text))
+        return Layer(text, np.full(len(text), layer.starts[start]), np.full(len(text), layer.ends[end - 1]))
     starts, ends, byte = [], [], 0
     for c in text:
         starts.append(layer.starts[start + byte * 4 // 3])
         byte += len(c.encode())
         ends.append(layer.ends[start + min(end - start, -(-byte * 4 // 3)) - 1])
-    return Layer(text, starts, ends)
+    return Layer(text, np.array(starts), np.array(ends))
 
 
 def decoded_layers(layer: Layer) -> list[Layer]:
     """What one decoding step makes of the encoded stretches of a layer."""
-    out = []
-    for sign, escapes, width, decode in (("%", URL_ESCAPES, 3, _url_characters),
-                                         ("\\u", UNICODE_ESCAPES, 6, _unicode_characters)):
-        if sign in layer.text and escapes.search(layer.text):
-            out += [_unescaped(layer, *m.span(), escapes, width, decode)
-                    for m in WORD.finditer(layer.text) if sign in m.group()]
+    out = [_unescaped(layer, escape) for sign, escape in (("%", URL_ESCAPE), ("\\u", UNICODE_ESCAPE))
+           if sign in layer.text]
     out += [_unpacked(layer, *m.span()) for m in BASE64.finditer(layer.text)]
     return [x for x in out if x]
 
@@ -144,15 +120,15 @@ def decoded_layers(layer: Layer) -> list[Layer]:
 def scan(text: str) -> list[tuple[int, int, int, bool]]:
     """Start, kind number, end, and whether it stands in the text itself, in order."""
     found = {span: True for span in matches(text)}
-    places = range(len(text))
-    work, seen = decoded_layers(Layer(text, places, range(1, len(text) + 1))), set()
+    places = np.arange(len(text) + 1)
+    work, seen = decoded_layers(Layer(text, places[:-1], places[1:])), set()
     while work:
         layer = work.pop()
         if (layer.text, layer.starts[0]) in seen:
             continue
         seen.add((layer.text, layer.starts[0]))
         for start, kind, end in matches(layer.text):
-            found.setdefault((layer.starts[start], kind, layer.ends[end - 1]), False)
+            found.setdefault((int(layer.starts[start]), kind, int(layer.ends[end - 1])), False)
         work += decoded_layers(layer)
     return [(*span, plain) for span, plain in sorted(found.items())]
 
