@@ -198,6 +198,21 @@ def test_secrets_with_only_a_part_escaped():
         assert [text[start:end] for start, _, end, plain in secret_scan.scan(text) if not plain] == [secret]
 
 
+def test_secrets_in_wrapped_base64():
+    secret = ("x" * 40 + "é" * 9 + " token=madeup1234567 " + sentence(random.Random(3), 40)).encode()
+    for data in (secret, gzip.compress(secret)):
+        for width, line_break in ((64, "\n"), (76, "\r\n"), (50, "\n  "), (64, "\\n")):
+            body = base64.b64encode(data).decode()
+            lines = line_break.join(body[i:i + width] for i in range(0, len(body), width))
+            for before in ("", "Basic ", f"-----BEGIN CERTIFICATE-----{line_break}", f"word{line_break}"):
+                text = before + lines + line_break + "Regards"
+                found = secret_scan.scan(text)
+                assert len(found) == 1 and len(before) <= found[0][0] < found[0][2], (width, before)
+                if data is secret:
+                    own = re.sub(r"\s|\\n", "", text[found[0][0]:found[0][2]])
+                    assert own in body and len(own) in (26, 27)
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) * (1 + i % 2) - 9 * (int(c) * (1 + i % 2) > 9) for i, c in enumerate(digits[::-1])) % 10 == 0
 

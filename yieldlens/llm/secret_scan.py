@@ -11,10 +11,10 @@ the original text.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import sys
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,9 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(r"\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*")
+WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++{LINE_BREAK.pattern})?"
+                     rf"[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
 MAX_INFLATED = 1 << 26
 
 
@@ -80,13 +83,34 @@ def _inflated(data: bytes) -> bytes | None:
     return out if stream.eof else None
 
 
-def _unpacked(layer: Layer, start: int, end: int) -> Layer | None:
+def _stretches(text: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Everything that may be base64, without line breaks, and where its characters stand.
+
+    Wrapped base64 has lines of one length, but the first may follow other text and the last
+    may be shorter.  Each such run is given from every line on where the length changes, so
+    a word on the line above does not shift it.  What follows its end does no harm.
+    """
+    for m in BASE64.finditer(text):
+        yield m.group(), np.arange(*m.span())
+    for m in WRAPPED.finditer(text) if "\n" in text or "\\n" in text else ():
+        breaks = [b.span() for b in LINE_BREAK.finditer(text, *m.span())]
+        lines = list(zip([m.start(), *(end for _, end in breaks)], [*(start for start, _ in breaks), m.end()]))
+        sizes = [end - start for start, end in lines]
+        last = 0
+        for i in range(len(lines) - 1):
+            if i and sizes[i] == sizes[i - 1]:
+                continue
+            last = max(last, i + 1)
+            while last + 1 < len(lines) and sizes[last] == sizes[i + 1]:
+                last += 1
+            own = lines[i:last + 1]
+            yield "".join(text[a:b] for a, b in own), np.concatenate([np.arange(a, b) for a, b in own])
+
+
+def _unpacked(layer: Layer, body: str, at: np.ndarray) -> Layer | None:
     """A base64 stretch decoded, and decompressed as often as it needs, if that gives text."""
-    body = layer.text[start:end].replace("-", "+").replace("_", "/")
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-    except binascii.Error:
-        return None
+    body = body[:len(body) - (len(body) % 4 == 1)].replace("-", "+").replace("_", "/")
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
     packed, seen = False, set()
     while len(data) > 2 and data not in seen and (more := _inflated(data)) is not None:
         seen.add(data)
@@ -100,20 +124,16 @@ def _unpacked(layer: Layer, start: int, end: int) -> Layer | None:
     if not text or not all(c.isprintable() or c in "\t\r\n" for c in text[:64]):
         return None
     if packed:
-        return Layer(text, np.full(len(text), layer.starts[start]), np.full(len(text), layer.ends[end - 1]))
-    starts, ends, byte = [], [], 0
-    for c in text:
-        starts.append(layer.starts[start + byte * 4 // 3])
-        byte += len(c.encode())
-        ends.append(layer.ends[start + min(end - start, -(-byte * 4 // 3)) - 1])
-    return Layer(text, np.array(starts), np.array(ends))
+        return Layer(text, np.full(len(text), layer.starts[at[0]]), np.full(len(text), layer.ends[at[-1]]))
+    byte = np.cumsum([0, *(len(c.encode()) for c in text)])
+    return Layer(text, layer.starts[at[byte[:-1] * 4 // 3]], layer.ends[at[(byte[1:] * 4 + 2) // 3 - 1]])
 
 
 def decoded_layers(layer: Layer) -> list[Layer]:
     """What one decoding step makes of the encoded stretches of a layer."""
     out = [_unescaped(layer, escape) for sign, escape in (("%", URL_ESCAPE), ("\\u", UNICODE_ESCAPE))
            if sign in layer.text]
-    out += [_unpacked(layer, *m.span()) for m in BASE64.finditer(layer.text)]
+    out += [_unpacked(layer, *stretch) for stretch in _stretches(layer.text)]
     return [x for x in out if x]
 
 
