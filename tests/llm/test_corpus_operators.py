@@ -6,9 +6,11 @@ All texts, credentials and personal data here are made up for the tests.
 import base64
 import collections
 import gzip
+import io
 import os
 import random
 import re
+import tarfile
 import urllib.parse
 
 import numpy as np
@@ -213,6 +215,24 @@ def test_secrets_in_wrapped_base64():
                     assert own in body and len(own) in (26, 27)
 
 
+def test_secrets_in_layers_that_do_not_begin_as_text(monkeypatch):
+    secret = b"token=madeup1234567"
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w:gz") as tar:
+        for name, data in (("picture", bytes(range(256))), ("settings", secret)):
+            entry = tarfile.TarInfo(name)
+            entry.size = len(data)
+            tar.addfile(entry, io.BytesIO(data))
+    layers = [b"\xef\xbb\xbf" + secret, b"\xc2\xa0" + secret, b"\0" + secret, b"\xff" + secret, archive.getvalue(),
+              secret.decode().encode("utf-16"), gzip.compress(b"first") + gzip.compress(gzip.compress(secret))]
+    for layer in layers:
+        assert len(secret_scan.scan("a " + base64.b64encode(layer).decode() + " b")) == 1, layer
+    monkeypatch.setattr(secret_scan, "PIECE", 64)
+    for before in range(30, 140, 7):
+        packed = base64.b64encode(gzip.compress(b"." * before + secret + b"." * 500)).decode()
+        assert secret_scan.scan(packed) == [(0, 0, len(packed.rstrip("=")), False)]
+
+
 def luhn(digits: str) -> bool:
     return sum(int(c) * (1 + i % 2) - 9 * (int(c) * (1 + i % 2) > 9) for i, c in enumerate(digits[::-1])) % 10 == 0
 

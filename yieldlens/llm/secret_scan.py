@@ -11,6 +11,7 @@ the original text.
 from __future__ import annotations
 
 import base64
+import hashlib
 import re
 import sys
 import zlib
@@ -37,7 +38,9 @@ BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*")
 WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++{LINE_BREAK.pattern})?"
                      rf"[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
-MAX_INFLATED = 1 << 26
+# Text in two bytes a character shows as ASCII between NULs.
+WIDE = re.compile(r"[\t-~](?:\0[\t-~]){7,}")
+PIECE = 1 << 25
 
 
 class Layer(NamedTuple):
@@ -71,16 +74,54 @@ def _unescaped(layer: Layer, escape: re.Pattern) -> Layer | None:
                  layer.starts[at], layer.ends[np.append(at[1:], kept.size) - 1])
 
 
-def _inflated(data: bytes) -> bytes | None:
-    """Gzip or zlib data unpacked; None if it is neither, is damaged, or exceeds the bound."""
-    if data[:2] != b"\x1f\x8b" and (data[0] & 0x0F != 8 or (data[0] << 8 | data[1]) % 31):
-        return None
-    try:
-        stream = zlib.decompressobj(47)
-        out = stream.decompress(data, MAX_INFLATED)
-    except zlib.error:
+def _narrowed(layer: Layer) -> Layer | None:
+    """A layer without the NULs of text that has two bytes a character."""
+    kept = np.ones(len(layer.text), bool)
+    for m in WIDE.finditer(layer.text):
+        kept[m.start() + 1:m.end():2] = False
+    if kept.all():
         return None
-    return out if stream.eof else None
+    text = WIDE.sub(lambda m: m.group()[::2], layer.text)
+    return Layer(text, layer.starts[kept], layer.ends[kept])
+
+
+def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
+    """Pieces of an unpacked gzip or zlib stream, each with how many bytes follow the stream."""
+    stream = zlib.decompressobj(47)
+    while not stream.eof:
+        piece = stream.decompress(data, PIECE)
+        data = stream.unconsumed_tail
+        if not piece and not stream.eof:
+            raise zlib.error("the stream is cut short")
+        yield piece, len(stream.unused_data)
+
+
+def _packed(start: str) -> bool:
+    """Whether a text's first two characters open a gzip or zlib stream."""
+    return start == "\x1f\x8b" or (len(start) == 2 and ord(start[0]) & 0x0F == 8
+                                   and (ord(start[0]) << 8 | ord(start[1])) % 31 == 0)
+
+
+def _unpacked(layer: Layer) -> Iterator[Layer]:
+    """What the gzip or zlib streams that a layer begins with hold.
+
+    A stream is unpacked in parts of two pieces, each part sharing one with the next, so
+    memory stays bounded.  Every character stands for the whole stream.
+    """
+    at = 0
+    while _packed(layer.text[at:at + 2]):
+        try:
+            data = layer.text[at:].encode("latin-1")
+            for _, left in _inflated(data):
+                pass
+        except (UnicodeEncodeError, zlib.error):
+            return
+        end, before = len(layer.text) - left, b""
+        for piece, _ in _inflated(data):
+            text = (before + piece).decode("latin-1")
+            yield Layer(text, np.broadcast_to(layer.starts[at], len(text)), np.broadcast_to(layer.ends[end - 1], len(text)))
+            before = piece
+        at = end
 
 
 def _stretches(text: str) -> Iterator[tuple[str, np.ndarray]]:
@@ -107,49 +148,44 @@ def _stretches(text: str) -> Iterator[tuple[str, np.ndarray]]:
             yield "".join(text[a:b] for a, b in own), np.concatenate([np.arange(a, b) for a, b in own])
 
 
-def _unpacked(layer: Layer, body: str, at: np.ndarray) -> Layer | None:
-    """A base64 stretch decoded, and decompressed as often as it needs, if that gives text."""
+def _decoded(layer: Layer, body: str, at: np.ndarray) -> Layer:
+    """A base64 stretch decoded, one character a byte: whatever else it holds, credentials are ASCII."""
     body = body[:len(body) - (len(body) % 4 == 1)].replace("-", "+").replace("_", "/")
-    data = base64.b64decode(body + "=" * (-len(body) % 4))
-    packed, seen = False, set()
-    while len(data) > 2 and data not in seen and (more := _inflated(data)) is not None:
-        seen.add(data)
-        data, packed = more, True
-    if not data.isascii() and not packed and data[:1] > b"\xf4":
-        return None
-    try:
-        text = data.decode()
-    except UnicodeDecodeError:
-        return None
-    if not text or not all(c.isprintable() or c in "\t\r\n" for c in text[:64]):
-        return None
-    if packed:
-        return Layer(text, np.full(len(text), layer.starts[at[0]]), np.full(len(text), layer.ends[at[-1]]))
-    byte = np.cumsum([0, *(len(c.encode()) for c in text)])
-    return Layer(text, layer.starts[at[byte[:-1] * 4 // 3]], layer.ends[at[(byte[1:] * 4 + 2) // 3 - 1]])
+    text = base64.b64decode(body + "=" * (-len(body) % 4)).decode("latin-1")
+    byte = np.arange(len(text))
+    return Layer(text, layer.starts[at[byte * 4 // 3]], layer.ends[at[(byte * 4 + 6) // 3 - 1]])
 
 
-def decoded_layers(layer: Layer) -> list[Layer]:
+def decoded_layers(layer: Layer) -> Iterator[Layer]:
     """What one decoding step makes of the encoded stretches of a layer."""
-    out = [_unescaped(layer, escape) for sign, escape in (("%", URL_ESCAPE), ("\\u", UNICODE_ESCAPE))
-           if sign in layer.text]
-    out += [_unpacked(layer, *stretch) for stretch in _stretches(layer.text)]
-    return [x for x in out if x]
+    for sign, decode in (("%", lambda x: _unescaped(x, URL_ESCAPE)), ("\\u", lambda x: _unescaped(x, UNICODE_ESCAPE)),
+                         ("\0", _narrowed)):
+        if sign in layer.text and (plainer := decode(layer)):
+            yield plainer
+    for stretch in _stretches(layer.text):
+        yield _decoded(layer, *stretch)
+    yield from _unpacked(layer)
 
 
 def scan(text: str) -> list[tuple[int, int, int, bool]]:
     """Start, kind number, end, and whether it stands in the text itself, in order."""
     found = {span: True for span in matches(text)}
     places = np.arange(len(text) + 1)
-    work, seen = decoded_layers(Layer(text, places[:-1], places[1:])), set()
+    work, seen = [decoded_layers(Layer(text, places[:-1], places[1:]))], set()
     while work:
-        layer = work.pop()
-        if (layer.text, layer.starts[0]) in seen:
+        layer = next(work[-1], None)
+        if layer is None:
+            work.pop()
+            continue
+        if not layer.text:
+            continue
+        key = hashlib.sha256(layer.text.encode("utf-8", "surrogatepass")).digest(), int(layer.starts[0])
+        if key in seen:
             continue
-        seen.add((layer.text, layer.starts[0]))
+        seen.add(key)
         for start, kind, end in matches(layer.text):
             found.setdefault((int(layer.starts[start]), kind, int(layer.ends[end - 1])), False)
-        work += decoded_layers(layer)
+        work.append(decoded_layers(layer))
     return [(*span, plain) for span, plain in sorted(found.items())]
 
 
@@ -169,8 +205,9 @@ def find_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     A finding has its ``kind``, ``start`` and ``end`` (code points of the original text, end
     exclusive), and ``plain``: false if it only shows after decoding.  A null text has none.
-    Compressed data that unpacks to more than 64 MiB is left closed, as a guard against
-    archives made to exhaust memory.  Other columns are ignored.
+    Compressed data is searched in overlapping parts of 64 MiB, so memory stays bounded; time
+    grows with what it unpacks to.  Data encoded inside it is opened if a part holds all of
+    it, which is so up to 32 MiB.  Other columns are ignored.
     """
     kind = documents.schema[id_column].dataType.simpleString()
     return (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
