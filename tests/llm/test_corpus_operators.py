@@ -90,6 +90,14 @@ def test_near_copies_of_odd_rows_and_no_rows(documents):
     assert ngram_join.near_copy_components(documents.limit(0)).collect() == []
 
 
+def test_rows_without_an_id_link_their_near_copies(spark):
+    words = sentence(random.Random(8), 104).split()
+    one, between, other = (" ".join(words[i:i + 80]) for i in (0, 8, 16))
+    frame = spark.createDataFrame([(1, one), (None, between), (None, between), (2, other)], "doc_id long, text string")
+    found = ngram_join.near_copy_components(frame).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in found) == [(0, 1), (0, 1), (1, 1), (2, 1)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     got = dict(component_roots(spark.createDataFrame(links, "a long, b long")).collect())

@@ -218,9 +218,14 @@ def _check_pairs(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, width:
     cells = (profiles.where("cells is not null").join(_classes(pairs), "class", "left_semi")
              .select("class", "cells").dropDuplicates(["class"]))
     near = _beside(pairs, cells, "cells").mapInArrow(_close_cells(percent), "a long, b long").checkpoint()
-    ids = _few(profiles.select("class", "id").join(_classes(near), "class", "left_semi")
-               .groupBy("class").agg(F.min("id").alias("id")).select("id").distinct().checkpoint())
+    holders = (profiles.select("class", "id").join(_classes(near), "class", "left_semi")
+               .groupBy("class").agg(F.min("id").alias("id")))
+    ids = _few(holders.select("id").distinct().checkpoint())
     members = texts.join(ids, "id", "left_semi").select("text").mapInArrow(_class_sets(width), "class long, members binary")
+    if not ids.where("id is null").isEmpty():  # classes that only texts without an id hold
+        unnamed = texts.where("id is null").select("text").mapInArrow(_class_sets(width), "class long, members binary")
+        members = members.unionByName(unnamed.join(holders.where("id is null"), "class", "left_semi")
+                                      .dropDuplicates(["class"]))
     return (_beside(_few(near), members, "members")
             .mapInArrow(_verified(percent), "a long, b long, linked boolean").checkpoint())
 
