@@ -21,21 +21,31 @@ def drop_poor_quality(spark: SparkSession, documents: DataFrame, tables_dir: str
     return quality_ledger.apply_policy(measured).where("kept").select(*documents.columns)
 
 
+def _with_row_key(documents: DataFrame) -> DataFrame:
+    """Add ``_row``, which tells rows apart also where ids are missing or shared."""
+    return documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest id.
 
-    Repeated rows go too.  Documents without words, or without an id, are copies of nothing.
+    Repeated rows go too.  A document without an id stays only if none of its group has one.
+    Documents without words are copies of nothing.
     """
-    groups = ngram_join.near_copy_components(documents)
-    later = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*documents.columns)
+    keyed = _with_row_key(documents)
+    groups = ngram_join.near_copy_components(keyed, "_row").select("_row", "component_id").distinct()
+    first = (keyed.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")))
+    return (keyed.join(first.select("first._row"), "_row", "left_semi")
+            .dropDuplicates(["_row"]).select(*documents.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that hold no benchmark item."""
     benchmark = read_table(spark, tables_dir, "benchmark", ("item_id", "text"))
-    leaks = decontaminate.find_benchmark_items(documents, benchmark).select("doc_id")
-    return documents.join(leaks, "doc_id", "left_anti").select(*documents.columns)
+    keyed = _with_row_key(documents)
+    leaks = decontaminate.find_benchmark_items(keyed, benchmark, "_row").select("_row")
+    return keyed.join(leaks, "_row", "left_anti").select(*documents.columns)
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -24,3 +24,19 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, scratch_dir):
     assert kept == [[0, 1, 2, 3, 5], [0, 1, 3, 5], [0, 1, 5], [0, 1, 5]]
     assert documents.where("doc_id = 5").first().text.endswith(" write to [EMAIL]")
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {0, 1, 5}
+
+
+def test_missing_and_shared_ids_do_not_change_what_is_dropped(spark, scratch_dir):
+    rng = random.Random(12)
+    item, copied, clean, other = (sentence(rng, n) for n in (40, 120, 90, 80))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(None, clean + " " + item), (None, clean), (4, other + " " + item), (4, other)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, documents, scratch_dir).collect()
+    assert {tuple(r) for r in left} == {(None, clean), (4, other)}
+    rows = [(7, copied), (9, copied + " more"), (9, clean), (None, copied + " again"), (7, copied), (7, copied + " end"),
+            (None, other), (None, other + " more")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, documents, scratch_dir).collect()]
+    assert len(left) == 3 and (9, clean) in left
+    assert sorted(str(i) for i, _ in left) == ["7", "9", "None"]
