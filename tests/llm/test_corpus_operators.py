@@ -172,6 +172,15 @@ def test_benchmark_items_with_edits_are_found(spark, documents):
     assert decontaminate.find_benchmark_items(documents, benchmark.limit(0)).collect() == []
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Q: What is 2+2? A: 4", "so what is 2+2?", "somewhat is 2+2?", "what is 2+3?", "他问日本的首都是哪里？谢谢", "a cart, a Car", "cars"]
+    benchmark = spark.createDataFrame([(1, "What is 2+2?"), (2, "日本的首都是哪里"), (3, "car"), (4, " "), (5, "")], "item_id long, text string")
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontaminate.find_benchmark_items(frame, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.start, r.end, r.edits) for r in found} == {
+        (0, 1, 3, 15, 0), (1, 1, 3, 15, 0), (4, 2, 2, 10, 0), (5, 3, 10, 13, 0)}
+
+
 def test_edit_distance_equals_the_table():
     def table(item, text):
         row = [0] * (len(text) + 1)

@@ -3,7 +3,8 @@
 An item with an error budget of k edits is cut into k + 1 pieces.  If a document holds the
 item with at most k edits, at least one piece survives unchanged.  So all pieces are searched
 at once by an Aho-Corasick automaton, and only the surroundings of a hit are compared with the
-whole item, by Myers' bit-parallel edit distance.
+whole item, by Myers' bit-parallel edit distance.  Short items, which could occur inside other
+words by chance, must stand word for word.
 
 The benchmark is sent to every task in blocks of bounded size; the documents are read once
 per block and are not shuffled.
@@ -11,6 +12,7 @@ per block and are not shuffled.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections import defaultdict
 
@@ -22,8 +24,10 @@ from pyspark.sql import DataFrame, functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_PERCENT = 5
-SHORTEST_ITEM = 30
+SHORTEST_EDITED = 30
 BLOCK_CHARS = 4_000_000
+# Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese put no spaces between words.
+UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def folded(text: str) -> str:
@@ -62,12 +66,18 @@ def pieces(length: int, errors: int) -> list[tuple[int, int]]:
     return list(zip(cuts[:-1], cuts[1:]))
 
 
+def within_word(text: str, at: int) -> bool:
+    """Whether a place in a text lies between two characters of one word."""
+    pair = text[max(0, at - 1):at + 1]
+    return 0 < at < len(text) and pair.isalnum() and not UNSPACED.search(pair)
+
+
 class ItemSearch:
     """All pieces of a block of benchmark items, ready to be searched at once."""
 
     def __init__(self, items: list[tuple[int, str]], error_percent: int):
         self.items = [(item, folded(text)) for item, text in items]
-        self.errors = [len(text) * error_percent // 100 for _, text in self.items]
+        self.errors = [len(text) * error_percent // 100 if len(text) >= SHORTEST_EDITED else 0 for _, text in self.items]
         found = defaultdict(list)
         for i, (_, text) in enumerate(self.items):
             for start, end in pieces(len(text), self.errors[i]):
@@ -89,6 +99,8 @@ class ItemSearch:
                     continue
                 tried[i] = start
                 item, errors = self.items[i][1], self.errors[i]
+                if len(item) < SHORTEST_EDITED and (within_word(text, start) or within_word(text, at + 1)):
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[i] = (0, start, start + len(item))
                     continue
@@ -125,12 +137,12 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
     ``benchmark`` has columns ``item_id`` (integer) and ``text``.  An item may differ by
     ``error_percent`` edits per hundred characters; letter case does not matter.  Of several
     places in a document the one with the fewest edits counts.  Positions are code points of
-    the text, end exclusive.  Items under 30 characters, which may occur by chance, null
-    texts and items without an id are not searched.  Repeated documents give repeated rows,
+    the text, end exclusive.  Items under 30 characters count only without edits and as
+    whole words.  Blank and null texts and items without an id are not searched.  Repeated documents give repeated rows,
     repeated items do not.  Other columns are ignored.
     """
     spark = documents.sparkSession
-    wanted = (benchmark.where((F.length("text") >= SHORTEST_ITEM) & F.col("item_id").isNotNull())
+    wanted = (benchmark.where(F.col("text").rlike(r"\S") & F.col("item_id").isNotNull())
               .select(F.col("item_id").cast("long"), "text").distinct())
     blocks = 1 + (wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
