@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from yieldlens.llm import (balanced_shards, decontaminate, language_id, ngram_join, pii, prefix_bpe, quality_ledger,
-                           secret_scan, token_shards)
+from yieldlens.llm import (balanced_shards, decontaminate, language_id, main_text, ngram_join, pii, prefix_bpe,
+                           quality_ledger, secret_scan, token_shards)
 from yieldlens.session import work_path
 from yieldlens.sources.tables import read_table
 
@@ -95,3 +95,9 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     return ngram_join.near_copy_components(read_table(spark, tables_dir, "documents", ("doc_id", "text")))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page; the model learns from all pages that mark their article."""
+    pages = read_table(spark, tables_dir, "pages", ("page_id", "url", "html"))
+    return main_text.extract_main_text(pages, main_text.train_text_model(pages))
