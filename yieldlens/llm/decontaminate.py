@@ -3,8 +3,8 @@
 An item with an error budget of k edits is cut into k + 1 pieces.  If a document holds the
 item with at most k edits, at least one piece survives unchanged.  So all pieces are searched
 at once by an Aho-Corasick automaton, and only the surroundings of a hit are compared with the
-whole item, by Myers' bit-parallel edit distance.  Short items, which could occur inside other
-words by chance, must stand word for word.
+whole item, by Myers' bit-parallel edit distance.  Items too short for an edit could occur
+inside other words by chance, so they must stand as whole words.
 
 The benchmark is sent to every task in blocks of bounded size; the documents are read once
 per block and are not shuffled.
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ERROR_PERCENT = 5
-SHORTEST_EDITED = 30
+EVERYDAY_PERCENT = 0.1
 BLOCK_CHARS = 4_000_000
 # Thai, Lao, Tibetan, Burmese, Khmer, Chinese and Japanese put no spaces between words.
 UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
@@ -77,7 +77,7 @@ class ItemSearch:
 
     def __init__(self, items: list[tuple[int, str]], error_percent: int):
         self.items = [(item, folded(text)) for item, text in items]
-        self.errors = [len(text) * error_percent // 100 if len(text) >= SHORTEST_EDITED else 0 for _, text in self.items]
+        self.errors = [len(text) * error_percent // 100 for _, text in self.items]
         found = defaultdict(list)
         for i, (_, text) in enumerate(self.items):
             for start, end in pieces(len(text), self.errors[i]):
@@ -99,7 +99,7 @@ class ItemSearch:
                     continue
                 tried[i] = start
                 item, errors = self.items[i][1], self.errors[i]
-                if len(item) < SHORTEST_EDITED and (within_word(text, start) or within_word(text, at + 1)):
+                if not errors and (within_word(text, start) or within_word(text, at + 1)):
                     continue
                 if start >= 0 and text.startswith(item, start):
                     best[i] = (0, start, start + len(item))
@@ -137,15 +137,14 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
     ``benchmark`` has columns ``item_id`` (integer) and ``text``.  An item may differ by
     ``error_percent`` edits per hundred characters; letter case does not matter.  Of several
     places in a document the one with the fewest edits counts.  Positions are code points of
-    the text, end exclusive.  Items under 30 characters count only without edits and as
-    whole words.  Blank and null texts and items without an id are not searched.  Repeated documents give repeated rows,
+    the text, end exclusive.  Items that are too short for an edit count as whole words only.  Blank and null texts and items without an id are not searched.  Repeated documents give repeated rows,
     repeated items do not.  Other columns are ignored.
     """
     spark = documents.sparkSession
     wanted = (benchmark.where(F.col("text").rlike(r"\S") & F.col("item_id").isNotNull())
               .select(F.col("item_id").cast("long"), "text").distinct())
     blocks = 1 + (wanted.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string"))
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, item_id long, start long, end long, edits long"
     found = None
     for block in range(blocks):
@@ -154,3 +153,16 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, id_column:
         hits = texts.mapInArrow(_searched(items, error_percent), schema)
         found = hits if found is None else found.unionByName(hits)
     return found.withColumnRenamed("id", id_column)
+
+
+def without_everyday_phrases(hits: DataFrame, n_documents: int, id_column: str = "doc_id",
+                             percent: float = EVERYDAY_PERCENT) -> DataFrame:
+    """The findings without items that are ordinary language rather than leaks.
+
+    An item counts as such if it is too short for an edit and more than ``percent`` of all
+    documents hold it.  Longer items always count, however many documents hold them.
+    """
+    short = hits.where((F.col("end") - F.col("start")) * ERROR_PERCENT < 100)
+    everyday = (short.select("item_id", id_column).distinct().groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+                .where(F.col("n") * 100 > percent * n_documents))
+    return hits.join(everyday, "item_id", "left_anti")

@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, functions as F
 
 from yieldlens.llm.components import component_roots
-from yieldlens.llm.shared_tables import stored
+from yieldlens.llm.shared_tables import broadcast_if_few, stored
 from yieldlens.llm.text_arrays import FOLDED_CODES, IS_SPACE, mixed, span_hashes, spans_between, text_slices, windows
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -41,7 +41,6 @@ PERCENT = 80
 FREQUENCY_BUCKETS = 1 << 18
 STAR_ROUNDS = 1
 REMEMBERED = 1 << 20
-BROADCAST_ROWS = 1 << 21
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -200,13 +199,8 @@ def _beside(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
-def _few(frame: DataFrame) -> DataFrame:
-    """Have a checkpointed table of ids broadcast if it is small; else joins shuffle both sides."""
-    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
-
-
 def _classes(pairs: DataFrame) -> DataFrame:
-    return _few(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().checkpoint())
+    return broadcast_if_few(pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().checkpoint())
 
 
 def _check_pairs(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, width: int, percent: int) -> DataFrame:
@@ -220,13 +214,13 @@ def _check_pairs(pairs: DataFrame, texts: DataFrame, profiles: DataFrame, width:
     near = _beside(pairs, cells, "cells").mapInArrow(_close_cells(percent), "a long, b long").checkpoint()
     holders = (profiles.select("class", "id").join(_classes(near), "class", "left_semi")
                .groupBy("class").agg(F.min("id").alias("id")))
-    ids = _few(holders.select("id").distinct().checkpoint())
+    ids = broadcast_if_few(holders.select("id").distinct().checkpoint())
     members = texts.join(ids, "id", "left_semi").select("text").mapInArrow(_class_sets(width), "class long, members binary")
     if not ids.where("id is null").isEmpty():  # classes that only texts without an id hold
         unnamed = texts.where("id is null").select("text").mapInArrow(_class_sets(width), "class long, members binary")
         members = members.unionByName(unnamed.join(holders.where("id is null"), "class", "left_semi")
                                       .dropDuplicates(["class"]))
-    return (_beside(_few(near), members, "members")
+    return (_beside(broadcast_if_few(near), members, "members")
             .mapInArrow(_verified(percent), "a long, b long, linked boolean").checkpoint())
 
 

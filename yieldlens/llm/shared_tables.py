@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from yieldlens.session import work_path
 
+BROADCAST_ROWS = 1 << 21
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write a table once under the session's checkpoint folder and read it back.
@@ -16,3 +18,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = work_path(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Have a stored table of keys broadcast if it has at most ``BROADCAST_ROWS`` rows.
+
+    Beyond that, joins with it shuffle both sides.
+    """
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
