@@ -11,19 +11,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldlens.llm import decontaminate, ngram_join, pii, prefix_bpe, quality_ledger
 from yieldlens.llm.queries import tokenizer_file
-from yieldlens.llm.shared_tables import stored
+from yieldlens.llm.shared_tables import broadcast_if_few, stored
 from yieldlens.sources.tables import read_table
 
 
-def drop_poor_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that pass the current quality policy."""
-    measured = quality_ledger.with_failed_rules(documents)
-    return quality_ledger.apply_policy(measured).where("kept").select(*documents.columns)
+def _packed(documents: DataFrame) -> DataFrame:
+    """Each document as one column, so that no name of its columns clashes with an operator's."""
+    return documents.select(F.struct("*").alias("document"))
+
 
+def _keyed(documents: DataFrame) -> DataFrame:
+    """Packed documents with ``row``, a hash that tells them apart also where ids are missing or shared."""
+    return _packed(documents).withColumn("row", F.xxhash64("document.doc_id", "document.text"))
 
-def _with_row_key(documents: DataFrame) -> DataFrame:
-    """Add ``_row``, which tells rows apart also where ids are missing or shared."""
-    return documents.withColumn("_row", F.xxhash64("doc_id", "text"))
+
+def drop_poor_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep the documents that pass the current quality policy, repeated rows included.
+
+    A null or empty text does not pass.
+    """
+    measured = quality_ledger.with_failed_rules(_packed(documents), "document.text")
+    return quality_ledger.apply_policy(measured).where("kept").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -31,31 +39,50 @@ def drop_near_copies(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
     Repeated rows go too.  A document without an id stays only if none of its group has one.
     Documents without words are copies of nothing.
+
+    All is decided on ids and hashes.  Texts are only filtered, and shuffled where a kept row
+    is repeated or where the keys to keep are too many to be broadcast.
     """
-    keyed = _with_row_key(documents)
-    groups = ngram_join.near_copy_components(keyed, "_row").select("_row", "component_id").distinct()
-    first = (keyed.select("_row", "doc_id").distinct().join(groups, "_row").groupBy("component_id")
-             .agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")))
-    return (keyed.join(first.select("first._row"), "_row", "left_semi")
-            .dropDuplicates(["_row"]).select(*documents.columns))
+    keyed = _keyed(documents)
+    groups = ngram_join.near_copy_components(keyed, "row", "document.text").select("row", "component_id").distinct()
+    rows = keyed.groupBy("row", F.col("document.doc_id").alias("id")).agg(F.count(F.lit(1)).alias("copies"))
+    first = (rows.join(groups, "row").groupBy("component_id")
+             .agg(F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "row", "copies")).alias("first")))
+    kept = stored(first.select("first.*"), "kept_rows")
+    found = keyed.alias("k").join(broadcast_if_few(kept).alias("f"), (F.col("k.row") == F.col("f.row"))
+                                  & F.col("k.document.doc_id").eqNullSafe(F.col("f.id")))
+    once = found.where("copies = 1").select("document.*")
+    if kept.where("copies > 1").isEmpty():
+        return once
+    return once.unionByName(found.where("copies > 1").select("document.*").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the documents that hold no benchmark item."""
+    """Keep the documents that hold no benchmark item, repeated rows and null texts included.
+
+    Short items that many documents hold are ordinary language and do not count.
+    """
     benchmark = read_table(spark, tables_dir, "benchmark", ("item_id", "text"))
-    keyed = _with_row_key(documents)
-    leaks = decontaminate.find_benchmark_items(keyed, benchmark, "_row").select("_row")
-    return keyed.join(leaks, "_row", "left_anti").select(*documents.columns)
+    keyed = _keyed(documents)
+    hits = stored(decontaminate.find_benchmark_items(keyed, benchmark, "row", "document.text"), "leaks")
+    leaks = decontaminate.without_everyday_phrases(hits, documents.count(), "row").select("row").distinct()
+    return keyed.join(broadcast_if_few(stored(leaks, "leaking_rows")), "row", "left_anti").select("document.*")
 
 
 def mask_personal_data(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace personal data in the texts, and bring ``n_chars`` up to date."""
+    """Replace personal data in the texts, and bring ``n_chars`` up to date.
+
+    Every row stays; a null text stays null.
+    """
     masked = pii.redact(documents)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else masked
 
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's id and its token ids, little-endian unsigned 32-bit integers."""
+    """Each document's id and its token ids, little-endian unsigned 32-bit integers.
+
+    A repeated row is encoded each time; a null text has no ids.
+    """
     return prefix_bpe.encode_documents(documents, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
