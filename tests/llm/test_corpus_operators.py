@@ -366,3 +366,28 @@ def test_parities_never_overstate_how_far_two_sets_are_apart():
                 total, apart = ngram_join.least_difference(ngram_join._parities(one), ngram_join._parities(other))
                 true = np.setxor1d(one, other).size
                 assert total == one.size + other.size and 0.6 * true <= apart <= true
+
+
+def test_encoded_secrets_are_found_behind_any_text():
+    secret = base64.b64encode(b"password = hunter2secret").decode().rstrip("=")
+    packed = b"HDR" + gzip.compress(b"token: abcdefgh12")
+    for lead in ("", "a", "ab", "abc", "id-", "a/b/", "x_y+z", "tok/a/", "v1/tok/a"):
+        for text in (f"see https://h.org/{lead}{secret} there", f"{lead}{base64.b64encode(packed).decode()}"):
+            found = [span for span in secret_scan.scan(text) if not span[3]]
+            assert found and all(text[start:end] for start, _, end, _ in found), (lead, text)
+
+
+def test_repeated_crawl_records_count_once(spark):
+    import datetime
+    day = datetime.datetime(2026, 1, 1)
+    rows = [("r", "response", "http://a.org", day, "d", {"ETag": "1"}), ("v", "revisit", "http://a.org", day.replace(day=2), None, {"ETag": "1"})]
+    schema = "record_id string, record_type string, url string, fetched_at timestamp, payload_digest string, headers map<string,string>"
+    found = revisits.resolve_revisits(spark.createDataFrame(rows * 2, schema)).collect()
+    assert [(r.record_id, r.refers_to, r.outcome) for r in found] == [("v", "r", "resolved")]
+    assert revisits.resolve_revisits(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_round_trip_in_one_pass_equals_two(documents):
+    path = tokenizer_path("byte_bpe_50k.tiktoken")
+    two = prefix_bpe.decode_documents(prefix_bpe.encode_documents(documents, path), path)
+    assert sorted(map(str, prefix_bpe.encode_and_decode(documents, path).collect())) == sorted(map(str, two.collect()))

@@ -29,12 +29,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # How texts are split before encoding; fixed by the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 250_000
+LONGEST_REMEMBERED = 64
 
 
 class Remembered(dict):
     """Results of a function by argument; when there are too many, the older half stays.
 
-    Arguments met early are the frequent ones.
+    Arguments met early are the frequent ones.  Long ones hardly come again and are not kept.
     """
 
     def __init__(self, compute, most: int = REMEMBERED):
@@ -42,6 +43,8 @@ class Remembered(dict):
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
+        if len(key) > LONGEST_REMEMBERED:
+            return self.compute(key)
         if len(self) >= self.most:
             early = list(islice(self.items(), self.most // 2))
             self.clear()
@@ -70,7 +73,8 @@ class PrefixEncoder:
             self.touching_spaces = re.compile(r"\s\s")
             self.goes_with = Remembered(lambda pair: self.merge(b"".join(self.tokens[t] for t in pair)) == [*pair])
             self.pieces = Remembered(lambda piece: self._encode_piece(piece.encode()))
-            self.after_space = Remembered(lambda word: self._encode_stretch(" " + word))
+            self.after_space = Remembered(
+                lambda word: b"".join(self._encode_piece(p.encode()) for p in self.split.findall(" " + word)))
             self._ready = True
         return self
 
@@ -192,6 +196,26 @@ def _mapped(encoder, value: str, kind: pa.DataType, convert):
     return run
 
 
+def _round_trip(encoder):
+    def run(batches):
+        own = encoder.value.ready()
+        for batch in batches:
+            ids = [own.encode(text.as_py() or "") for text in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
+                                  ["id", "token_ids", "decoded"])
+    return run
+
+
+def encode_and_decode(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
+                      text_column: str = "text") -> DataFrame:
+    """``encode_documents`` and ``decode_documents`` in one pass over the texts, to check a vocabulary."""
+    encoder = documents.sparkSession.sparkContext.broadcast(PrefixEncoder(read_vocabulary(vocabulary)))
+    kind = documents.schema[id_column].dataType.simpleString()
+    return (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+            .mapInArrow(_round_trip(encoder), f"id {kind}, token_ids binary, decoded binary")
+            .withColumnRenamed("id", id_column))
+
+
 def encode_documents(documents: DataFrame, vocabulary: str, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """One row per document: its id and ``token_ids``, little-endian unsigned 32-bit integers.

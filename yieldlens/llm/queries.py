@@ -62,8 +62,8 @@ def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document with the byte-level vocabulary and decode it again."""
     vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
-    encoded = prefix_bpe.encode_documents(read_table(spark, tables_dir, "documents", ("doc_id", "text")), vocabulary)
-    return prefix_bpe.decode_documents(encoded, vocabulary).select(
+    documents = read_table(spark, tables_dir, "documents", ("doc_id", "text"))
+    return prefix_bpe.encode_and_decode(documents, vocabulary).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -42,7 +42,7 @@ def _fields(headers: str) -> str:
 def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """One row per revisit: ``record_id``, ``url_key``, ``refers_to``, ``outcome`` and ``headers``.
 
-    ``records`` has ``record_id`` (unique), ``record_type`` (``response`` or ``revisit``),
+    ``records`` has ``record_id`` (unique but for repeated rows, which count once), ``record_type`` (``response`` or ``revisit``),
     ``url``, ``fetched_at`` (timestamp), ``payload_digest`` and ``headers`` (map of strings).
     ``refers_to`` is the latest response fetched before the revisit, the larger id of two at
     the same time.  The ``outcome`` compares payload digest, ``etag`` and ``last-modified``,
@@ -55,6 +55,7 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
     The search runs within slices of time, and each slice hands its last response on.  So an
     address that makes up much of a crawl is shared out over many tasks.
     """
+    records = records.dropDuplicates(["record_id"])
     rows = records.select("record_id", "record_type", canonical_url(F.col("url")).alias("url_key"),
                           F.unix_micros("fetched_at").alias("at"))
     usable = F.col("url_key").isNotNull() & F.col("at").isNotNull()

@@ -35,6 +35,7 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 URL_ESCAPE = re.compile(r"%(?:25)*([0-9A-Fa-f]{2})")
 UNICODE_ESCAPE = re.compile(r"\\u(?:005[Cc]u)*([0-9A-Fa-f]{4})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+PACKED = re.compile("\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]")  # how gzip and zlib streams begin
 LINE_BREAK = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\r)?\\n)[\x20\t>]*")
 WRAPPED = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]++{LINE_BREAK.pattern})?"
                      rf"[A-Za-z0-9+/_-]{{16,}}+(?:{LINE_BREAK.pattern}[A-Za-z0-9+/_-]++)*+")
@@ -85,7 +86,7 @@ def _narrowed(layer: Layer) -> Layer | None:
     return Layer(text, layer.starts[kept], layer.ends[kept])
 
 
-def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
+def _inflated(data: bytes | memoryview) -> Iterator[tuple[bytes, int]]:
     """Pieces of an unpacked gzip or zlib stream, each with how many bytes follow the stream."""
     stream = zlib.decompressobj(47)
     while not stream.eof:
@@ -96,32 +97,28 @@ def _inflated(data: bytes) -> Iterator[tuple[bytes, int]]:
         yield piece, len(stream.unused_data)
 
 
-def _packed(start: str) -> bool:
-    """Whether a text's first two characters open a gzip or zlib stream."""
-    return start == "\x1f\x8b" or (len(start) == 2 and ord(start[0]) & 0x0F == 8
-                                   and (ord(start[0]) << 8 | ord(start[1])) % 31 == 0)
-
-
 def _unpacked(layer: Layer) -> Iterator[Layer]:
-    """What the gzip or zlib streams that a layer begins with hold.
+    """What the gzip or zlib streams anywhere in a layer hold.
 
     A stream is unpacked in parts of two pieces, each part sharing one with the next, so
     memory stays bounded.  Every character stands for the whole stream.
     """
-    at = 0
-    while _packed(layer.text[at:at + 2]):
+    end, data = 0, None
+    for opening in PACKED.finditer(layer.text):
+        at = opening.start()
+        if at < end:
+            continue
+        data = data or memoryview(layer.text.encode("latin-1", "replace"))
         try:
-            data = layer.text[at:].encode("latin-1")
-            for _, left in _inflated(data):
+            for _, left in _inflated(data[at:]):
                 pass
-        except (UnicodeEncodeError, zlib.error):
-            return
+        except zlib.error:
+            continue
         end, before = len(layer.text) - left, b""
-        for piece, _ in _inflated(data):
+        for piece, _ in _inflated(data[at:]):
             text = (before + piece).decode("latin-1")
             yield Layer(text, np.broadcast_to(layer.starts[at], len(text)), np.broadcast_to(layer.ends[end - 1], len(text)))
             before = piece
-        at = end
 
 
 def _stretches(text: str) -> Iterator[tuple[str, np.ndarray]]:
@@ -162,14 +159,19 @@ def decoded_layers(layer: Layer) -> Iterator[Layer]:
                          ("\0", _narrowed)):
         if sign in layer.text and (plainer := decode(layer)):
             yield plainer
-    for stretch in _stretches(layer.text):
-        yield _decoded(layer, *stretch)
+    for body, at in _stretches(layer.text):
+        for lead in range(4):  # the characters before may belong to an address, a name or a path
+            yield _decoded(layer, body[lead:], at[lead:])
     yield from _unpacked(layer)
 
 
 def scan(text: str) -> list[tuple[int, int, int, bool]]:
-    """Start, kind number, end, and whether it stands in the text itself, in order."""
-    found = {span: True for span in matches(text)}
+    """Start, kind number, end, and whether it stands in the text itself, in order.
+
+    Of decoded findings with one start and kind the longest counts: the others end where a
+    line of the encoded text does.
+    """
+    found, longest = {span: True for span in matches(text)}, {}
     places = np.arange(len(text) + 1)
     work, seen = [decoded_layers(Layer(text, places[:-1], places[1:]))], set()
     while work:
@@ -184,8 +186,11 @@ def scan(text: str) -> list[tuple[int, int, int, bool]]:
             continue
         seen.add(key)
         for start, kind, end in matches(layer.text):
-            found.setdefault((int(layer.starts[start]), kind, int(layer.ends[end - 1])), False)
+            place = int(layer.starts[start]), kind
+            longest[place] = max(longest.get(place, 0), int(layer.ends[end - 1]))
         work.append(decoded_layers(layer))
+    for place, end in longest.items():
+        found.setdefault((*place, end), False)
     return [(*span, plain) for span, plain in sorted(found.items())]
 
 

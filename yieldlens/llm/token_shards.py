@@ -10,7 +10,7 @@ without the rest of the shard.
 from __future__ import annotations
 
 import sys
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ LEAST_COUNT = 8
 LEAST_GAIN = 0.01
 SLOTS = 1 << 16
 REMEMBERED = 1_000_000
+LONGEST_REMEMBERED = 64
+ENCODED_AT_ONCE = 1 << 21
 
 
 def _frequent_pairs(sequence: np.ndarray, least_count: int) -> np.ndarray:
@@ -118,20 +120,25 @@ class WordEncoder:
     def __getstate__(self):
         return {"definition": self.definition, "known": None, "tokenizer": None}
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text.  New words of all texts go to the tokenizer in one call."""
         if self.tokenizer is None:
             self.tokenizer, self.known = Tokenizer.from_str(self.definition), {}
             self.tokenizer.encode_special_tokens = False
-        words = text.encode().split()
-        new = [w for w in set(words) if w not in self.known]
+        words = [text.encode().split() for text in texts]
+        distinct = set(chain.from_iterable(words))
+        if len(self.known) + len(distinct) > REMEMBERED:
+            # Words met early are the frequent ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = [w for w in distinct if w not in self.known]
         if new:
-            if len(self.known) + len(new) > REMEMBERED:
-                # Words met early are the frequent ones.
-                self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-                new = [w for w in set(words) if w not in self.known]
             encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
             self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        return b"".join(map(self.known.__getitem__, words))
+        ids = [b"".join(map(self.known.__getitem__, own)) for own in words]
+        for w in new:
+            if len(w) > LONGEST_REMEMBERED:
+                del self.known[w]
+        return ids
 
 
 SHARD_SCHEMA = ("part int, shard int, doc_ids array<long>, counts array<long>, n_ids long, first_symbol long, "
@@ -148,18 +155,31 @@ def _packed(part: int, shard: int, doc_ids: list, texts: list[bytes]) -> pa.Reco
     return pa.record_batch([pa.array([v], k) for v, k in zip(row.values(), kinds)], list(row))
 
 
+def _encoded(encoder, batches):
+    """Document ids and their texts' token ids, encoded some two million characters at a time."""
+    doc_ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            doc_ids.append(doc_id)
+            texts.append(text.as_py() or "")
+            size += len(texts[-1])
+            if size >= ENCODED_AT_ONCE:
+                yield from zip(doc_ids, encoder.value.encode(texts))
+                doc_ids, texts, size = [], [], 0
+    yield from zip(doc_ids, encoder.value.encode(texts))
+
+
 def _shards(encoder, end_id: int, shard_ids: int):
     def run(batches):
         part, shard, size, end = TaskContext.get().partitionId(), 0, 0, np.array([end_id], "<u4").tobytes()
         doc_ids, texts = [], []
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                doc_ids.append(doc_id)
-                texts.append(encoder.value.encode(text.as_py() or "") + end)
-                size += len(texts[-1]) // 4
-                if size >= shard_ids:
-                    yield _packed(part, shard, doc_ids, texts)
-                    doc_ids, texts, shard, size = [], [], shard + 1, 0
+        for doc_id, ids in _encoded(encoder, batches):
+            doc_ids.append(doc_id)
+            texts.append(ids + end)
+            size += len(texts[-1]) // 4
+            if size >= shard_ids:
+                yield _packed(part, shard, doc_ids, texts)
+                doc_ids, texts, shard, size = [], [], shard + 1, 0
         if doc_ids:
             yield _packed(part, shard, doc_ids, texts)
     return run
