@@ -2,11 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldlens.session import work_path
 
 BROADCAST_ROWS = 1 << 21
+BATCH_SETTING, USUAL_BATCH, TEXT_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Have texts handed to Python in batches of 8 MB, which keeps the memory of a task small.
+
+    Changes the session's setting, unless the user has already changed it from Spark's own.
+    """
+    if spark.conf.get(BATCH_SETTING) == USUAL_BATCH:
+        spark.conf.set(BATCH_SETTING, TEXT_BATCH)
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
