@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from yieldlens.llm import decontaminate, ngram_join, pii, prefix_bpe, quality_ledger
 from yieldlens.llm.queries import tokenizer_file
-from yieldlens.llm.shared_tables import broadcast_if_few, stored
+from yieldlens.llm.shared_tables import broadcast_if_few, stored, use_text_batches
 from yieldlens.sources.tables import read_table
 
 
 def _packed(documents: DataFrame) -> DataFrame:
     """Each document as one column, so that no name of its columns clashes with an operator's."""
+    use_text_batches(documents.sparkSession)
     return documents.select(F.struct("*").alias("document"))
 
 
@@ -83,6 +84,7 @@ def encode_tokens(spark: SparkSession, documents: DataFrame, tables_dir: str) ->
 
     A repeated row is encoded each time; a null text has no ids.
     """
+    use_text_batches(spark)
     return prefix_bpe.encode_documents(documents, tokenizer_file("byte_bpe_50k.tiktoken"))
 
 
