@@ -12,8 +12,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import (attempts, energy, export, health, ingest, merge, periods, readings as rd,
-                                 reports, rollup, series, sketches, trends)
+from yieldlens.operators import (attempts, battery, breaks, energy, export, health, ingest, intervals, merge, periods,
+                                 readings as rd, reports, rollup, series, sketches, trends)
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import read_table
 
@@ -216,6 +216,19 @@ def peer_performance_by_month(spark: SparkSession, tables_dir: str) -> DataFrame
         _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
 
 
+def performance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return breaks.performance_breaks(
+        _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
+
+
+def battery_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return battery.battery_cycles(_readings(spark, tables_dir, (*battery.CHARGE_INPUT, "received_at")))
+
+
+def energy_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return intervals.energy_by_interval(_readings(spark, tables_dir))
+
+
 def lifetime_energy_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.lifetime_energy_trend(_daily(spark, tables_dir))
 

@@ -45,17 +45,21 @@ def peer_yield_by_day(yields: DataFrame) -> DataFrame:
     return ranked.groupBy("day").agg(((picked[0] + picked[1]) / 2).alias("peer_yield"))
 
 
+def with_peer_yield(daily: DataFrame, devices: DataFrame) -> DataFrame:
+    """Day energies of inverters of known capacity ``kw``, with ``per_kw`` and the day's ``peer_yield``."""
+    rated = devices.where("capacity_kw > 0").select("inverter_sn", F.col("capacity_kw").cast("double").alias("kw"))
+    yields = (daily.where("energy_kwh is not null").join(rated, "inverter_sn")
+              .withColumn("per_kw", F.col("energy_kwh").cast("double") / F.col("kw")))
+    return yields.join(F.broadcast(peer_yield_by_day(yields)), "day")
+
+
 def peer_performance_by_month(daily: DataFrame, devices: DataFrame) -> DataFrame:
     """Per inverter and month: its energy against what its peers made per kW on the same days.
 
     Bad weather lowers the peers too, so a low ``performance`` points at the inverter: dirt,
     shade, ageing or a failed string.  Inverters without a known capacity take no part.
     """
-    rated = devices.where("capacity_kw > 0").select("inverter_sn", F.col("capacity_kw").cast("double").alias("kw"))
-    yields = (daily.where("energy_kwh is not null").join(rated, "inverter_sn")
-              .withColumn("per_kw", F.col("energy_kwh").cast("double") / F.col("kw")))
-    expected = yields.join(F.broadcast(peer_yield_by_day(yields)), "day")
-    months = (with_year_month(expected).groupBy("inverter_sn", "year", "month")
+    months = (with_year_month(with_peer_yield(daily, devices)).groupBy("inverter_sn", "year", "month")
               .agg(F.count(F.lit(1)).alias("days"), F.sum("energy_kwh").cast("double").alias("energy_kwh"),
                    F.sum(F.col("peer_yield") * F.col("kw")).alias("expected_kwh")))
     return months.withColumn("performance", F.when(F.col("expected_kwh") > 0,
