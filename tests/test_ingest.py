@@ -110,3 +110,9 @@ def test_a_line_is_exactly_one_object(spark):
              '{"success": "", "result": {"sn": "L"}}': "api_error"}
     frame = spark.createDataFrame([(line, None, "f") for line in lines], "line string, received_at timestamp, source_file string")
     assert {r["line"]: r["status"] for r in ingest.classify_payloads(frame).collect()} == lines
+
+
+def test_times_followed_by_a_line_break_are_bad(spark):
+    lines = [envelope(dict(GOOD, uploadTime="2026-06-01 12:00:00\n")), envelope(dict(GOOD, utcDateTime="2026-06-01T10:00:00Z\n")), envelope(GOOD)]
+    typed = ingest.project_samples(lines_df(spark, lines))
+    assert sorted(str(r["reject_reason"]) for r in typed.collect()) == ["None", "bad_time", "bad_time"]

@@ -5,13 +5,16 @@ import os
 import shutil
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import rows
+from tests.test_ingest import GOOD, envelope, lines_df
 from yieldlens.operators.attempts import throttle_decisions
 from yieldlens.operators.rollup import daily_rollup
-from yieldlens.plans import daily_table
+from yieldlens.plans import daily_table, history
 from yieldlens.schemas import LOGIN_ATTEMPTS_SCHEMA, READINGS_SCHEMA
-from yieldlens.streaming import rollup_stream, throttle_stream
+from yieldlens.sources.payload_files import stream_landed_table
+from yieldlens.streaming import ingest_stream, live_status, rollup_stream, throttle_stream
 
 RUN = dt.datetime(2026, 3, 9, tzinfo=dt.timezone.utc)
 
@@ -73,3 +76,83 @@ def test_a_backlog_after_a_long_stop_is_decided_as_without_the_stop(spark, scrat
                       .option("recursiveFileLookup", "true").parquet(landing))
             throttle_stream.start_throttle_stream(stream, sink, f"{scratch_dir}/state").awaitTermination()
     assert _same(throttle_decisions(attempts), spark.read.parquet(sink))
+
+
+def test_live_status_that_dies_while_it_replaces_buckets_loses_no_inverter(spark, scratch_dir, monkeypatch):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/status"
+
+    def run(names, hour):
+        log = [(f"2026-03-08 {hour}:00:00", 10 * i, i, name) for i, name in enumerate(names)]
+        rows.readings(spark, log).coalesce(1).write.mode("append").parquet(landing)
+        restart()
+
+    def restart():
+        stream = spark.readStream.schema(READINGS_SCHEMA).parquet(landing)
+        live_status.start_live_status_stream(stream, table, f"{scratch_dir}/state").awaitTermination()
+    names = [f"INV{i}" for i in range(200)]
+    run(names, 10)
+
+    def dies(table_rows, path):
+        for row in table_rows.select("bucket").distinct().collect():
+            shutil.rmtree(f"{path}/bucket={row['bucket']}")
+        raise OSError("executor lost")
+    with monkeypatch.context() as patch:
+        patch.setattr(live_status, "_overwrite_buckets", dies)
+        with pytest.raises(StreamingQueryException):
+            run(names[:60], 11)
+    restart()
+    found = {r["inverter_sn"]: r["latest_upload_time"].hour for r in live_status.read_status(spark, table).collect()}
+    assert found == {name: 11 if i < 60 else 10 for i, name in enumerate(names)}
+
+
+def test_rollup_stream_that_dies_while_it_replaces_a_month_keeps_all_loggers(spark, scratch_dir, monkeypatch):
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/daily"
+    both = rows.readings(spark, [("2026-03-08 12:00:00", 5, 5, "INV1", "LOG1"), ("2026-03-08 12:00:00", 4, 2, "INV1", "LOG2")])
+    later = rows.readings(spark, [("2026-03-08 13:00:00", 100, 3, "INV1", "LOG2")])
+
+    def run():
+        stream = spark.readStream.schema(READINGS_SCHEMA).parquet(landing)
+        rollup_stream.start_daily_rollup_stream(stream, table, f"{scratch_dir}/state").awaitTermination()
+
+    def dies(_, path):
+        shutil.rmtree(f"{path}/month_start=2026-03-01")
+        raise OSError("executor lost")
+    both.coalesce(1).write.parquet(landing)
+    run()
+    later.coalesce(1).write.mode("append").parquet(landing)
+    with monkeypatch.context() as patch:
+        patch.setattr(rollup_stream, "_overwrite_logger_months", dies)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    assert _same(daily_rollup(both.unionByName(later)), spark.read.parquet(table))
+
+
+def test_an_ingest_stream_with_a_new_checkpoint_loses_no_line(spark, scratch_dir):
+    history.write_history(rows.readings(spark, [("2026-05-03 12:00:00", 1, 2)]), f"{scratch_dir}/readings")
+    for n, time in enumerate(("2026-06-01 08:00:00", "2026-06-01 09:00:00")):
+        landing = f"{scratch_dir}/landing{n}"
+        lines_df(spark, [envelope(dict(GOOD, uploadTime=time))]).coalesce(1).write.parquet(landing)
+        ingest_stream.start_ingest_stream(stream_landed_table(spark, landing), f"{scratch_dir}/readings", f"{scratch_dir}/log",
+                                          f"{scratch_dir}/state{n}").awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/readings").count() == 3
+    assert ingest_stream.appended_readings(spark, f"{scratch_dir}/log").count() == 2
+
+
+def test_a_copy_of_a_sign_in_that_lands_much_later_changes_nothing(spark, scratch_dir):
+    attempts = rows.attempts(spark, [(0, False), (9 * 86_400, False, "c2"), (10 * 86_400, False, "c2")])
+    landing, sink = f"{scratch_dir}/landing", f"{scratch_dir}/decisions"
+    os.makedirs(landing)
+    landed = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc).timestamp()
+    for n, (attempt, days) in enumerate([(1, 0), (2, 9), (1, 9.5), (3, 10)]):
+        attempts.where(attempts.attempt_id == attempt).coalesce(1).write.parquet(f"{landing}/part={n}")
+        for name in os.listdir(f"{landing}/part={n}"):
+            os.utime(f"{landing}/part={n}/{name}", (landed + 86_400 * days, landed + 86_400 * days))
+        stream = (spark.readStream.schema(LOGIN_ATTEMPTS_SCHEMA).option("maxFilesPerTrigger", 1)
+                  .option("recursiveFileLookup", "true").parquet(landing))
+        query = throttle_stream.start_throttle_stream(stream, sink, f"{scratch_dir}/state")
+        query.awaitTermination()
+    assert _same(throttle_decisions(attempts), spark.read.parquet(sink))
+    clients = [op for op in query.lastProgress["stateOperators"] if "applyInPandas" in op["operatorName"]
+               or "flatMapGroups" in op["operatorName"]]
+    assert [op["numRowsTotal"] for op in clients] == [1]  # the first client's state is gone

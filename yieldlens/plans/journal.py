@@ -8,6 +8,7 @@ first.  Entries of other runs are never deleted, only marked as applied.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +44,21 @@ def open_entries(spark: SparkSession, path: str, kind: str) -> list[str]:
 def mark_applied(spark: SparkSession, entry: str) -> None:
     fs, jpath = hadoop_path(spark, f"{entry}/_REPLAYED")
     fs.createNewFile(jpath)
+
+
+def finish_replacing(spark: SparkSession, path: str, kind: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Write what earlier runs saved for the table at ``path`` but may not have written."""
+    for entry in open_entries(spark, path, kind):
+        write(spark.read.parquet(entry), path)
+        mark_applied(spark, entry)
+
+
+def replace_safely(rows: DataFrame, path: str, kind: str, write: Callable[[DataFrame, str], None]) -> None:
+    """Have ``write`` overwrite partitions of a table, with the rows saved until that is done.
+
+    Overwriting removes a partition before its new rows are in place.  If the run stops there,
+    ``finish_replacing`` puts them in place; call it before the table is read again.
+    """
+    entry = save_entry(rows, path, kind)
+    write(rows.sparkSession.read.parquet(entry), path)
+    drop_entry(rows.sparkSession, entry)

@@ -5,11 +5,14 @@ is the deduplication state: a key stays stored forever, so it never needs to exp
 from a state store.  Per batch the job first writes a log of its outcomes, its
 quarantined lines and the readings it will append, and only then appends.  A replayed
 batch (after a failure or restart) finds its log and reuses it, so no line is counted
-twice and no reading is appended twice.
+twice and no reading is appended twice.  A stream with a new checkpoint counts its batches
+from 0 again, so the log tells batches apart by the stream's id as well.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,12 +24,17 @@ from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import exists
 
 
-def _batch_dir(root: str, batch_id: int) -> str:
-    return f"{root}/batch_id={batch_id}"
+def _batch_dir(root: str, batch: str) -> str:
+    return f"{root}/batch_id={batch}"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made the checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, readings_path: str, log_path: str) -> None:
-    """Ingest one micro-batch (idempotent per ``batch_id``)."""
+def ingest_batch(batch: DataFrame, batch_id: str, readings_path: str, log_path: str) -> None:
+    """Ingest one micro-batch (idempotent per ``batch_id``, which names the stream too)."""
     spark = batch.sparkSession
     log = _batch_dir(f"{log_path}/new_readings", batch_id)
     if not exists(spark, f"{log}/_SUCCESS"):
@@ -47,7 +55,8 @@ def start_ingest_stream(lines: DataFrame, readings_path: str, log_path: str, che
                         available_now: bool = True) -> StreamingQuery:
     """Start ingesting a stream of payload lines into the readings history table."""
     writer = (lines.writeStream
-              .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, readings_path, log_path))
+              .foreachBatch(lambda df, batch_id: ingest_batch(
+                  df, f"{stream_id(df.sparkSession, checkpoint)}-{batch_id}", readings_path, log_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from yieldlens.plans.journal import finish_replacing, replace_safely
 from yieldlens.sources.tables import exists
 
 # Functions here run on Python workers; ship them by value so executors need not
@@ -83,23 +84,29 @@ def _bucket() -> F.Column:
     return F.pmod(F.xxhash64("inverter_sn"), F.lit(STATUS_BUCKETS)).cast("int")
 
 
+def _overwrite_buckets(rows: DataFrame, table_path: str) -> None:
+    (rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table_path))
+
+
 def replace_status(updates: DataFrame, batch_id: int, table_path: str) -> None:
     """Merge one micro-batch of updated inverters into the live status table.
 
     The table is partitioned into hash buckets of inverter_sn; only the buckets holding
     updated inverters are read, merged and overwritten, so a batch rewrites a fraction
-    of the fleet's rows, not all of them.
+    of the fleet's rows, not all of them.  A run that stops while it overwrites them loses no
+    inverter: the next batch finishes its work first.
     """
     spark = updates.sparkSession
+    finish_replacing(spark, table_path, "status", _overwrite_buckets)
     fresh = updates.withColumn("bucket", _bucket()).checkpoint(eager=True)
     table = fresh
-    if exists(spark, f"{table_path}/_SUCCESS"):
+    if exists(spark, table_path):
         touched = fresh.select("bucket").distinct()
         current = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi")
         kept = current.join(fresh.select("inverter_sn"), "inverter_sn", "left_anti")
-        table = kept.unionByName(fresh).checkpoint(eager=True)
-    (table.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+        table = kept.unionByName(fresh)
+    replace_safely(table, table_path, "status", _overwrite_buckets)
 
 
 def start_live_status_stream(readings: DataFrame, table_path: str, checkpoint: str,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from yieldlens.plans.daily_table import finish_interrupted_write, read_daily_table, write_daily_months
+from yieldlens.plans.journal import finish_replacing, replace_safely
 from yieldlens.operators.merge import upsert_daily
 from yieldlens.sources.tables import exists
 
@@ -50,9 +51,16 @@ def logger_days_stream(readings: DataFrame, lateness: str = LATENESS) -> DataFra
         F.size("_firsts").cast("bigint").alias("samples"))
 
 
+def _overwrite_logger_months(rows: DataFrame, path: str) -> None:
+    (rows.repartitionByRange("month_start", "day", "inverter_sn", "sn")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("month_start").parquet(path))
+
+
 def _merge_logger_days(fresh: DataFrame, path: str) -> DataFrame:
     """Put new figures of logger-days into their table; returns the touched months' rows."""
     spark = fresh.sparkSession
+    finish_replacing(spark, path, "months", _overwrite_logger_months)
     rows = fresh.withColumn("_new", F.lit(True))
     if exists(spark, path):
         months = fresh.select("month_start").distinct()
@@ -62,9 +70,7 @@ def _merge_logger_days(fresh: DataFrame, path: str) -> DataFrame:
     merged = (rows.groupBy("inverter_sn", "sn", "day", "month_start").agg(newest)
               .select("inverter_sn", "sn", "day", "month_start", "_n.energy_kwh", "_n.peak_acpower", "_n.samples")
               .checkpoint(eager=True))
-    (merged.repartitionByRange("month_start", "day", "inverter_sn", "sn")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month_start").parquet(path))
+    replace_safely(merged, path, "months", _overwrite_logger_months)
     return merged
 
 

@@ -7,9 +7,9 @@ late attempt affects only that client, which is why neither stream uses a global
 event-time watermark on ``ts``.  Time is instead the log's own: when the file holding an
 attempt was written.  It does not depend on when the stream runs, so a backlog after a long
 stop is decided as it would have been without the stop.  Repeated attempt rows (copies of one
-logged attempt) are dropped when they land within ``repeat_horizon`` of the first, and a
-client's state expires once nothing has landed for it for that horizon and one window.  An
-attempt that lands later than that after its client's last one finds no earlier failures.
+logged attempt) are dropped however late they land; for that, the state store keeps every
+attempt's id, a few bytes each on disk.  A client's state expires once nothing has landed for
+it for one window.  Files may land up to ``LATENESS_DAYS`` after newer ones.
 """
 
 from __future__ import annotations
@@ -38,23 +38,26 @@ FAILURES_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean,
 STATE_SCHEMA = "failures array<bigint>"
 
 
-REPEAT_HORIZON = "7 days"
+LATENESS_DAYS = 7
 
 
-def arrivals(attempts: DataFrame, repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
-    """Attempts of a stream of files, with repeated rows dropped (landed within
-    ``repeat_horizon``) and the attempt time in microseconds."""
+def arrivals(attempts: DataFrame) -> DataFrame:
+    """Attempts of a stream of files, each id once, with the attempt time in microseconds."""
     return (attempts.select("attempt_id", "client", "ts", "ok",
                             F.col("_metadata.file_modification_time").alias("_arrival"))
-            .withWatermark("_arrival", repeat_horizon)
-            .dropDuplicatesWithinWatermark(["attempt_id"])
+            .withWatermark("_arrival", f"{LATENESS_DAYS} days")
+            .dropDuplicates(["attempt_id"])
             .withColumn("_t", F.unix_micros("ts")))
 
 
 def _expire_after(state: GroupState, pdf: pd.DataFrame, window_seconds: int) -> None:
-    """Time the client's state out one window after its latest arrival."""
+    """Time the client's state out one window after its latest arrival.
+
+    The watermark, which the timer waits for, runs behind the newest arrival by the lateness.
+    """
     latest_ms = int(pd.Timestamp(pdf["_arrival"].max()).value // 1_000_000)
-    state.setTimeoutTimestamp(max(latest_ms + window_seconds * 1000, state.getCurrentWatermarkMs() + 1))
+    due_ms = latest_ms + window_seconds * 1000 - LATENESS_DAYS * 86_400_000
+    state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
 
 
 def _client_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
@@ -123,18 +126,16 @@ def _trailing(window_seconds: int, limit: int):
     return count
 
 
-def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5,
-                    repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
+def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5) -> DataFrame:
     """Limiter decisions (blocked, failed, ok) for a stream of sign-in attempts."""
-    return arrivals(attempts, repeat_horizon).groupBy("client").applyInPandasWithState(
+    return arrivals(attempts).groupBy("client").applyInPandasWithState(
         _limiter(window_seconds, limit), DECISION_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
 
-def trailing_failures_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5,
-                             repeat_horizon: str = REPEAT_HORIZON) -> DataFrame:
+def trailing_failures_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5) -> DataFrame:
     """Each attempt's failures in the client's trailing window and the limit flag."""
-    return arrivals(attempts, repeat_horizon).groupBy("client").applyInPandasWithState(
+    return arrivals(attempts).groupBy("client").applyInPandasWithState(
         _trailing(window_seconds, limit), FAILURES_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout)
 
