@@ -13,7 +13,8 @@ from yieldlens.plans import daily_table, history
 from yieldlens.operators.readings import recent_samples, scan_samples_span
 from yieldlens.schemas import READING_COLUMNS
 
-PYTHON_JOBS = {"throttle_decisions", "blocked_clients_summary"}
+# Folds with feedback, rainflow counting and change points have no form in Spark's own functions.
+PYTHON_JOBS = {"throttle_decisions", "blocked_clients_summary", "battery_cycles", "performance_breaks"}
 JOB_NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                    if f.__module__ == jobs.__name__ and not n.startswith("_"))
 
