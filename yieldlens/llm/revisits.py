@@ -70,12 +70,14 @@ def resolve_revisits(records: DataFrame, slice_seconds: int = SLICE_SECONDS) ->
                 .join(handed, ["url_key", "slice"])
                 .select("record_id", F.coalesce("found", "handed")["record_id"].alias("refers_to")))
 
-    stored = records.select(F.col("record_id").alias("refers_to"), F.col("payload_digest").alias("old_digest"),
+    stored = records.select(F.col("record_id").alias("_response"), F.col("payload_digest").alias("old_digest"),
                             F.expr(_fields("headers")).alias("old")).where(F.col("record_type") == "response")
     revisits = (records.where("record_type = 'revisit'")
                 .select("record_id", canonical_url(F.col("url")).alias("url_key"), "payload_digest",
                         F.expr(_fields("headers")).alias("new")))
-    both = revisits.join(referred, "record_id", "left").join(stored, "refers_to", "left")
+    # A revisit without a response looks for its own id, which no response has: nulls would meet in one task.
+    both = (revisits.join(referred, "record_id", "left").withColumn("_response", F.coalesce("refers_to", "record_id"))
+            .join(stored, "_response", "left"))
 
     def value(fields: str, name: str) -> Column:
         return F.expr(f"regexp_replace(get(filter({fields}, e -> e.key = '{name}'), 0).value, '^W/', '')")
