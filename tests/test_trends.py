@@ -40,6 +40,16 @@ def test_an_inverter_is_judged_only_on_days_it_has_energy(spark):
     assert got == {"A": (1, 10.0, 15.0), "B": (2, 70.0, 60.0), "C": (1, 9.0, 9.0)}
 
 
+def test_degradation_compares_each_day_with_the_same_day_a_year_earlier(spark):
+    """A makes 10 % less a year than B and C, which set the pace; 2024-02-29 and 2023 have no partner."""
+    days = [("2024-02-29", 99), ("2024-03-01", 10), ("2024-03-02", 10), ("2024-03-03", 10), ("2025-03-01", 9), ("2025-03-02", 9), ("2025-03-03", 4),
+            ("2025-03-04", 9), ("2026-03-02", 8.1), ("2023-02-28", 10)]
+    daily = rows.daily(spark, [(day, energy, "A") for day, energy in days] + [(day, 20, name) for day, _ in days for name in "BC"])
+    devices = spark.createDataFrame([(name, rows.dec(5)) for name in "ABC"], DEVICES)
+    got = {r["inverter_sn"]: tuple(r)[1:] for r in trends.degradation_rate(daily, devices).collect()}
+    assert got["A"] == pytest.approx((4, 0.9, 0.4, 0.9)) and got["B"] == (4, 1.0, 1.0, 1.0)
+
+
 def test_trend_fills_silent_months_and_compares_whole_years(spark):
     daily = rows.daily(spark, [("2024-02-10", 100), ("2025-01-05", 20), ("2025-06-01", None), ("2026-01-31", 90)])
     got = {(r["year"], r["month"]): r for r in trends.lifetime_energy_trend(daily).collect()}

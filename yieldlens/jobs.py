@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from yieldlens.operators import (attempts, battery, breaks, energy, export, health, ingest, intervals, merge, periods,
+from yieldlens.operators import (attempts, battery, breaks, campaigns, energy, export, health, ingest, intervals, merge, periods,
                                  readings as rd, reports, rollup, series, sketches, trends)
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import read_table
@@ -221,6 +221,17 @@ def performance_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
 
 
+def degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.degradation_rate(
+        _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
+
+
+def clock_offsets(spark: SparkSession, tables_dir: str, max_minutes: int = 15) -> DataFrame:
+    return health.clock_offsets(
+        read_table(spark, tables_dir, "readings", (*READING_KEY, "received_at")),
+        read_table(spark, tables_dir, "devices", ("inverter_sn", "time_zone")), max_minutes)
+
+
 def battery_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return battery.battery_cycles(_readings(spark, tables_dir, (*battery.CHARGE_INPUT, "received_at")))
 
@@ -375,6 +386,10 @@ def approx_top_failing_clients(spark: SparkSession, tables_dir: str) -> DataFram
     return attempts.top_failing_clients(_attempts(spark, tables_dir))
 
 
+def sign_in_campaigns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return campaigns.sign_in_campaigns(_attempts(spark, tables_dir))
+
+
 # Sketches -----------------------------------------------------------------------------
 
 def approx_active_devices_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

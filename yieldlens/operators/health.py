@@ -2,16 +2,19 @@
 
 These find what the daily figures silently absorb: conflicting repeated keys, silent
 or unregistered inverters, gaps, counter resets, readings too late for the nightly
-refresh, days without a usable counter, and stored days that drifted from readings.
+refresh, days without a usable counter, wrong clocks, and stored days that drifted from
+readings.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from yieldlens.functions.dates import wall_clock_micros
+from yieldlens.operators.medians import exact_median
 from yieldlens.operators.readings import dedup_readings, with_day
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 
@@ -67,6 +70,34 @@ def silent_devices(devices: DataFrame, readings: DataFrame, as_of: dt.date, days
         F.datediff(F.lit(as_of), F.to_date("last_upload_time")).cast("int").alias("days_silent"))
 
 
+def _zone_names(spark: SparkSession) -> list[str]:
+    """The names of time zones that Spark can convert to; a few hundred."""
+    return list(spark.sparkContext._jvm.java.time.ZoneId.getAvailableZoneIds()) + ["EST", "HST", "MST"]
+
+
+def clock_offsets(readings: DataFrame, devices: DataFrame, max_minutes: int = 15) -> DataFrame:
+    """Per registered inverter and month: how far its clock is from the time readings arrive.
+
+    ``offset_s`` is the median of reading time less arrival time on the wall clock of the
+    inverter's zone, so late arrivals do not count; usually readings arrive a few minutes after
+    they are taken.  A clock is ``wrong`` if it is off by more than ``max_minutes``, as after a
+    mistaken zone or a missed change to summer time.  Both are NULL if the zone's name is unknown.
+    """
+    # Of repeated readings the one received first counts, and nothing but its arrival matters.
+    arrivals = readings.groupBy(*READING_KEY).agg(F.min("received_at").alias("received_at"))
+    known = F.col("time_zone").isin(_zone_names(readings.sparkSession))
+    zones = devices.select("inverter_sn", F.when(known, F.col("time_zone")).alias("zone"))
+    arrived = F.unix_micros(F.from_utc_timestamp("received_at", F.col("zone")))
+    offsets = arrivals.join(zones, "inverter_sn").select(
+        "inverter_sn", F.year("upload_time").alias("year"), F.month("upload_time").alias("month"),
+        F.isnotnull("zone").alias("known"),
+        F.coalesce((wall_clock_micros(F.col("upload_time")) - arrived) / 1e6, F.lit(0.0)).alias("offset"))
+    months = exact_median(offsets, ("inverter_sn", "year", "month", "known"), "offset", cell=10)
+    offset = F.when(F.col("known"), F.col("median"))
+    return months.select("inverter_sn", "year", "month", F.col("total").alias("readings"), offset.alias("offset_s"),
+                         (F.abs(offset) > max_minutes * 60).alias("wrong"))
+
+
 def missing_days(readings: DataFrame) -> DataFrame:
     """Runs of local days without a reading between each inverter's first and last
     reporting day."""

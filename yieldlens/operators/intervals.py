@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yieldlens.functions.dates import since_midnight
 from yieldlens.operators.readings import dedup_readings
 
-DAY_US = 86_400_000_000
-
-
-def _since_midnight(time: Column) -> Column:
-    """Microseconds on the wall clock since midnight."""
-    return ((F.hour(time) * 3600 + F.minute(time) * 60).cast("long") * 1_000_000
-            + (F.date_part(F.lit("SECOND"), time) * 1_000_000).cast("long"))
-
 
 def energy_by_interval(readings: DataFrame, minutes: int = 15) -> DataFrame:
     """Per inverter and interval of the day, the energy made in it, where there is any.
@@ -27,7 +20,7 @@ def energy_by_interval(readings: DataFrame, minutes: int = 15) -> DataFrame:
     width = minutes * 60_000_000
     day = ("inverter_sn", "day")
     counters = dedup_readings(readings, ("yield_today_kwh",), cluster=day).where("yield_today_kwh is not null")
-    times = (counters.groupBy(*day, _since_midnight(F.col("upload_time")).alias("until"))
+    times = (counters.groupBy(*day, since_midnight(F.col("upload_time")).alias("until"))
              .agg(F.max("yield_today_kwh").cast("double").alias("counter")))
     in_order = Window.partitionBy(*day).orderBy("until")
     so_far = F.greatest(F.lit(0.0), F.max("counter").over(in_order))

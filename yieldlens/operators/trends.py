@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from yieldlens.functions.numeric import delta_pct
 from yieldlens.operators.energy import with_year_month
+from yieldlens.operators.medians import exact_median
 from yieldlens.operators.readings import dedup_readings
 
 # Width of the cells, in kWh per kW, among which a day's median is looked for.
@@ -20,29 +21,8 @@ KWH = "decimal(12,2)"
 
 
 def peer_yield_by_day(yields: DataFrame) -> DataFrame:
-    """``day`` and ``peer_yield``, the exact median of ``per_kw`` over all its rows.
-
-    Counts per narrow cell tell which cells hold the one or two middle values; only the
-    distinct values of those cells are put in order.  A large fleet's day is therefore never
-    sorted or gathered as a whole.
-    """
-    values = (yields.groupBy("day", "per_kw").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("cell", F.floor(F.col("per_kw") / YIELD_CELL)))
-    day = Window.partitionBy("day")
-    cells = (values.groupBy("day", "cell").agg(F.sum("n").alias("size"))
-             .withColumn("below", F.sum("size").over(day.orderBy("cell")) - F.col("size"))
-             .withColumn("total", F.sum("size").over(day))
-             .withColumn("low", F.floor((F.col("total") - 1) / 2)).withColumn("high", F.floor(F.col("total") / 2)))
-
-    def holds(rank: str, start: Column, size: str) -> Column:
-        return (start <= F.col(rank)) & (F.col(rank) < start + F.col(size))
-
-    middle = cells.where(holds("low", F.col("below"), "size") | holds("high", F.col("below"), "size"))
-    in_cell = Window.partitionBy("day", "cell").orderBy("per_kw")
-    ranked = (values.join(F.broadcast(middle), ["day", "cell"])
-              .withColumn("start", F.col("below") + F.sum("n").over(in_cell) - F.col("n")))
-    picked = [F.max(F.when(holds(rank, F.col("start"), "n"), F.col("per_kw"))) for rank in ("low", "high")]
-    return ranked.groupBy("day").agg(((picked[0] + picked[1]) / 2).alias("peer_yield"))
+    """``day`` and ``peer_yield``, the exact median of ``per_kw`` over all its rows."""
+    return exact_median(yields, ("day",), "per_kw", YIELD_CELL, few_groups=True).select("day", F.col("median").alias("peer_yield"))
 
 
 def with_peer_yield(daily: DataFrame, devices: DataFrame) -> DataFrame:
@@ -66,6 +46,32 @@ def peer_performance_by_month(daily: DataFrame, devices: DataFrame) -> DataFrame
                                                    F.col("energy_kwh") / F.col("expected_kwh")))
 
 
+def degradation_rate(daily: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per inverter: its performance against its peers as a share of a year earlier.
+
+    Each day is compared with the same day of the last year; February 29 has none.
+    ``yearly_ratio`` is the median of the ``pairs`` ratios: 0.98 means that 2 % of the output
+    is lost in a year.  With about 95 % confidence the true value lies between ``low`` and
+    ``high``, two of the ratios in order, so single odd days do not matter.
+    """
+    performance = (with_peer_yield(daily, devices).where("peer_yield > 0")
+                   .select("inverter_sn", F.year("day").alias("year"), F.month("day").alias("month"), F.dayofmonth("day").alias("date"),
+                           (F.col("energy_kwh").cast("double") / (F.col("peer_yield") * F.col("kw"))).alias("now")))
+    years = Window.partitionBy("inverter_sn", "month", "date").orderBy("year")
+    pairs = (performance.withColumn("before", F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("now").over(years)))
+             .where("before > 0"))
+    ratios = (pairs.groupBy("inverter_sn").agg(F.array_sort(F.collect_list(F.col("now") / F.col("before"))).alias("ratios"))
+              .withColumn("pairs", F.size("ratios").cast("bigint")))
+
+    def at(rank: str) -> Column:
+        return F.expr(f"element_at(ratios, cast({rank} as int))")
+
+    return ratios.select(
+        "inverter_sn", "pairs", ((at("floor((pairs + 1) / 2)") + at("floor(pairs / 2) + 1")) / 2).alias("yearly_ratio"),
+        at("greatest(1, floor(pairs / 2 - sqrt(pairs)))").alias("low"),
+        at("least(pairs, ceil(pairs / 2 + sqrt(pairs)) + 1)").alias("high"))
+
+
 def lifetime_energy_trend(daily: DataFrame) -> DataFrame:
     """Per inverter and month since its first reading: energy to date, and the last twelve
     months against the twelve before.
