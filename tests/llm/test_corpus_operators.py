@@ -282,6 +282,18 @@ def test_masking_replaces_only_the_findings(spark):
         "mail [EMAIL] or [IP] now", "iban [IBAN].", "ssn [SSN]", "order 078-05-1120", None]
 
 
+def test_places_and_context_hold_all_through_a_long_text(spark):
+    """Addresses and numbers are made up for the test.  A number counts only with a word like "ssn" nearby."""
+    mixed = "".join(f"😀 {'é' * (i % 97)} ssn 078-05-{1000 + i} a{i}@b.org@c.org {'x' * (50 + i % 53)} order 078-05-{1000 + i} {'-' * 90}" for i in range(600))
+    edges = ["é" * before + " ssn 078-05-1120" for before in range(960, 1010)]
+    texts = [mixed, *edges]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    numbers = {r.doc_id: [(f.start, f.end) for f in r.findings if f.kind == "ssn"] for r in pii.find_personal_data(frame).collect()}
+    assert numbers == {i: [m.span(1) for m in re.finditer(r"ssn ([0-9-]{11})", text)] for i, text in enumerate(texts)}
+    plain = [re.sub(r"a[0-9]+@b\.org", "[EMAIL]", re.sub(r"ssn [0-9-]{11}", "ssn [SSN]", text)) for text in texts]
+    assert [r.text for r in pii.redact(frame).orderBy("doc_id").collect()] == plain
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     accounts = ["ES91 2100 0418 4502 0005 1332", "AT611904300234573201", "BE68 5390 0754 7034", "NO93 8601 1117 947",
                 "DE89 3704 0044 0532 0130 00", "PL61 1090 1014 0000 0712 1981 2874"]

@@ -68,17 +68,33 @@ ALWAYS = ("email", "ip", "card", "phone")
 LEAST_SCORE = 0.5
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.3
+BLOCK_CHARS = 1000
 
 
 NO_SPANS = "cast(array() as array<struct<kind: string, start: bigint, end: bigint, score: double>>)"
 
 
+def _running(values: str, size: str, combine: str, none: str) -> str:
+    """Each value of an array combined with all before it, as in running sums.
+
+    Every step reaches twice as far back as the last, so n values take n log n operations.
+    """
+    return (f"aggregate(sequence(0, length(bin({size} - 1)) - 1), {values}, (s, k) -> zip_with("
+            f"concat(array_repeat({none}, shiftleft(1, k)), slice(s, 1, greatest(0, {size} - shiftleft(1, k)))), s, (a, b) -> {combine}))")
+
+
+def _cut(start: str, length: str) -> str:
+    """A part of the text, from 0, taken from the blocks it lies in, not counted from the text's beginning."""
+    first = f"int(({start}) div {BLOCK_CHARS})"
+    blocks = f"slice(_blocks, {first} + 1, int(({start} + {length}) div {BLOCK_CHARS}) - {first} + 1)"
+    return f"substring(array_join({blocks}, ''), int(({start}) % {BLOCK_CHARS}) + 1, int({length}))"
+
+
 def _places(name: str) -> str:
     """Where the matches of a kind start, from the stretches before them."""
     taken = KINDS[name].step or "length(m)"
-    lengths = f"zip_with(slice(_{name}_gaps, 1, size(_{name})), _{name}, (g, m) -> struct(length(g) as g, {taken} as m))"
-    return (f"aggregate({lengths}, struct(0 as at, cast(array() as array<int>) as starts), "
-            "(a, x) -> struct(a.at + x.g + x.m as at, concat(a.starts, array(a.at + x.g)) as starts), a -> a.starts)")
+    lengths = f"zip_with(slice(_{name}_gaps, 1, size(_{name})), _{name}, (g, m) -> length(g) + {taken})"
+    return f"zip_with({_running(lengths, f'size(_{name})', 'a + b', '0')}, _{name}, (e, m) -> e - {taken})"
 
 
 def _spans(name: str) -> str:
@@ -86,8 +102,7 @@ def _spans(name: str) -> str:
     kind = KINDS[name]
     confirmed = (f"filter(zip_with({_places(name)}, _{name}, (s, m) -> struct(s, m)), "
                  f"x -> exists(array(x.m), m -> {kind.check}))")
-    around = (f"lower(substring(text, greatest(1, x.s + 1 - {CONTEXT_CHARS}), "
-              f"least(x.s, {CONTEXT_CHARS}) + length(x.m) + {CONTEXT_CHARS}))")
+    around = f"lower({_cut(f'greatest(0, x.s - {CONTEXT_CHARS})', f'(least(x.s, {CONTEXT_CHARS}) + length(x.m) + {CONTEXT_CHARS})')})"
     score = f"double(least(1.0, {kind.score} + if({around} rlike '{kind.context}', {CONTEXT_SCORE}, 0.0)))"
     spans = (f"transform({confirmed}, x -> struct('{name}' as kind, bigint(x.s) as start, "
              f"bigint(x.s + length(x.m)) as end, {score} as score))")
@@ -102,6 +117,8 @@ def _with_findings(rows: DataFrame) -> DataFrame:
                              for name, kind in KINDS.items()})
     rows = rows.withColumns({f"_{name}_gaps": F.when(F.size(f"_{name}") > 0, F.split("text", kind.pattern, -1))
                              for name, kind in KINDS.items()})
+    matched = " or ".join(f"size(_{name}) > 0" for name in KINDS)
+    rows = rows.withColumn("_blocks", F.expr(f"if({matched}, regexp_extract_all(text, '(?s).{{1,{BLOCK_CHARS}}}', 0), null)"))
     return rows.withColumn("findings", F.expr(f"concat({', '.join(map(_spans, KINDS))})"))
 
 
@@ -125,11 +142,13 @@ def redact(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """
     others = [F.col(c).alias(f"_kept_{i}") for i, c in enumerate(documents.columns)]
     found = _with_findings(documents.select(*others, F.col(text_column).alias("text")))
-    masked = F.expr(
-        "aggregate(array_sort(transform(findings, x -> struct(x.start, x.end, x.kind))), "
-        "struct(0L as at, '' as out), (a, x) -> if(x.end <= a.at, a, struct(x.end as at, a.out "
-        "|| substring(text, int(a.at + 1), int(greatest(0, x.start - a.at))) || '[' || upper(x.kind) || ']' as out)), "
-        "a -> a.out || substring(text, int(a.at + 1)))")
+    found = found.withColumn("_found", F.array_sort(F.transform("findings", lambda x: F.struct(x["start"], x["end"], x["kind"]))))
+    # Up to where the text is dealt with after each finding, beginning with none.
+    done = _running("transform(_found, x -> x.end)", "size(_found)", "greatest(a, b)", "0L")
+    found = found.withColumn("_done", F.expr(f"if(size(_found) > 0, concat(array(0L), {done}), null)"))
+    pieces = (f"zip_with(_found, slice(_done, 1, size(_found)), (x, at) -> if(x.end <= at, '', "
+              f"{_cut('at', 'greatest(0L, x.start - at)')} || '[' || upper(x.kind) || ']'))")
+    masked = F.expr(f"array_join({pieces}, '') || substring(text, int(element_at(_done, -1)) + 1)")
     text = F.when(F.size("findings") > 0, masked).otherwise(F.col("text"))
     return found.select(*[(text if c == text_column else F.col(f"_kept_{i}")).alias(c)
                           for i, c in enumerate(documents.columns)])
