@@ -69,6 +69,19 @@ def test_self_consumption_spans_months_without_a_complete_reading(spark):
     assert (april["self_use_share"], april["self_sufficiency"]) == (None, 0.0)
 
 
+def test_a_string_that_falls_behind_shows_against_last_year(spark):
+    """String 4 never reports; the third reading lacks string 2 and does not count."""
+    log = [("2025-06-01 12:00:00", 100, 100, 200), ("2026-06-01 12:00:00", 100, 20, 100), ("2026-06-02 12:00:00", 900, None, 0),
+           ("2026-06-03 12:00:00", 100, 30, 50), ("2026-07-01 12:00:00", 0, 0, 0)]
+    out = []
+    for time, *powers in log:
+        values = dict.fromkeys(READINGS_SCHEMA.names) | {f"powerdc{i}": rows.dec(p) for i, p in enumerate(powers, 1)}
+        out.append(tuple((values | {"inverter_sn": "INV1", "sn": "LOG1", "upload_time": rows.ts(time), "received_at": rows.RX}).values()))
+    got = {tuple(r)[1:4]: tuple(r)[4:] for r in trends.string_losses_by_month(spark.createDataFrame(out, READINGS_SCHEMA)).collect()}
+    assert len(got) == 9 and got[2026, 7, 1] == (1, None, None, None)
+    assert got[2026, 6, 2] == (2, 0.125, 0.25, 0.5) and got[2026, 6, 1] == (2, 0.5, 0.25, 2.0) and got[2025, 6, 3] == (1, 0.5, None, None)
+
+
 def test_outage_energy_comes_from_the_lifetime_counter(spark):
     log = _counters(spark, [("2026-01-01 10:00:00", 2, 102, 0, 0), ("2026-01-01 18:00:00", 5, None, 0, 0),
                             ("2026-01-04 08:00:00", None, 131, 0, 0), ("2026-01-04 09:00:00", 3, 133, 0, 0)])

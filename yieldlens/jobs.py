@@ -226,6 +226,10 @@ def degradation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         _daily(spark, tables_dir), read_table(spark, tables_dir, "devices", ("inverter_sn", "capacity_kw")))
 
 
+def string_losses_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.string_losses_by_month(_readings(spark, tables_dir, READING_COLUMNS))
+
+
 def clock_offsets(spark: SparkSession, tables_dir: str, max_minutes: int = 15) -> DataFrame:
     return health.clock_offsets(
         read_table(spark, tables_dir, "readings", (*READING_KEY, "received_at")),

@@ -14,6 +14,7 @@ from yieldlens.functions.numeric import delta_pct
 from yieldlens.operators.energy import with_year_month
 from yieldlens.operators.medians import exact_median
 from yieldlens.operators.readings import dedup_readings
+from yieldlens.schemas import READING_COLUMNS
 
 # Width of the cells, in kWh per kW, among which a day's median is looked for.
 YIELD_CELL = 0.01
@@ -117,6 +118,31 @@ def self_consumption_by_month(readings: DataFrame) -> DataFrame:
             .withColumn("self_sufficiency", F.when(needed > 0, used / needed)))
 
 
+def string_losses_by_month(readings: DataFrame) -> DataFrame:
+    """Per inverter, month and panel string: its share of the DC power, against a year earlier.
+
+    The same month has the same sun, so a ``ratio`` well below 1 marks a string that fell behind
+    the others: dirt, shade or a dead panel.  An inverter has the strings that it ever reported,
+    and readings that lack one of them do not count.
+    """
+    powers = [f"powerdc{i}" for i in range(1, 5)]
+    log = dedup_readings(readings, READING_COLUMNS)
+    month = (with_year_month(log.withColumn("complete", F.array(*[F.isnotnull(c) for c in powers])))
+             .groupBy("inverter_sn", "year", "month", "complete")
+             .agg(F.count(F.lit(1)).alias("n"), F.array(*[F.sum(c) for c in powers]).alias("power")))
+    # Which strings a reading has takes at most 16 forms, so little is left to sort here.
+    has = F.array(*[F.max(F.col("complete")[i]).over(Window.partitionBy("inverter_sn")) for i in range(4)])
+    full = month.withColumn("has", has).where("complete = has and exists(has, h -> h)")
+    total = F.aggregate("power", F.lit(0).cast("decimal(38,2)"), lambda s, p: (s + F.coalesce(p, F.lit(0))).cast("decimal(38,2)"))
+    shares = (full.withColumn("total", total).select("*", F.posexplode("power").alias("i", "own")).where("own is not null")
+              .withColumn("share", F.when(F.col("total") > 0, F.col("own").cast("double") / F.col("total").cast("double"))))
+    years = Window.partitionBy("inverter_sn", "month", "i").orderBy("year")
+    before = F.when(F.lag("year").over(years) == F.col("year") - 1, F.lag("share").over(years))
+    return (shares.withColumn("share_last_year", before)
+            .select("inverter_sn", "year", "month", (F.col("i") + 1).alias("string_no"), F.col("n").alias("readings"), "share", "share_last_year",
+                    F.when(F.col("share_last_year") > 0, F.col("share") / F.col("share_last_year")).alias("ratio")))
+
+
 def outage_energy(readings: DataFrame) -> DataFrame:
     """Energy made during each run of days without readings, from the lifetime counter.
 
