@@ -3,6 +3,7 @@
 import pytest
 
 from tests import rows
+from yieldlens.operators import intervals
 from yieldlens.operators.intervals import energy_by_interval
 
 
@@ -19,3 +20,10 @@ def test_gains_are_shared_out_over_the_time_between_readings(spark):
 
 def test_no_readings(spark):
     assert energy_by_interval(rows.readings(spark, [("2026-03-29 00:30:00", 1, 2)]).limit(0)).collect() == []
+
+
+def test_more_readings_make_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(intervals, "ROWS_A_TASK", 5)
+    log = rows.readings(spark, [(f"2026-03-{day:02d} 12:00:00", day, 1) for day in range(1, 29)] * 4)
+    series = energy_by_interval(log)
+    assert series.rdd.getNumPartitions() == 23 and series.agg({"energy_kwh": "sum"}).first()[0] == pytest.approx(28)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from yieldlens.functions.dates import since_midnight
 from yieldlens.operators.readings import dedup_readings
 
+ROWS_A_TASK = 1 << 19
+
 
 def energy_by_interval(readings: DataFrame, minutes: int = 15) -> DataFrame:
     """Per inverter and interval of the day, the energy made in it, where there is any.
@@ -16,10 +18,14 @@ def energy_by_interval(readings: DataFrame, minutes: int = 15) -> DataFrame:
     readings is shared out evenly over the time between them, so a day's intervals add up to
     its daily energy.  ``minutes`` must divide a day.  An inverter's day is worked on by
     itself; its readings are bounded by the polling rate.
+
+    Readings are counted first.  A task sorts and sums its rows several times over, so their
+    number is kept near ``ROWS_A_TASK``, however many readings there are.
     """
     width = minutes * 60_000_000
     day = ("inverter_sn", "day")
-    counters = dedup_readings(readings, ("yield_today_kwh",), cluster=day).where("yield_today_kwh is not null")
+    tasks = max(readings.count() // ROWS_A_TASK + 1, readings.sparkSession.sparkContext.defaultParallelism)
+    counters = dedup_readings(readings, ("yield_today_kwh",), cluster=day, tasks=tasks).where("yield_today_kwh is not null")
     times = (counters.groupBy(*day, since_midnight(F.col("upload_time")).alias("until"))
              .agg(F.max("yield_today_kwh").cast("double").alias("counter")))
     in_order = Window.partitionBy(*day).orderBy("until")

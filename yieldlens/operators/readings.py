@@ -28,7 +28,7 @@ def with_day(readings: DataFrame) -> DataFrame:
 
 
 def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (),
-                   cluster: tuple[str, ...] = ("inverter_sn", "day", "sn")) -> DataFrame:
+                   cluster: tuple[str, ...] = ("inverter_sn", "day", "sn"), tasks: int | None = None) -> DataFrame:
     """One row per reading key: the row received first.
 
     Ties on ``received_at`` go to the smallest ``yield_today_kwh``, then the smallest
@@ -43,7 +43,8 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
     the fleet's hottest inverter.  A caller may cluster on other columns it has already
     derived from the reading key (all copies of a key then still meet), so that a
     following window or aggregate on those columns needs no second shuffle; such columns
-    are kept in the output.
+    are kept in the output.  ``tasks`` fixes how many tasks share the rows; by default the
+    session's settings do.
     """
     extra = [c for c in columns if c not in (*READING_KEY, "day", "received_at",
                                              "yield_today_kwh", "ac_power_w")]
@@ -57,7 +58,7 @@ def dedup_readings(readings: DataFrame, columns: list[str] | tuple[str, ...] = (
         *[x for c in extra for x in (F.col(c).isNull().alias(f"_{c}_null"), F.col(c).alias(c))],
     )
     derived = [c for c in cluster if c not in (*READING_KEY, "day")]
-    first = (df.repartition(*cluster)
+    first = ((df.repartition(tasks, *cluster) if tasks else df.repartition(*cluster))
                .groupBy("inverter_sn", "day", *derived, "sn", "upload_time")
                .agg(F.min(order).alias("_first")))
     wanted = ["received_at", "yield_today_kwh", "ac_power_w", *extra]
