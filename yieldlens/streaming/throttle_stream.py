@@ -35,7 +35,9 @@ DECISION_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean,
                    "recent_failures bigint, decision string")
 FAILURES_SCHEMA = ("attempt_id bigint, client string, ts timestamp, ok boolean, "
                    "failures bigint, flagged boolean")
-STATE_SCHEMA = "failures array<bigint>"
+# Parallel arrays, one element for each client with recent failures.
+STATE_SCHEMA = "clients array<string>, failures array<array<bigint>>, due array<bigint>"
+BUCKETS = 1024
 
 
 LATENESS_DAYS = 7
@@ -47,40 +49,51 @@ def arrivals(attempts: DataFrame) -> DataFrame:
                             F.col("_metadata.file_modification_time").alias("_arrival"))
             .withWatermark("_arrival", f"{LATENESS_DAYS} days")
             .dropDuplicates(["attempt_id"])
-            .withColumn("_t", F.unix_micros("ts")))
+            .withColumns({"_t": F.unix_micros("ts"), "_arrival_ms": F.unix_millis("_arrival")}))
 
 
-def _expire_after(state: GroupState, pdf: pd.DataFrame, window_seconds: int) -> None:
-    """Time the client's state out one window after its latest arrival.
+def _decide_by_client(decide, window_seconds: int):
+    """The state function of a bucket of clients.
 
-    The watermark, which the timer waits for, runs behind the newest arrival by the lateness.
+    ``decide`` gets a batch's attempts in order of time and the recent failures of each client,
+    which it brings up to date; it returns the output columns that it adds.
     """
-    latest_ms = int(pd.Timestamp(pdf["_arrival"].max()).value // 1_000_000)
-    due_ms = latest_ms + window_seconds * 1000 - LATENESS_DAYS * 86_400_000
-    state.setTimeoutTimestamp(max(due_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _client_rows(batches: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return None
-    return pd.concat(frames).sort_values(["_t", "attempt_id"], kind="stable")
+    def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        failures, due = {}, {}
+        if state.exists:
+            clients, times, dues = state.get
+            failures = {c: list(t) for c, t in zip(clients, times)}
+            due = dict(zip(clients, dues))
+        watermark = state.getCurrentWatermarkMs()
+        frames = [] if state.hasTimedOut else [pdf for pdf in batches if not pdf.empty]
+        if frames:
+            pdf = pd.concat(frames).sort_values(["_t", "attempt_id"], kind="stable")
+            added = decide(pdf, failures)
+            # A client's state ends one window after its latest arrival.  The watermark, which
+            # the timer waits for, runs behind the newest arrival by the lateness.
+            behind = window_seconds * 1000 - LATENESS_DAYS * 86_400_000
+            latest = dict.fromkeys(pdf["client"], 0)
+            for client, arrival in zip(pdf["client"], pdf["_arrival_ms"]):
+                latest[client] = max(latest[client], arrival)
+            due.update((client, max(int(ms) + behind, watermark + 1)) for client, ms in latest.items())
+        kept = [c for c, times in failures.items() if times and due[c] >= watermark]
+        if kept:
+            state.update((kept, [failures[c] for c in kept], [due[c] for c in kept]))
+            state.setTimeoutTimestamp(max(min(due[c] for c in kept), watermark + 1))
+        elif state.exists:
+            state.remove()
+        if frames:
+            yield pd.DataFrame({c: pdf[c].values for c in ("attempt_id", "client", "ts", "ok")} | added)
+    return run
 
 
 def _limiter(window_seconds: int, limit: int):
     window_us = window_seconds * MICROS
 
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _client_rows(batches)
-        if pdf is None:
-            return
-        recorded = list(state.get[0]) if state.exists else []
+    def decide(pdf: pd.DataFrame, failures: dict) -> dict:
         recent, decision = [], []
-        for t, ok in zip(pdf["_t"], pdf["ok"]):
-            recorded = [r for r in recorded if r > t - window_us]
+        for client, t, ok in zip(pdf["client"], pdf["_t"], pdf["ok"]):
+            recorded = [r for r in failures.get(client, ()) if r > t - window_us]
             n = len(recorded)
             recent.append(n)
             if n >= limit:
@@ -91,53 +104,48 @@ def _limiter(window_seconds: int, limit: int):
             else:
                 decision.append("failed")
                 recorded.append(int(t))
-        state.update((recorded,))
-        _expire_after(state, pdf, window_seconds)
-        yield pd.DataFrame({"attempt_id": pdf["attempt_id"].values, "client": pdf["client"].values,
-                            "ts": pdf["ts"].values, "ok": pdf["ok"].values,
-                            "recent_failures": pd.Series(recent, dtype="int64").values,
-                            "decision": decision})
-    return decide
+            failures[client] = recorded
+        return {"recent_failures": pd.Series(recent, dtype="int64").values, "decision": decision}
+    return _decide_by_client(decide, window_seconds)
 
 
 def _trailing(window_seconds: int, limit: int):
     window_us = window_seconds * MICROS
 
-    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        pdf = _client_rows(batches)
-        if pdf is None:
-            return
-        failures = list(state.get[0]) if state.exists else []
-        failures += [int(t) for t, ok in zip(pdf["_t"], pdf["ok"]) if not ok]
-        failures.sort()
+    def count(pdf: pd.DataFrame, failures: dict) -> dict:
+        newest = dict(zip(pdf["client"], pdf["_t"]))
+        for client, t, ok in zip(pdf["client"], pdf["_t"], pdf["ok"]):
+            if not ok:
+                failures.setdefault(client, []).append(int(t))
+        for client in newest.keys() & failures.keys():
+            failures[client].sort()
         counts = []
-        for t in pdf["_t"]:
-            counts.append(bisect_right(failures, t) - bisect_right(failures, t - window_us))
-        newest = int(pdf["_t"].max())
-        state.update(([f for f in failures if f > newest - window_us],))
-        _expire_after(state, pdf, window_seconds)
-        counts_s = pd.Series(counts, dtype="int64")
-        yield pd.DataFrame({"attempt_id": pdf["attempt_id"].values, "client": pdf["client"].values,
-                            "ts": pdf["ts"].values, "ok": pdf["ok"].values,
-                            "failures": counts_s.values, "flagged": (counts_s >= limit).values})
-    return count
+        for client, t in zip(pdf["client"], pdf["_t"]):
+            times = failures.get(client, ())
+            counts.append(bisect_right(times, t) - bisect_right(times, t - window_us))
+        for client in newest.keys() & failures.keys():
+            failures[client] = [f for f in failures[client] if f > newest[client] - window_us]
+        counts = pd.Series(counts, dtype="int64")
+        return {"failures": counts.values, "flagged": (counts >= limit).values}
+    return _decide_by_client(count, window_seconds)
+
+
+def _by_bucket(attempts: DataFrame, decide, schema: str) -> DataFrame:
+    """Clients share a bucket's state, because a call of Python for each client takes far longer
+    than its few attempts."""
+    bucket = F.pmod(F.xxhash64("client"), F.lit(BUCKETS))
+    return arrivals(attempts).withColumn("_bucket", bucket).groupBy("_bucket").applyInPandasWithState(
+        decide, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5) -> DataFrame:
     """Limiter decisions (blocked, failed, ok) for a stream of sign-in attempts."""
-    return arrivals(attempts).groupBy("client").applyInPandasWithState(
-        _limiter(window_seconds, limit), DECISION_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return _by_bucket(attempts, _limiter(window_seconds, limit), DECISION_SCHEMA)
 
 
 def trailing_failures_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5) -> DataFrame:
     """Each attempt's failures in the client's trailing window and the limit flag."""
-    return arrivals(attempts).groupBy("client").applyInPandasWithState(
-        _trailing(window_seconds, limit), FAILURES_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    return _by_bucket(attempts, _trailing(window_seconds, limit), FAILURES_SCHEMA)
 
 
 def _start(df: DataFrame, sink_path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
