@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from tests import rows
 from yieldlens.operators import ingest
 from yieldlens.plans import history
-from yieldlens.plans.ingest import run_ingest
+from yieldlens.plans.ingest import append_readings, run_ingest
 
 # Envelopes below are made up for the tests; serials and values are invented.
 GOOD = {"inverterSN": "INV1", "sn": "LOG1", "acpower": 1500, "yieldtoday": 8.5, "yieldtotal": 4200.1,
@@ -116,3 +116,17 @@ def test_times_followed_by_a_line_break_are_bad(spark):
     lines = [envelope(dict(GOOD, uploadTime="2026-06-01 12:00:00\n")), envelope(dict(GOOD, utcDateTime="2026-06-01T10:00:00Z\n")), envelope(GOOD)]
     typed = ingest.project_samples(lines_df(spark, lines))
     assert sorted(str(r["reject_reason"]) for r in typed.collect()) == ["None", "bad_time", "bad_time"]
+
+
+def test_appending_types_each_line_once(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(line):
+        read.add(1)
+        return line
+
+    lines = lines_df(spark, [envelope({**GOOD, "uploadTime": f"2026-06-01 10:0{i}:00"}) for i in range(5)])
+    history.write_history(rows.readings(spark, [("2026-06-01 10:00:00", 1, 1)]), f"{scratch_dir}/readings")
+    append_readings(spark, lines.withColumn("line", counted("line")), f"{scratch_dir}/readings")
+    assert read.value == 5

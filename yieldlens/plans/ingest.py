@@ -15,7 +15,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yieldlens.operators.ingest import (OUTCOMES, append_new_samples, new_readings, outcomes_by_file, quarantined,
+from yieldlens.operators.ingest import (OUTCOMES, new_readings, outcomes_by_file, quarantined,
                                         quarantined_payloads, rank_accepted, typed_lines, typed_outcomes)
 from yieldlens.operators.merge import MEASURES
 from yieldlens.operators.readings import with_day
@@ -48,8 +48,9 @@ def _stored(spark: SparkSession, readings_path: str) -> DataFrame:
 
 def append_readings(spark: SparkSession, lines: DataFrame, readings_path: str) -> DataFrame:
     """Append the first accepted reading of every new key to the readings history;
-    returns the appended rows (materialized before the write)."""
-    new_rows = append_new_samples(lines, _stored(spark, readings_path)).checkpoint(eager=True)
+    returns the appended rows (materialized before the write).  Lines are typed once."""
+    typed = typed_lines(lines).checkpoint(eager=True)
+    new_rows = new_readings(rank_accepted(typed), _stored(spark, readings_path)).checkpoint(eager=True)
     append_history(new_rows, readings_path)
     return new_rows
 
