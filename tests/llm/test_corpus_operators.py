@@ -117,6 +117,24 @@ def test_token_shards_hold_what_the_tokenizer_gives(spark, documents, scratch_di
             assert np.frombuffer(r.token_ids, "<u4").tolist() == expected
 
 
+def test_new_words_go_to_the_tokenizer_in_small_calls():
+    path, sizes = tokenizer_path("word_bpe_49k.json"), []
+    with open(path, encoding="utf-8") as file:
+        encoder = token_shards.WordEncoder(file.read())
+    encoder.encode([""])
+    plain = encoder.tokenizer
+
+    class Counting:
+        def encode_batch_fast(self, words, **options):
+            sizes.append(len(words))
+            return plain.encode_batch_fast(words, **options)
+
+    encoder.tokenizer = Counting()
+    text = " ".join(f"word{i}" for i in range(5000))
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 5000 and max(sizes) <= 2048
+
+
 def test_repair_reads_any_range():
     rng = random.Random(1)
     for _ in range(500):

@@ -9,8 +9,10 @@ without the rest of the shard.
 
 from __future__ import annotations
 
+import os
 import sys
-from itertools import chain, islice
+from array import array
+from itertools import batched, chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,15 @@ SHARD_IDS = 1 << 20
 LEAST_COUNT = 8
 LEAST_GAIN = 0.01
 SLOTS = 1 << 16
-REMEMBERED = 1_000_000
+REMEMBERED = 340_000
 LONGEST_REMEMBERED = 64
-ENCODED_AT_ONCE = 1 << 21
+WORDS_A_CALL = 2048
+ENCODED_AT_ONCE = 1 << 19
 
 
-def _frequent_pairs(sequence: np.ndarray, least_count: int) -> np.ndarray:
+def _frequent_pairs(pairs: np.ndarray, least_count: int) -> np.ndarray:
     """Pairs of neighbours, as one number each, that occur often; at most one for each slot."""
-    pairs = np.sort(sequence[:-1] << np.uint64(32) | sequence[1:])
+    pairs = np.sort(pairs)
     begins = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
     counts = np.diff(np.append(begins, pairs.size))
     often = counts >= least_count
@@ -43,7 +46,9 @@ def _frequent_pairs(sequence: np.ndarray, least_count: int) -> np.ndarray:
 
 
 def _slot(pairs: np.ndarray) -> np.ndarray:
-    return (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(48)).astype(np.int64)
+    mixed = pairs * np.uint64(0x9E3779B97F4A7C15)
+    mixed >>= np.uint64(48)
+    return mixed.view(np.int64)
 
 
 def compress(ids: np.ndarray, least_count: int = LEAST_COUNT) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -58,8 +63,9 @@ def compress(ids: np.ndarray, least_count: int = LEAST_COUNT) -> tuple[int, np.n
     spans, symbols, before = np.ones(first, np.uint32), first, None
     while sequence.size > 1 and (before is None or sequence.size < before * (1 - LEAST_GAIN)):
         before = sequence.size
-        best = _frequent_pairs(sequence, least_count)
-        pairs = sequence[:-1] << np.uint64(32) | sequence[1:]
+        pairs = sequence[:-1] << np.uint64(32)
+        pairs |= sequence[1:]
+        best = _frequent_pairs(pairs, least_count)
         slots = _slot(pairs)
         hits = np.flatnonzero((best[slots] == pairs) & (pairs != 0))
         if not hits.size:
@@ -111,7 +117,8 @@ class WordEncoder:
     """A tokenizer that drops white space, applied word by word with a memory for words.
 
     No token of such a vocabulary reaches across white space, so a text's ids are those of its
-    words in order.
+    words in order.  Tasks share the cores already, so the tokenizer starts no threads of its own
+    unless the environment variable TOKENIZERS_PARALLELISM says so; each would hold memory.
     """
 
     def __init__(self, definition: str):
@@ -121,8 +128,10 @@ class WordEncoder:
         return {"definition": self.definition, "known": None, "tokenizer": None}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.  New words of all texts go to the tokenizer in one call."""
+        """The ids of each text.  New words of all texts go to the tokenizer together, in calls of
+        ``WORDS_A_CALL``, because what it returns for a word takes far more memory than the ids."""
         if self.tokenizer is None:
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self.tokenizer, self.known = Tokenizer.from_str(self.definition), {}
             self.tokenizer.encode_special_tokens = False
         words = [text.encode().split() for text in texts]
@@ -131,9 +140,9 @@ class WordEncoder:
             # Words met early are the frequent ones.
             self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         new = [w for w in distinct if w not in self.known]
-        if new:
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
+        for some in batched(new, WORDS_A_CALL):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
         ids = [b"".join(map(self.known.__getitem__, own)) for own in words]
         for w in new:
             if len(w) > LONGEST_REMEMBERED:
@@ -156,7 +165,7 @@ def _packed(part: int, shard: int, doc_ids: list, texts: list[bytes]) -> pa.Reco
 
 
 def _encoded(encoder, batches):
-    """Document ids and their texts' token ids, encoded some two million characters at a time."""
+    """Document ids and their texts' token ids, encoded some half a million characters at a time."""
     doc_ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
