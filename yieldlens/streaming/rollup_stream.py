@@ -19,6 +19,7 @@ from yieldlens.plans.daily_table import finish_interrupted_write, read_daily_tab
 from yieldlens.plans.journal import finish_replacing, replace_safely
 from yieldlens.operators.merge import upsert_daily
 from yieldlens.sources.tables import exists
+from yieldlens.streaming.batches import each_batch
 
 LATENESS = "36 days"
 
@@ -98,7 +99,7 @@ def merge_updates(updates: DataFrame, batch_id: int, table_path: str) -> None:
 def start_daily_rollup_stream(readings: DataFrame, table_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     writer = (logger_days_stream(readings).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: merge_updates(df, batch_id, table_path))
+              .foreachBatch(each_batch(readings, lambda df, batch_id: merge_updates(df, batch_id, table_path)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 minutes")
     return writer.start()
