@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from yieldlens.plans.journal import finish_replacing, replace_safely
 from yieldlens.sources.tables import exists
+from yieldlens.streaming.batches import each_batch
 
 # Functions here run on Python workers; ship them by value so executors need not
 # import this package.
@@ -112,7 +113,7 @@ def replace_status(updates: DataFrame, batch_id: int, table_path: str) -> None:
 def start_live_status_stream(readings: DataFrame, table_path: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     writer = (live_status_stream(readings).writeStream.outputMode("update")
-              .foreachBatch(lambda df, batch_id: replace_status(df, batch_id, table_path))
+              .foreachBatch(each_batch(readings, lambda df, batch_id: replace_status(df, batch_id, table_path)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
