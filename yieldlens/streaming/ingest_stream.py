@@ -22,6 +22,7 @@ from yieldlens.operators.ingest import (OUTCOMES, new_readings, quarantined, ran
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import exists
+from yieldlens.streaming.batches import each_batch
 
 
 def _batch_dir(root: str, batch: str) -> str:
@@ -55,8 +56,8 @@ def start_ingest_stream(lines: DataFrame, readings_path: str, log_path: str, che
                         available_now: bool = True) -> StreamingQuery:
     """Start ingesting a stream of payload lines into the readings history table."""
     writer = (lines.writeStream
-              .foreachBatch(lambda df, batch_id: ingest_batch(
-                  df, f"{stream_id(df.sparkSession, checkpoint)}-{batch_id}", readings_path, log_path))
+              .foreachBatch(each_batch(lines, lambda df, batch_id: ingest_batch(
+                  df, f"{stream_id(df.sparkSession, checkpoint)}-{batch_id}", readings_path, log_path)))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
