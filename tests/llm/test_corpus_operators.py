@@ -165,6 +165,14 @@ def test_byte_bpe_equals_plain_bpe_and_survives_edits(bpe):
         assert encoder.walk_back(table) == plain.encode_ordinary(changed)
 
 
+def test_byte_bpe_works_out_a_shared_beginning_once(bpe):
+    encoder, plain = prefix_bpe.PrefixEncoder(bpe[0].ranks).ready(), bpe[1]
+    encoder.encode("so monritakulos")
+    seen = dict(encoder.last_of)
+    assert np.frombuffer(encoder.encode("so monritakulos,"), "<u4").tolist() == plain.encode_ordinary("so monritakulos,")
+    assert seen and encoder.last_of == seen
+
+
 def test_byte_bpe_round_trip_and_edits_of_tables(documents, bpe):
     path, texts = tokenizer_path("byte_bpe_50k.tiktoken"), dict(enumerate(odd_texts()))
     decoded = prefix_bpe.decode_documents(prefix_bpe.encode_documents(documents, path), path).collect()

@@ -15,6 +15,7 @@ from __future__ import annotations
 import base64
 import re
 import sys
+from array import array
 from functools import cached_property
 from itertools import islice
 
@@ -35,7 +36,8 @@ LONGEST_REMEMBERED = 64
 class Remembered(dict):
     """Results of a function by argument; when there are too many, the older half stays.
 
-    Arguments met early are the frequent ones.  Long ones hardly come again and are not kept.
+    Arguments met early are the frequent ones.  Long ones hardly come again and are not kept,
+    nor is a result of None.
     """
 
     def __init__(self, compute, most: int = REMEMBERED):
@@ -43,13 +45,14 @@ class Remembered(dict):
         self.compute, self.most = compute, most
 
     def __missing__(self, key):
-        if len(key) > LONGEST_REMEMBERED:
-            return self.compute(key)
+        value = self.compute(key)
+        if value is None or len(key) > LONGEST_REMEMBERED:
+            return value
         if len(self) >= self.most:
             early = list(islice(self.items(), self.most // 2))
             self.clear()
             self.update(early)
-        value = self[key] = self.compute(key)
+        self[key] = value
         return value
 
 
@@ -72,6 +75,7 @@ class PrefixEncoder:
             self.split = regex.compile(PATTERN)
             self.touching_spaces = re.compile(r"\s\s")
             self.goes_with = Remembered(lambda pair: self.merge(b"".join(self.tokens[t] for t in pair)) == [*pair])
+            self.last_of = Remembered(self._last_token)  # words share beginnings
             self.pieces = Remembered(lambda piece: self._encode_piece(piece.encode()))
             self.after_space = Remembered(
                 lambda word: b"".join(self._encode_piece(p.encode()) for p in self.split.findall(" " + word)))
@@ -108,6 +112,14 @@ class PrefixEncoder:
                 raise ValueError(f"no token ends at byte {end}: the vocabulary lacks single bytes")
         return last
 
+    def _last_token(self, prefix: bytes) -> int:
+        """The last token of one prefix; of the shorter ones, only those that long tokens leave over count."""
+        for start in range(len(prefix)):
+            token = self.ranks.get(prefix[start:])
+            if token is not None and self.goes_with[(self.last_of[prefix[:start]], token) if start else (token,)]:
+                return token
+        raise ValueError(f"no token ends at byte {len(prefix)}: the vocabulary lacks single bytes")
+
     def walk_back(self, last: list[int]) -> list[int]:
         """The encoding of a text, from the last tokens of its prefixes."""
         out, end = [], len(last)
@@ -118,8 +130,15 @@ class PrefixEncoder:
 
     def _encode_piece(self, piece: bytes) -> bytes:
         token = self.ranks.get(piece)
-        ids = [token] if token is not None else self.walk_back(self.last_tokens(piece))
-        return np.array(ids, "<u4").tobytes()
+        if token is not None:
+            return token.to_bytes(4, "little")
+        if len(piece) > LONGEST_REMEMBERED:
+            return np.array(self.walk_back(self.last_tokens(piece)), "<u4").tobytes()
+        ids = []
+        while piece:
+            ids.append(self.last_of[piece])
+            piece = piece[:-len(self.tokens[ids[-1]])]
+        return array("I", reversed(ids)).tobytes()
 
     def _encode_stretch(self, text: str) -> bytes:
         return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
