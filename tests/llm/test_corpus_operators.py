@@ -135,6 +135,31 @@ def test_new_words_go_to_the_tokenizer_in_small_calls():
     assert sum(sizes) == 5000 and max(sizes) <= 2048
 
 
+def test_words_of_known_pieces_do_not_go_to_the_tokenizer():
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(4)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_shards.WordEncoder(file.read())
+    plain = Tokenizer.from_file(path)
+    letters = [*map(chr, range(0x21, 0x250)), "'s", "'LL", "<|startoftext|>", "<|EndOfText|>", "<|", "日", "\u0301", "\xa0"]
+    words = letters + ["".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(5000)]
+    expected = [e.ids for e in plain.encode_batch(words, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(words)] == expected
+    encoder.tokenizer = object()  # would fail if it was asked for a word
+    assert encoder.encode(["émonrita, ÉMONRITA!"]) == [b"".join(encoder.encode(["émonrita", ",", "émonrita", "!"]))]
+
+
+def test_words_are_encoded_right_when_few_are_remembered(monkeypatch):
+    monkeypatch.setattr(token_shards, "REMEMBERED", 4)
+    path = tokenizer_path("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = token_shards.WordEncoder(file.read())
+    plain, rng = Tokenizer.from_file(path), random.Random(6)
+    for _ in range(50):
+        texts = [" ".join(rng.choices(["日本", "w1", "w2", "one", "two.", "x" * 70, "9" * 70], k=6)) for _ in range(5)]
+        expected = [e.ids for e in plain.encode_batch(texts, add_special_tokens=False)]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_repair_reads_any_range():
     rng = random.Random(1)
     for _ in range(500):

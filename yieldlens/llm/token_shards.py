@@ -9,10 +9,12 @@ without the rest of the shard.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import sys
 from array import array
-from itertools import batched, chain, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
+from yieldlens.llm.prefix_bpe import Remembered
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHARD_IDS = 1 << 20
@@ -27,10 +31,23 @@ LEAST_COUNT = 8
 LEAST_GAIN = 0.01
 SLOTS = 1 << 16
 REMEMBERED = 340_000
-LONGEST_REMEMBERED = 64
 WORDS_A_CALL = 2048
 ENCODED_AT_ONCE = 1 << 19
 
+# The first steps of a tokenizer, as its file gives them, that lower-case a text and part letters from marks.
+LOWER_CASE = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]}
+LETTERS_OR_MARKS = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+     "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+# For these letters and marks, Python lower-cases and splits as those steps do.
+LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
+LATIN_WORD = re.compile(f"[!-/:-@[-`{{-~{LATIN}]+").fullmatch
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[^{LATIN}]+").findall
+# Byte-level vocabularies write the bytes that are no visible Latin-1 character as letters from U+0100 on.
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def _frequent_pairs(pairs: np.ndarray, least_count: int) -> np.ndarray:
     """Pairs of neighbours, as one number each, that occur often; at most one for each slot."""
@@ -117,8 +134,11 @@ class WordEncoder:
     """A tokenizer that drops white space, applied word by word with a memory for words.
 
     No token of such a vocabulary reaches across white space, so a text's ids are those of its
-    words in order.  Tasks share the cores already, so the tokenizer starts no threads of its own
-    unless the environment variable TOKENIZERS_PARALLELISM says so; each would hold memory.
+    words in order.  If the tokenizer also lower-cases and parts letters from marks, words of
+    Latin letters and marks are put together from their pieces: these are far fewer, and the
+    tokenizer's model takes a piece without the costly steps before it.  Tasks share the cores
+    already, so the tokenizer starts no threads of its own unless the environment variable
+    TOKENIZERS_PARALLELISM says so; each would hold memory.
     """
 
     def __init__(self, definition: str):
@@ -127,26 +147,44 @@ class WordEncoder:
     def __getstate__(self):
         return {"definition": self.definition, "known": None, "tokenizer": None}
 
+    def _open(self) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self.tokenizer = Tokenizer.from_str(self.definition)
+        self.tokenizer.encode_special_tokens = False
+        self.model, self.whole = self.tokenizer.model, {}
+        self.known = Remembered(self._encode_word, REMEMBERED)
+        self.pieces = Remembered(self._encode_piece, REMEMBERED)
+        parts = json.loads(self.definition)
+        self.parts_words = ((parts["normalizer"], parts["pre_tokenizer"]) == (LOWER_CASE, LETTERS_OR_MARKS)
+                            and all(token["content"].startswith("<|") for token in parts["added_tokens"]))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
+    def _encode_word(self, word: bytes) -> bytes | None:
+        """The ids of a new word, or None if it has to wait for the tokenizer."""
+        if self.parts_words and b"<|" not in word and LATIN_WORD(text := word.decode()):
+            return b"".join(map(self.pieces.__getitem__, PIECES(text.lower())))
+        return self.whole.setdefault(word)
+
+    def _joined(self, text: str) -> bytes | None:
+        ids = list(map(self.known.__getitem__, text.encode().split()))
+        return None if None in ids else b"".join(ids)
+
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text.  New words of all texts go to the tokenizer together, in calls of
+        """The ids of each text.  Waiting words of all texts go to the tokenizer together, in calls of
         ``WORDS_A_CALL``, because what it returns for a word takes far more memory than the ids."""
         if self.tokenizer is None:
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self.tokenizer, self.known = Tokenizer.from_str(self.definition), {}
-            self.tokenizer.encode_special_tokens = False
-        words = [text.encode().split() for text in texts]
-        distinct = set(chain.from_iterable(words))
-        if len(self.known) + len(distinct) > REMEMBERED:
-            # Words met early are the frequent ones.
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        new = [w for w in distinct if w not in self.known]
-        for some in batched(new, WORDS_A_CALL):
-            encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
-        ids = [b"".join(map(self.known.__getitem__, own)) for own in words]
-        for w in new:
-            if len(w) > LONGEST_REMEMBERED:
-                del self.known[w]
+            self._open()
+        ids = [self._joined(text) for text in texts]
+        while waiting := [w for w, own in self.whole.items() if own is None]:
+            for some in batched(waiting, WORDS_A_CALL):
+                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                self.whole.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
+            # Words that were forgotten meanwhile wait for another turn.
+            ids = [self._joined(text) if own is None else own for text, own in zip(texts, ids)]
+        self.whole = {}
         return ids
 
 
