@@ -11,9 +11,11 @@ import os
 import random
 import re
 import tarfile
+import types
 import urllib.parse
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -198,6 +200,24 @@ def test_byte_bpe_works_out_a_shared_beginning_once(bpe):
     assert seen and encoder.last_of == seen
 
 
+def test_byte_bpe_splits_latin_texts_alike(bpe):
+    encoder, plain = bpe
+    rng, letters = random.Random(9), [c for c in map(chr, range(0x2030)) if prefix_bpe.LATIN_TEXT(c)]
+    for _ in range(5000):
+        text = "".join(rng.choice((rng.choice(letters), " ", "'s", "a")) for _ in range(rng.randint(1, 12)))
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == plain.encode_ordinary(text)
+
+
+def test_byte_bpe_hands_on_results_before_a_large_batch_ends(bpe):
+    texts = [f"text {i} " + "again " * 2000 for i in range(700)] + [None]
+    batch = pa.record_batch([pa.array(range(701)), pa.array(texts)], ["id", "text"])
+    for run in (prefix_bpe._round_trip(types.SimpleNamespace(value=bpe[0])), prefix_bpe._mapped(
+            types.SimpleNamespace(value=bpe[0]), "token_ids", pa.binary(), lambda e, text: e.encode(text or ""))):
+        out = list(run(iter([batch])))
+        assert [i for b in out for i in b.column(0).to_pylist()] == [*range(701)]
+        assert max(b.column(1).nbytes for b in out) < batch.nbytes / 7
+
+
 def test_byte_bpe_round_trip_and_edits_of_tables(documents, bpe):
     path, texts = tokenizer_path("byte_bpe_50k.tiktoken"), dict(enumerate(odd_texts()))
     decoded = prefix_bpe.decode_documents(prefix_bpe.encode_documents(documents, path), path).collect()

@@ -29,8 +29,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # How texts are split before encoding; fixed by the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 LONGEST_REMEMBERED = 64
+BATCH_BYTES = 1 << 20
+
+# White space, letters and marks (but "<") whose kind is plain, so that Python's faster ``re`` can split such texts.
+SPACES, LATIN = "\t-\r ", "A-Za-zÀ-ÖØ-öø-įı-ſ"
+MARKS = "!-/:;=-@[-`{-~¡-©«¬®-±´¶-¸»¿×÷‐-‧"
+LATIN_TEXT = re.compile(f"[{SPACES}{LATIN}{MARKS}<0-9]*").fullmatch
+LATIN_PIECES = re.compile(
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+").findall
 
 
 class Remembered(dict):
@@ -73,12 +81,9 @@ class PrefixEncoder:
             for token, rank in self.ranks.items():
                 self.tokens[rank] = token
             self.split = regex.compile(PATTERN)
-            self.touching_spaces = re.compile(r"\s\s")
             self.goes_with = Remembered(lambda pair: self.merge(b"".join(self.tokens[t] for t in pair)) == [*pair])
             self.last_of = Remembered(self._last_token)  # words share beginnings
             self.pieces = Remembered(lambda piece: self._encode_piece(piece.encode()))
-            self.after_space = Remembered(
-                lambda word: b"".join(self._encode_piece(p.encode()) for p in self.split.findall(" " + word)))
             self._ready = True
         return self
 
@@ -140,19 +145,10 @@ class PrefixEncoder:
             piece = piece[:-len(self.tokens[ids[-1]])]
         return array("I", reversed(ids)).tobytes()
 
-    def _encode_stretch(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, self.split.findall(text)))
-
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers.
-
-        Where no two white-space characters touch, a space always opens a new piece, so words
-        can be looked up one by one.
-        """
-        if self.touching_spaces.search(text):
-            return self._encode_stretch(text)
-        first, *words = text.split(" ")
-        return self._encode_stretch(first) + b"".join(map(self.after_space.__getitem__, words))
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        pieces = LATIN_PIECES(text) if LATIN_TEXT(text) else self.split.findall(text)
+        return b"".join(map(self.pieces.__getitem__, pieces))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -205,10 +201,18 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def _small(batches):
+    """The same rows in batches of about ``BATCH_BYTES``: results stay in memory until their batch is complete."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.nbytes))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def _mapped(encoder, value: str, kind: pa.DataType, convert):
     def run(batches):
         own = encoder.value.ready()
-        for batch in batches:
+        for batch in _small(batches):
             column = batch.column(batch.num_columns - 1)
             yield pa.record_batch([*batch.columns[:-1], pa.array([convert(own, x.as_py()) for x in column], kind)],
                                   [*batch.schema.names[:-1], value])
@@ -218,7 +222,7 @@ def _mapped(encoder, value: str, kind: pa.DataType, convert):
 def _round_trip(encoder):
     def run(batches):
         own = encoder.value.ready()
-        for batch in batches:
+        for batch in _small(batches):
             ids = [own.encode(text.as_py() or "") for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(ids, pa.binary()), pa.array(map(own.decode, ids), pa.binary())],
                                   ["id", "token_ids", "decoded"])
@@ -263,7 +267,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str, id_column: str = "doc_
 def _tables(encoder):
     def run(batches):
         own = encoder.value.ready()
-        for batch in batches:
+        for batch in _small(batches):
             tables = [np.array(own.prefix_table(text.as_py() or ""), "<u4").tobytes() for text in batch.column(1)]
             yield pa.record_batch([*batch.columns, pa.array(tables, pa.binary())], ["id", "text", "prefix_tokens"])
     return run
@@ -272,7 +276,7 @@ def _tables(encoder):
 def _edited(encoder):
     def run(batches):
         own = encoder.value.ready()
-        for batch in batches:
+        for batch in _small(batches):
             texts, ids, tables = [], [], []
             for row in batch.select(["text", "prefix_tokens", "start", "end", "new"]).to_pylist():
                 text, table = own.edited(row["text"] or "", np.frombuffer(row["prefix_tokens"], "<u4").tolist(),
