@@ -150,6 +150,18 @@ def test_words_of_known_pieces_do_not_go_to_the_tokenizer():
     assert encoder.encode(["émonrita, ÉMONRITA!"]) == [b"".join(encoder.encode(["émonrita", ",", "émonrita", "!"]))]
 
 
+def test_latin_words_are_not_remembered_beside_their_pieces():
+    path, rng = tokenizer_path("word_bpe_49k.json"), random.Random(8)
+    with open(path, encoding="utf-8") as file:
+        encoder = token_shards.WordEncoder(file.read())
+    encoder.encode(["Monrita, monrita!\t(MONRITA)"])
+    assert not encoder.known and set(encoder.pieces) == {"monrita", ",", "!", "(", ")"}
+    parts = (" ", " ", "\n", "\x0b", "\x1c", "\xa0", "\u3000", "ta", "Ri", "É", "'s", "'", "…", "“", "9", "日", "<", "<|endoftext|>", ".")
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(3000)]
+    expected = [e.ids for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_words_are_encoded_right_when_few_are_remembered(monkeypatch):
     monkeypatch.setattr(token_shards, "REMEMBERED", 4)
     path = tokenizer_path("word_bpe_49k.json")

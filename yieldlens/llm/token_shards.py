@@ -22,7 +22,7 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from yieldlens.llm.prefix_bpe import Remembered
+from yieldlens.llm.prefix_bpe import LATIN, MARKS, SPACES, Remembered
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -41,10 +41,11 @@ LETTERS_OR_MARKS = {"type": "Sequence", "pretokenizers": [
     {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
      "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
-# For these letters and marks, Python lower-cases and splits as those steps do.
-LATIN = "A-Za-zÀ-ÖØ-öø-įı-ſ"
-LATIN_WORD = re.compile(f"[!-/:-@[-`{{-~{LATIN}]+").fullmatch
-PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[^{LATIN}]+").findall
+# Latin letters and marks are lower-cased and split by Python as by those steps.  Words with any other character,
+# or with the "<" that opens a special token, stand apart: splitting at them puts them at the odd places.
+OTHER_WORDS = re.compile(f"(?<![^{SPACES}])([{LATIN}{MARKS}]*+[^{LATIN}{MARKS}{SPACES}][^{SPACES}]*+)").split
+WORDS = re.compile(f"([^{SPACES}]+)").split
+PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[^{LATIN}{SPACES}]+").findall
 # Byte-level vocabularies write the bytes that are no visible Latin-1 character as letters from U+0100 on.
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
@@ -134,10 +135,10 @@ class WordEncoder:
     """A tokenizer that drops white space, applied word by word with a memory for words.
 
     No token of such a vocabulary reaches across white space, so a text's ids are those of its
-    words in order.  If the tokenizer also lower-cases and parts letters from marks, words of
-    Latin letters and marks are put together from their pieces: these are far fewer, and the
-    tokenizer's model takes a piece without the costly steps before it.  Tasks share the cores
-    already, so the tokenizer starts no threads of its own unless the environment variable
+    words in order.  If the tokenizer also lower-cases and parts letters from marks, stretches of
+    Latin letters and marks are split into their pieces at once: these are far fewer than words,
+    and the tokenizer's model takes a piece without the costly steps before it.  Tasks share the
+    cores already, so the tokenizer starts no threads of its own unless the environment variable
     TOKENIZERS_PARALLELISM says so; each would hold memory.
     """
 
@@ -152,24 +153,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(self.definition)
         self.tokenizer.encode_special_tokens = False
         self.model, self.whole = self.tokenizer.model, {}
-        self.known = Remembered(self._encode_word, REMEMBERED)
+        self.known = Remembered(self.whole.setdefault, REMEMBERED)  # None: the word has to wait for the tokenizer
         self.pieces = Remembered(self._encode_piece, REMEMBERED)
         parts = json.loads(self.definition)
-        self.parts_words = ((parts["normalizer"], parts["pre_tokenizer"]) == (LOWER_CASE, LETTERS_OR_MARKS)
-                            and all(token["content"].startswith("<|") for token in parts["added_tokens"]))
+        parts_words = ((parts["normalizer"], parts["pre_tokenizer"]) == (LOWER_CASE, LETTERS_OR_MARKS)
+                       and all(token["content"].startswith("<|") for token in parts["added_tokens"]))
+        self.apart = OTHER_WORDS if parts_words else WORDS
 
     def _encode_piece(self, piece: str) -> bytes:
         letters = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
         return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
 
-    def _encode_word(self, word: bytes) -> bytes | None:
-        """The ids of a new word, or None if it has to wait for the tokenizer."""
-        if self.parts_words and b"<|" not in word and LATIN_WORD(text := word.decode()):
-            return b"".join(map(self.pieces.__getitem__, PIECES(text.lower())))
-        return self.whole.setdefault(word)
-
     def _joined(self, text: str) -> bytes | None:
-        ids = list(map(self.known.__getitem__, text.encode().split()))
+        """The ids of a text, or None if one of its words has to wait."""
+        ids = []
+        for i, part in enumerate(self.apart(text)):
+            if i % 2:
+                ids.append(self.known[part])
+            else:
+                ids += map(self.pieces.__getitem__, PIECES(part.lower()))
         return None if None in ids else b"".join(ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -180,11 +182,11 @@ class WordEncoder:
         ids = [self._joined(text) for text in texts]
         while waiting := [w for w, own in self.whole.items() if own is None]:
             for some in batched(waiting, WORDS_A_CALL):
-                encoded = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+                encoded = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
                 self.whole.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, encoded))
             # Words that were forgotten meanwhile wait for another turn.
             ids = [self._joined(text) if own is None else own for text, own in zip(texts, ids)]
-        self.whole = {}
+        self.whole.clear()
         return ids
 
 
