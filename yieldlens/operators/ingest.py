stream_ingest_outcomes: read the stored readings once to judge a batch

Symptom: Every batch of landed lines read the stored readings once to count its outcomes and once more to find its new readings, the second time without skipping any month.
Evidence: Over 41,809 lines and 170,588 stored readings, six batches read 3,333,327 rows in all and shuffled 46 MB. The second read took the whole history each time.
Fix: A batch first looks up which keys of its own lines are stored already. Outcomes and new readings are both worked out from these few keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2276 -> 1708 s, shuffle 5.32 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 2.48 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 7995 -> 5507 s, shuffle 32.01 -> 22.34 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 14.67 GB, longest task 78 -> 71 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2245 -> 1892 s, shuffle 5.32 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.16 -> 2.48 GB, longest task 33 -> 33 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -212,6 +212,16 @@ def _accepted() -> Column:
     return (F.col("status") == "ok") & F.col("reject_reason").isNull()
 
 
+def stored_line_keys(typed: DataFrame, existing: DataFrame) -> DataFrame:
+    """Those keys of accepted lines that the stored readings hold already.
+
+    ``typed_outcomes`` and ``new_readings`` give the same with these few keys as with all stored
+    readings, so a caller that needs both can read the stored readings once.
+    """
+    accepted = typed.where(_accepted())
+    return stored_keys(existing, accepted).join(accepted, list(READING_KEY), "left_semi")
+
+
 def _key_salt() -> Column:
     return F.xxhash64(*READING_KEY)
 

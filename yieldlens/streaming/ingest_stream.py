@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from yieldlens.operators.ingest import (OUTCOMES, new_readings, quarantined, rank_accepted, stored_keys, typed_lines,
-                                        typed_outcomes)
+from yieldlens.operators.ingest import (OUTCOMES, new_readings, quarantined, rank_accepted, stored_keys,
+                                        stored_line_keys, typed_lines, typed_outcomes)
 from yieldlens.plans.history import append_history
 from yieldlens.schemas import READING_COLUMNS, READING_KEY
 from yieldlens.sources.tables import exists
@@ -41,11 +41,12 @@ def ingest_batch(batch: DataFrame, batch_id: str, readings_path: str, log_path:
     if not exists(spark, f"{log}/_SUCCESS"):
         typed = typed_lines(batch).checkpoint(eager=True)
         existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
-        (typed_outcomes(typed, existing).groupBy("outcome").count()
+        stored = stored_line_keys(typed, existing).checkpoint(eager=True)
+        (typed_outcomes(typed, stored).groupBy("outcome").count()
          .write.mode("overwrite").parquet(_batch_dir(f"{log_path}/outcomes", batch_id)))
         (quarantined(typed).write.mode("overwrite")
          .parquet(_batch_dir(f"{log_path}/quarantine", batch_id)))
-        new_readings(rank_accepted(typed), existing).write.mode("overwrite").parquet(log)
+        new_readings(rank_accepted(typed), stored).write.mode("overwrite").parquet(log)
     logged = spark.read.parquet(log)
     stored = stored_keys(spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start"), logged)
     pending = logged.join(stored, list(READING_KEY), "left_anti")
