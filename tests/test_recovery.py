@@ -139,6 +139,25 @@ def test_an_ingest_stream_with_a_new_checkpoint_loses_no_line(spark, scratch_dir
     assert ingest_stream.appended_readings(spark, f"{scratch_dir}/log").count() == 2
 
 
+def test_an_ingest_batch_that_dies_while_it_appends_is_completed_once(spark, scratch_dir, monkeypatch):
+    path, log = f"{scratch_dir}/readings", f"{scratch_dir}/log"
+    history.write_history(rows.readings(spark, [("2026-06-01 07:00:00", 1, 2)]), path)
+    lines = lines_df(spark, [envelope(dict(GOOD, uploadTime=f"2026-06-01 {hour:02d}:00:00")) for hour in (7, 8, 9, 10)])
+
+    def dies(readings, table):
+        history.append_history(readings.where("hour(upload_time) = 9"), table)
+        raise OSError("executor lost")
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest_stream, "append_history", dies)
+        with pytest.raises(OSError):
+            ingest_stream.ingest_batch(lines, "0", path, log)
+    for _ in range(2):
+        ingest_stream.ingest_batch(lines, "0", path, log)
+        assert sorted(r["upload_time"].hour for r in spark.read.parquet(path).collect()) == [7, 8, 9, 10]
+    counts = {r["outcome"]: r["lines"] for r in ingest_stream.running_outcomes(spark, log).collect()}
+    assert counts == {"saved": 3, "duplicate": 1, "empty": 0, "failed": 0, "rejected": 0}
+
+
 def test_a_copy_of_a_sign_in_that_lands_much_later_changes_nothing(spark, scratch_dir):
     attempts = rows.attempts(spark, [(0, False), (9 * 86_400, False, "c2"), (10 * 86_400, False, "c2")])
     landing, sink = f"{scratch_dir}/landing", f"{scratch_dir}/decisions"

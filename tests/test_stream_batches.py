@@ -34,7 +34,8 @@ def test_an_ingest_batch_compares_its_lines_with_the_stored_readings_once(spark,
     def noted(existing, candidates):
         whole_table.append("month_start" in existing.columns)
         return stored_keys(existing, candidates)
-    monkeypatch.setattr(ingest, "stored_keys", noted)
+    for module in (ingest, ingest_stream):
+        monkeypatch.setattr(module, "stored_keys", noted)
     ingest_stream.ingest_batch(lines, "0", path, log)
     assert sum(whole_table) == 1
     counts = {r["outcome"]: r["lines"] for r in ingest_stream.running_outcomes(spark, log).collect()}

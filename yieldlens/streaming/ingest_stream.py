stream_ingest_payloads: compare with the table again only after a failure

Symptom: After a batch had worked out its new readings, it read the stored readings again, all months of them, to leave out those that an earlier, broken run of the same batch had appended.
Evidence: Over 41,809 lines and 170,588 stored readings, six batches read 2,201,117 rows in all, of which about 1.2 million came from this comparison. It can only find something when a batch is replayed.
Fix: A batch that runs for the first time appends its readings as they are logged. A replayed batch still compares its log with the table. The notes of the module now say that no other job may append the same readings while a batch runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2496 -> 1464 s, shuffle 5.32 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.59 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 310 -> 310 MB; at 6 GB of input CPU 8612 -> 6202 s, shuffle 32.01 -> 22.34 GB, spill 0.25 -> 0.00 GB, read 25.19 -> 15.26 GB, longest task 86 -> 83 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 2343 -> 1680 s, shuffle 5.32 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.59 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 310 -> 310 MB.

@@ -4,9 +4,10 @@ Every micro-batch is typed and judged against the readings table as it stands, w
 is the deduplication state: a key stays stored forever, so it never needs to expire
 from a state store.  Per batch the job first writes a log of its outcomes, its
 quarantined lines and the readings it will append, and only then appends.  A replayed
-batch (after a failure or restart) finds its log and reuses it, so no line is counted
-twice and no reading is appended twice.  A stream with a new checkpoint counts its batches
-from 0 again, so the log tells batches apart by the stream's id as well.
+batch (after a failure or restart) finds its log, reuses it and appends what the table
+still lacks, so no line is counted twice and no reading is appended twice.  A stream with
+a new checkpoint counts its batches from 0 again, so the log tells batches apart by the
+stream's id as well.  No other job may append the same readings while a batch runs.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def ingest_batch(batch: DataFrame, batch_id: str, readings_path: str, log_path:
     """Ingest one micro-batch (idempotent per ``batch_id``, which names the stream too)."""
     spark = batch.sparkSession
     log = _batch_dir(f"{log_path}/new_readings", batch_id)
-    if not exists(spark, f"{log}/_SUCCESS"):
+    replayed = exists(spark, f"{log}/_SUCCESS")
+    if not replayed:
         typed = typed_lines(batch).checkpoint(eager=True)
         existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
         stored = stored_line_keys(typed, existing).checkpoint(eager=True)
@@ -47,10 +49,11 @@ def ingest_batch(batch: DataFrame, batch_id: str, readings_path: str, log_path:
         (quarantined(typed).write.mode("overwrite")
          .parquet(_batch_dir(f"{log_path}/quarantine", batch_id)))
         new_readings(rank_accepted(typed), stored).write.mode("overwrite").parquet(log)
-    logged = spark.read.parquet(log)
-    stored = stored_keys(spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start"), logged)
-    pending = logged.join(stored, list(READING_KEY), "left_anti")
-    append_history(pending.select(*READING_COLUMNS).checkpoint(eager=True), readings_path)
+    pending = spark.read.parquet(log).select(*READING_COLUMNS)
+    if replayed:  # the table may hold a part of the log
+        existing = spark.read.parquet(readings_path).select(*READING_KEY, "day", "month_start")
+        pending = pending.join(stored_keys(existing, pending), list(READING_KEY), "left_anti").checkpoint(eager=True)
+    append_history(pending, readings_path)
 
 
 def start_ingest_stream(lines: DataFrame, readings_path: str, log_path: str, checkpoint: str,
