@@ -3,8 +3,9 @@
 import os
 
 from tests import rows
+from yieldlens.operators.attempts import throttle_decisions, trailing_failures
 from yieldlens.schemas import LOGIN_ATTEMPTS_SCHEMA
-from yieldlens.streaming.throttle_stream import BUCKETS, start_throttle_stream, start_trailing_failures_stream
+from yieldlens.streaming.throttle_stream import BUCKETS, arrivals, start_throttle_stream, start_trailing_failures_stream
 
 DAY = 86_400
 
@@ -45,3 +46,19 @@ def test_clients_share_state(spark, scratch_dir):
     query, found = _follow(spark, scratch_dir, start_throttle_stream)(0, 1_780_000_000, many)
     assert found.where("decision = 'failed'").count() == 2 * BUCKETS
     assert min(o["numRowsTotal"] for o in query.lastProgress["stateOperators"]) <= BUCKETS
+
+
+def test_attempts_of_one_moment_and_fractions_of_seconds_are_decided_as_in_batch(spark, scratch_dir):
+    log = [(t, ok, client) for client in ("A", "B") for t, ok in
+           [(900.000001, False), (900, True), (3, False), (3, False), (0.000001, False), (0, False), (3, True), (2, False), (1, False)]]
+    attempts = _attempts(spark, 0, log)
+    for name, start, batch in (("limiter", start_throttle_stream, throttle_decisions),
+                               ("trailing", start_trailing_failures_stream, trailing_failures)):
+        _, found = _follow(spark, f"{scratch_dir}/{name}", start)(0, 1_780_000_000, attempts.unionByName(attempts))
+        want = batch(attempts)
+        assert found.dtypes == want.dtypes and sorted(found.collect()) == sorted(want.collect())
+
+
+def test_python_gets_no_timestamp_but_the_arrival(spark, scratch_dir):
+    stream = spark.readStream.schema(LOGIN_ATTEMPTS_SCHEMA).parquet(scratch_dir)
+    assert [name for name, kind in arrivals(stream).dtypes if kind.startswith("timestamp")] == ["_arrival"]

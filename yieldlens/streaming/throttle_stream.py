@@ -18,6 +18,7 @@ import sys
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -44,19 +45,25 @@ LATENESS_DAYS = 7
 
 
 def arrivals(attempts: DataFrame) -> DataFrame:
-    """Attempts of a stream of files, each id once, with the attempt time in microseconds."""
+    """Attempts of a stream of files, each id once, with the attempt time in microseconds.
+
+    ``ts`` itself is left out: Python takes far longer to convert a timestamp than a number.
+    """
     return (attempts.select("attempt_id", "client", "ts", "ok",
                             F.col("_metadata.file_modification_time").alias("_arrival"))
             .withWatermark("_arrival", f"{LATENESS_DAYS} days")
             .dropDuplicates(["attempt_id"])
-            .withColumns({"_t": F.unix_micros("ts"), "_arrival_ms": F.unix_millis("_arrival")}))
+            .select("attempt_id", "client", "ok", F.unix_micros("ts").alias("_t"), "_arrival",
+                    F.unix_millis("_arrival").alias("_arrival_ms")))
 
 
 def _decide_by_client(decide, window_seconds: int):
     """The state function of a bucket of clients.
 
-    ``decide`` gets a batch's attempts in order of time and the recent failures of each client,
-    which it brings up to date; it returns the output columns that it adds.
+    ``decide`` gets the clients, times and successes of a batch's attempts in order of time, and
+    the recent failures of each client, which it brings up to date; it returns the output columns
+    that it adds.  A batch has few attempts for most buckets, so this works on arrays and lists,
+    where sorting and indexing cost less a call than on data frames.
     """
     def run(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         failures, due = {}, {}
@@ -67,13 +74,16 @@ def _decide_by_client(decide, window_seconds: int):
         watermark = state.getCurrentWatermarkMs()
         frames = [] if state.hasTimedOut else [pdf for pdf in batches if not pdf.empty]
         if frames:
-            pdf = pd.concat(frames).sort_values(["_t", "attempt_id"], kind="stable")
-            added = decide(pdf, failures)
+            pdf = frames[0] if len(frames) == 1 else pd.concat(frames)
+            order = np.lexsort((pdf["attempt_id"], pdf["_t"]))
+            attempts = {c: pdf[c].to_numpy()[order] for c in ("attempt_id", "client", "_t", "ok")}
+            clients = attempts["client"].tolist()
+            added = decide(clients, attempts["_t"].tolist(), attempts["ok"].tolist(), failures)
             # A client's state ends one window after its latest arrival.  The watermark, which
             # the timer waits for, runs behind the newest arrival by the lateness.
             behind = window_seconds * 1000 - LATENESS_DAYS * 86_400_000
-            latest = dict.fromkeys(pdf["client"], 0)
-            for client, arrival in zip(pdf["client"], pdf["_arrival_ms"]):
+            latest = dict.fromkeys(clients, 0)
+            for client, arrival in zip(clients, pdf["_arrival_ms"].to_numpy()[order].tolist()):
                 latest[client] = max(latest[client], arrival)
             due.update((client, max(int(ms) + behind, watermark + 1)) for client, ms in latest.items())
         kept = [c for c, times in failures.items() if times and due[c] >= watermark]
@@ -83,16 +93,16 @@ def _decide_by_client(decide, window_seconds: int):
         elif state.exists:
             state.remove()
         if frames:
-            yield pd.DataFrame({c: pdf[c].values for c in ("attempt_id", "client", "ts", "ok")} | added)
+            yield pd.DataFrame(attempts | added)
     return run
 
 
 def _limiter(window_seconds: int, limit: int):
     window_us = window_seconds * MICROS
 
-    def decide(pdf: pd.DataFrame, failures: dict) -> dict:
+    def decide(clients: list, times: list, oks: list, failures: dict) -> dict:
         recent, decision = [], []
-        for client, t, ok in zip(pdf["client"], pdf["_t"], pdf["ok"]):
+        for client, t, ok in zip(clients, times, oks):
             recorded = [r for r in failures.get(client, ()) if r > t - window_us]
             n = len(recorded)
             recent.append(n)
@@ -105,28 +115,27 @@ def _limiter(window_seconds: int, limit: int):
                 decision.append("failed")
                 recorded.append(int(t))
             failures[client] = recorded
-        return {"recent_failures": pd.Series(recent, dtype="int64").values, "decision": decision}
+        return {"recent_failures": recent, "decision": decision}
     return _decide_by_client(decide, window_seconds)
 
 
 def _trailing(window_seconds: int, limit: int):
     window_us = window_seconds * MICROS
 
-    def count(pdf: pd.DataFrame, failures: dict) -> dict:
-        newest = dict(zip(pdf["client"], pdf["_t"]))
-        for client, t, ok in zip(pdf["client"], pdf["_t"], pdf["ok"]):
+    def count(clients: list, times: list, oks: list, failures: dict) -> dict:
+        newest = dict(zip(clients, times))
+        for client, t, ok in zip(clients, times, oks):
             if not ok:
                 failures.setdefault(client, []).append(int(t))
         for client in newest.keys() & failures.keys():
             failures[client].sort()
         counts = []
-        for client, t in zip(pdf["client"], pdf["_t"]):
-            times = failures.get(client, ())
-            counts.append(bisect_right(times, t) - bisect_right(times, t - window_us))
+        for client, t in zip(clients, times):
+            failed = failures.get(client, ())
+            counts.append(bisect_right(failed, t) - bisect_right(failed, t - window_us))
         for client in newest.keys() & failures.keys():
             failures[client] = [f for f in failures[client] if f > newest[client] - window_us]
-        counts = pd.Series(counts, dtype="int64")
-        return {"failures": counts.values, "flagged": (counts >= limit).values}
+        return {"failures": counts, "flagged": [n >= limit for n in counts]}
     return _decide_by_client(count, window_seconds)
 
 
@@ -134,8 +143,9 @@ def _by_bucket(attempts: DataFrame, decide, schema: str) -> DataFrame:
     """Clients share a bucket's state, because a call of Python for each client takes far longer
     than its few attempts."""
     bucket = F.pmod(F.xxhash64("client"), F.lit(BUCKETS))
-    return arrivals(attempts).withColumn("_bucket", bucket).groupBy("_bucket").applyInPandasWithState(
-        decide, schema, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    decided = arrivals(attempts).withColumn("_bucket", bucket).groupBy("_bucket").applyInPandasWithState(
+        decide, schema.replace("ts timestamp", "_t bigint"), STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    return decided.withColumn("_t", F.timestamp_micros("_t")).withColumnRenamed("_t", "ts")
 
 
 def throttle_stream(attempts: DataFrame, window_seconds: int = 900, limit: int = 5) -> DataFrame:
